@@ -9,7 +9,7 @@ is known without a Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
@@ -61,7 +61,10 @@ def json_int_field(obj: Column, name: str) -> Column:
 
 
 def decode_fields(value: str | Column, fields: dict[str, str]) -> list[Column]:
-    """Typed columns for the payload `fields` (name -> "string" or "int")."""
+    """Typed columns for the payload `fields` (name -> "string" or "int") as expressions.
+
+    Prefer `decode_payload` on a DataFrame: it parses each payload once.
+    """
     obj = json_object(decode_utf8(value))
     out = []
     for name, kind in fields.items():
@@ -70,6 +73,29 @@ def decode_fields(value: str | Column, fields: dict[str, str]) -> list[Column]:
     return out
 
 
+def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list[str]) -> DataFrame:
+    """`keep` columns plus the typed payload `fields`, parsing each payload once.
+
+    The parse, the per-field lookup and the typing are separate projections;
+    the optimizer keeps them apart because the parse is not cheap to repeat,
+    and all three still run in one whole-stage-codegen span.
+    """
+    parsed = df.select(*keep, json_object(decode_utf8(value)).alias("_obj"))
+    looked_up = parsed.select(*keep, *[F.variant_get(F.col("_obj"), f"$.{n}", "variant").alias(f"_v_{n}")
+                                       for n in fields])
+    typed = looked_up.select(*keep, *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in fields],
+                             *[F.col(f"_v_{n}") for n in fields])
+    out = []
+    for name, kind in fields.items():
+        v, t = F.col(f"_v_{name}"), F.col(f"_t_{name}")
+        if kind == "string":
+            out.append(F.when(t == "STRING", F.variant_get(v, "$", "string")).alias(name))
+        else:
+            as_long = F.when(t == "BIGINT", F.variant_get(v, "$", "bigint"))
+            out.append(F.when(as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int")).alias(name))
+    return typed.select(*keep, *out)
+
+
 def payload_problem(value: str | Column, id_field: str = "patient_id") -> Column:
     """Why a message cannot be rated, or NULL when it can.
 
