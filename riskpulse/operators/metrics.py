@@ -26,12 +26,11 @@ def _pair_counts(df: DataFrame, actual: str, predicted: str) -> DataFrame:
 
 def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """Exactly four rows (actual, predicted, count) over {0,1} x {0,1}, zeros included."""
+    def cell(a: int, p: int, count: str):
+        return F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), F.col(count).alias("count"))
+
     return _pair_counts(df, actual, predicted).select(F.inline(F.array(
-        F.struct(F.lit(0).alias("actual"), F.lit(0).alias("predicted"), F.col("tn").alias("count")),
-        F.struct(F.lit(0), F.lit(1), F.col("fp")),
-        F.struct(F.lit(1), F.lit(0), F.col("fn")),
-        F.struct(F.lit(1), F.lit(1), F.col("tp")),
-    )))
+        cell(0, 0, "tn"), cell(0, 1, "fp"), cell(1, 0, "fn"), cell(1, 1, "tp"))))
 
 
 def _ratio(num, den):
