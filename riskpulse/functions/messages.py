@@ -73,18 +73,35 @@ def decode_fields(value: str | Column, fields: dict[str, str]) -> list[Column]:
     return out
 
 
+# Strict JSON: no single quotes, no NaN/Infinity literals, no comments or unquoted names.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowComments": "false",
+               "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
+
+
+def payload_fields(text: Column, fields: list[str]) -> Column:
+    """Struct of VARIANT values for `fields` of the single JSON object in `text`, or NULL.
+
+    The text is parsed inside a JSON array, so content after the object (a
+    second value, a stray bracket) fails the parse instead of being ignored;
+    the array must hold exactly one object and the text must end with it.
+    Values keep their JSON type; other fields are skipped unparsed.
+    """
+    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+    return F.when((F.size(parsed) == 1) & text.rlike(r"\}\s*$"), F.get(parsed, 0))
+
+
 def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list[str]) -> DataFrame:
     """`keep` columns plus the typed payload `fields`, parsing each payload once.
 
-    The parse, the per-field lookup and the typing are separate projections;
-    the optimizer keeps them apart because the parse is not cheap to repeat,
-    and all three still run in one whole-stage-codegen span.
+    The parse, the typing of each value and the final casts are successive
+    projections; the optimizer keeps them apart because the parse is not cheap
+    to repeat, and all of them still run in one whole-stage-codegen span.
     """
-    parsed = df.select(*keep, json_object(decode_utf8(value)).alias("_obj"))
-    looked_up = parsed.select(*keep, *[F.variant_get(F.col("_obj"), f"$.{n}", "variant").alias(f"_v_{n}")
-                                       for n in fields])
-    typed = looked_up.select(*keep, *[F.schema_of_variant(F.col(f"_v_{n}")).alias(f"_t_{n}") for n in fields],
-                             *[F.col(f"_v_{n}") for n in fields])
+    names = list(fields)
+    parsed = df.select(*keep, payload_fields(decode_utf8(value), names).alias("_obj"))
+    typed = parsed.select(*keep, *[F.col(f"_obj.{n}").alias(f"_v_{n}") for n in names],
+                          *[F.schema_of_variant(F.col(f"_obj.{n}")).alias(f"_t_{n}") for n in names])
     out = []
     for name, kind in fields.items():
         v, t = F.col(f"_v_{name}"), F.col(f"_t_{name}")
@@ -103,10 +120,11 @@ def payload_problem(value: str | Column, id_field: str = "patient_id") -> Column
     or not exactly one JSON object, 'no_patient_id' when the id is not a string.
     """
     v = _col(value)
-    obj = json_object(decode_utf8(v))
+    obj = payload_fields(decode_utf8(v), [id_field])
+    id_type = F.schema_of_variant(obj.getField(id_field))
     return (F.when(v.isNull(), F.lit("null_value"))
             .when(obj.isNull(), F.lit("bad_json"))
-            .when(json_string_field(obj, id_field).isNull(), F.lit("no_patient_id")))
+            .when(F.coalesce(id_type, F.lit("")) != "STRING", F.lit("no_patient_id")))
 
 
 def format_event_time(ts: str | Column) -> Column:

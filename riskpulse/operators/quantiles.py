@@ -49,9 +49,15 @@ def exact_percentile(df: DataFrame, column: str | Column, q: float,
 def values_at_ranks(vals: DataFrame, n: int, ranks: list[int], max_fetch: int = MAX_FETCH,
                     accuracy: int = ACCURACY) -> list[float]:
     """Values at zero-based `ranks` of the sorted column `v` of `vals` (n rows)."""
+    wanted = sorted(set(ranks))
+    if len(wanted) > 1 and wanted[-1] - wanted[0] > max(1, n // accuracy):
+        # Ranks far apart cannot share a narrow bracket: find each on its own.
+        found = {r: values_at_ranks(vals, n, [r], max_fetch, accuracy)[0] for r in wanted}
+        return [found[r] for r in ranks]
+    max_fetch = max(max_fetch, 2)
     lower = upper = None      # inclusive bracket bounds; None means unbounded
     below, inside = 0, n      # rows under the bracket, rows within it
-    want_lo, want_hi = min(ranks), max(ranks)
+    want_lo, want_hi = wanted[0], wanted[-1]
     widen = 2.0
     while True:
         bracket = vals
@@ -60,7 +66,10 @@ def values_at_ranks(vals: DataFrame, n: int, ranks: list[int], max_fetch: int =
         if upper is not None:
             bracket = bracket.where(F.col("v") <= upper)
         distinct = bracket.groupBy("v").count()
-        if inside <= max_fetch or distinct.limit(max_fetch + 1).count() <= max_fetch:
+        few = inside <= max_fetch or distinct.limit(max_fetch + 1).count() <= max_fetch
+        if few or widen / accuracy > 1.0:
+            if not few and distinct.limit(10 * max_fetch + 1).count() > 10 * max_fetch:
+                raise RuntimeError("percentile bracketing did not converge")
             hist = distinct.orderBy("v").collect()
             return [_walk(hist, r - below) for r in ranks]
         margin = widen / accuracy
@@ -70,19 +79,15 @@ def values_at_ranks(vals: DataFrame, n: int, ranks: list[int], max_fetch: int =
         counts = bracket.agg(F.count_if(F.col("v") < a).alias("lt"),
                              F.count_if(F.col("v").between(a, b)).alias("mid")).first()
         new_below, new_inside = below + counts["lt"], counts["mid"]
-        if new_below <= want_lo and want_hi < new_below + new_inside:
-            if new_inside >= inside:
-                # One value fills the bracket; its ranks are known without fetching more.
-                if a == b:
-                    return [a for _ in ranks]
-            else:
-                lower, upper, below, inside = a, b, new_below, new_inside
-                widen = 2.0
-                continue
-        # The sketch missed the ranks: retry the same bracket with a wider margin.
+        covers = new_below <= want_lo and want_hi < new_below + new_inside
+        if covers and a == b:
+            return [a for _ in ranks]
+        if covers and new_inside < inside:
+            lower, upper, below, inside = a, b, new_below, new_inside
+            widen = 2.0
+            continue
+        # The sketch missed the ranks or could not narrow: widen the margin and retry.
         widen *= 4
-        if widen * 1.0 / accuracy > 1.0:
-            raise RuntimeError("percentile bracketing did not converge")
 
 
 def _walk(hist, rank: int) -> float:

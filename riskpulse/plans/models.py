@@ -14,7 +14,7 @@ from riskpulse.operators.metrics import classification_report, confusion_matrix,
 from riskpulse.operators.quantiles import exact_percentile
 from riskpulse.operators.scoring import amount_cut, with_fraud_score
 from riskpulse.plans.fraud import classifier_rows, scored_transactions
-from riskpulse.sources.tables import read_table, read_transactions, write_table
+from riskpulse.sources.tables import read_table, read_transactions, spread, write_table
 
 ANOMALY_FEATURES = ["TransactionAmount", "TransactionDuration", "LoginAttempts"]
 CONTAMINATION = 0.02
@@ -185,7 +185,7 @@ def with_anomalies(spark: SparkSession, txns: DataFrame, inputs: DataFrame, tree
     path = run_folder(spark, "isolation_forest")
     fitted.save(path)
     model = IsolationForestModel.load(spark, path, fitted.sample_size, ANOMALY_FEATURES)
-    scored = model.score(inputs).checkpoint()
+    scored = model.score(spread(inputs)).checkpoint()
     _, cut = exact_percentile(scored, "AnomalyScore", 1.0 - contamination)
     label = F.when(F.col("AnomalyScore").isNull(), F.lit(None)) \
         .when(F.col("AnomalyScore") > F.lit(cut), F.lit(-1)).otherwise(F.lit(1)).cast("int")

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpulse.config import run_folder
+from riskpulse.config import checkpoint_root, run_folder
 from riskpulse.functions.messages import decode_payload, encode_json, encode_utf8, payload_problem
 from riskpulse.functions.rules import CRITICAL, alert_status
 from riskpulse.operators.sequence import latest_per_key, max_before, previous_in_order
@@ -304,7 +304,9 @@ def alert_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows run per (patient, hour of the timestamp text), so a patient with a
     large share of the feed is spread over many tasks.
     """
-    rated = rate_readings_latest_threshold(spark, data_dir)
+    # The rated readings feed three branches (window, chunk carry, join): materialize once.
+    checkpoint_root(spark)
+    rated = rate_readings_latest_threshold(spark, data_dir).checkpoint()
     chunk = F.struct(F.col("timestamp").isNotNull(), F.substring("timestamp", 1, 13))
     with_prev = previous_in_order(rated, ["patient_id"], reading_order(), chunk, "status", "previous_status")
     return with_prev.where(F.col("previous_status") != F.col("status")).select(
@@ -313,8 +315,9 @@ def alert_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_readings(spark: SparkSession, data_dir: str, offsets_per_chunk: int = 100_000) -> DataFrame:
     """Readings whose timestamp is below that of an earlier message of the patient in its partition."""
+    checkpoint_root(spark)
     readings = decode_vitals_messages(spark, data_dir).where(
-        F.col("patient_id").isNotNull() & F.col("timestamp").isNotNull())
+        F.col("patient_id").isNotNull() & F.col("timestamp").isNotNull()).checkpoint()
     chunk = F.floor(F.col("offset") / F.lit(offsets_per_chunk))
     with_max = max_before(readings, ["patient_id", "partition"], F.col("offset"), chunk,
                           "timestamp", "newest_before")

@@ -26,8 +26,9 @@ def _stream_glob(path: str) -> str:
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """A feed stored as Parquet, as a batch DataFrame."""
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
+    """A feed stored as Parquet, as a batch DataFrame, spread for decoding."""
+    from riskpulse.sources.tables import spread
+    return spread(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -66,3 +66,23 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
 def seed_store(df: DataFrame, root: str) -> None:
     """Load existing documents as the snapshot before any micro-batch (id -1 sorts first)."""
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}-00000000001")
+
+
+def write_documents(documents: DataFrame, writer_factory, key: str = "patient_id") -> None:
+    """Hand each partition's documents to an external store, keyed by `key`.
+
+    `writer_factory()` runs once per partition on the executor and returns an
+    object with `upsert(key, document: dict)` and `close()`. `documents` holds
+    one row per key (a store snapshot), so a retried task rewrites the same
+    final documents and the upsert stays idempotent.
+    """
+    def write_partition(rows):
+        writer = writer_factory()
+        try:
+            for row in rows:
+                doc = row.asDict()
+                writer.upsert(doc[key], doc)
+        finally:
+            writer.close()
+
+    documents.repartition(key).foreachPartition(write_partition)

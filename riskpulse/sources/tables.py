@@ -22,6 +22,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A large table already scans as many splits and is returned unchanged; a
+    small file written as one row group scans as a single task, so it is
+    spread round-robin before parsing or decoding.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def conform_transactions(df: DataFrame) -> DataFrame:
     """The 16 declared columns, in declared order, cast to their declared types."""
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA.fields])
