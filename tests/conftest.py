@@ -52,9 +52,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def normalise(value):
-    """Comparable form of a result value: rounded floats, naive UTC datetimes, tuples."""
+    """Comparable form of a result value: floats kept, naive UTC datetimes, tuples."""
     if isinstance(value, float):
-        return "nan" if math.isnan(value) else round(value, 6)
+        return "nan" if math.isnan(value) else value
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
@@ -64,5 +64,22 @@ def normalise(value):
     return value
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 4) if isinstance(v, float) else v for v in row))
+
+
 def rows_of(records) -> list[tuple]:
-    return sorted((tuple(normalise(v) for v in r) for r in records), key=repr)
+    return sorted((tuple(normalise(v) for v in r) for r in records), key=_sort_key)
+
+
+def assert_same_rows(got, expected, rel: float = 1e-9) -> None:
+    """Rows equal as multisets; floats within a relative tolerance (summation order differs)."""
+    a, b = rows_of(got), rows_of(expected)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert len(x) == len(y)
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (x, y)
+            else:
+                assert u == v, (x, y)

@@ -64,7 +64,8 @@ def test_classifier_and_anomaly_jobs_on_sample_tables(spark, data_root):
     flags = models.flag_transaction_anomalies(spark, data_dir)
     counts = {r["Anomaly"]: r["count"] for r in flags.groupBy("Anomaly").count().collect()}
     scored = counts.get(-1, 0) + counts.get(1, 0)
-    assert counts.get(-1, 0) <= 0.02 * scored and counts.get(-1, 0) >= 0.015 * scored
+    # Strictly above the interpolated percentile leaves ceil(0.02 * (n - 1)) rows: 2% plus under one row.
+    assert counts.get(-1, 0) <= 0.02 * scored + 1 and counts.get(-1, 0) >= 0.015 * scored
     assert flags.count() == spark.read.parquet(f"{data_dir}/bank_txns.parquet").count()
     importance = models.fraud_classifier_importance(spark, data_dir).collect()
     assert abs(sum(r["importance"] for r in importance) - 1) < 1e-9

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from riskpulse.plans import fraud, models, streams, vitals
-from tests.conftest import duck, rows_of
+from tests.conftest import assert_same_rows, duck
 
 CASES = [
     (fraud.transactions_amount_p98, fraud.AMOUNT_P98_SQL),
@@ -68,4 +68,4 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     expected_cols = [d[0] for d in expected.description]
     expected_rows = expected.fetchall()
     assert result.columns == expected_cols
-    assert rows_of(result.collect()) == rows_of(expected_rows)
+    assert_same_rows(result.collect(), expected_rows)

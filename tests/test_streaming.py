@@ -15,7 +15,7 @@ from riskpulse.schemas import FEED_SCHEMA
 from riskpulse.sources.feeds import read_feed, read_feed_stream
 from riskpulse.sources.store import committed_snapshots
 from riskpulse.streaming import jobs
-from tests.conftest import rows_of
+from tests.conftest import assert_same_rows
 
 T0 = datetime(2026, 3, 1)
 
@@ -87,11 +87,11 @@ def test_stream_equals_batch_over_split_feed(spark, scratch, data_root):
     assert len(committed_snapshots(spark, f"{out}/store")) == 3
     batch = vitals.current_alerts(vitals.decode_readings(read_feed(spark, vit)),
                                   vitals.decode_thresholds(read_feed(spark, thr)))
-    assert rows_of(jobs.read_alert_store(spark, f"{out}/store").collect()) == rows_of(batch.collect())
+    assert_same_rows(jobs.read_alert_store(spark, f"{out}/store").collect(), batch.collect())
     with_threshold = vitals.decode_thresholds(read_feed(spark, thr)).where(F.col("patient_id").isNotNull()) \
         .select("patient_id").distinct()
-    assert rows_of(jobs.read_status_store(spark, f"{out}/status").collect()) == \
-        rows_of(batch.join(with_threshold, "patient_id").collect())
+    assert_same_rows(jobs.read_status_store(spark, f"{out}/status").collect(),
+                     batch.join(with_threshold, "patient_id").collect())
 
 
 def test_ingest_loads_each_file_once_across_restarts(spark, scratch):
