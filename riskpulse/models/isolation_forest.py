@@ -170,11 +170,8 @@ def fit_isolation_forest(df: DataFrame, features: list[str], key_cols: list[str]
     row_cols = [*key_cols, *features]
     pool_fraction = min(1.0, 2.0 * trees * m / n)
     pool = clean.where(_unit_hash(F.lit(seed), *row_cols) < F.lit(pool_fraction)) if pool_fraction < 1 else clean
-    per_tree = (pool.select(*features, *row_cols[:len(key_cols)],
-                            F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    per_tree = (pool.select(*row_cols, F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
                 .withColumn("_h", _unit_hash(F.lit(seed), F.col("tree"), *row_cols)))
-    ranked = per_tree.withColumn("_r", F.row_number().over(Window.partitionBy("tree").orderBy("_h", *row_cols)))
-    chosen = ranked.where(F.col("_r") <= m).select("tree", "_h", *features)
     height = max(1, math.ceil(math.log2(m))) if m > 1 else 0
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -187,5 +184,20 @@ def fit_isolation_forest(df: DataFrame, features: list[str], key_cols: list[str]
         return out.astype({"tree": "int32", "node": "int32", "feature": "int32", "left": "int32",
                            "right": "int32", "size": "int32", "depth": "int32"})
 
-    nodes = chosen.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
+    def forest(candidates: DataFrame) -> DataFrame:
+        w = Window.partitionBy("tree").orderBy("_h", *row_cols)
+        chosen = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= m)
+        return chosen.select("tree", "_h", *features).groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
+
+    # Each tree only needs its m smallest hashes: keep about 4m candidates per tree
+    # before ranking. If any tree falls short, rank its full pool instead (exact).
+    keep = min(1.0, 4.0 * m / max(1.0, pool_fraction * n))
+    nodes = forest(per_tree.where(F.col("_h") < F.lit(keep)) if keep < 1 else per_tree)
+    if keep < 1:
+        nodes = nodes.cache()
+        roots = nodes.where(F.col("node") == 0).select("tree", "size")
+        short = [r["tree"] for r in roots.where(F.col("size") < m).collect()]
+        if short or roots.count() < trees:
+            nodes.unpersist()
+            nodes = forest(per_tree)
     return IsolationForestModel(nodes, m, features)

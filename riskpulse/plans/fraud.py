@@ -232,9 +232,11 @@ def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = read_transactions(spark, data_dir)
     cut = amount_cut(txns)
     p98 = F.lit(cut.value).cast("double")
-    amount = nan_to_null("TransactionAmount")
-    return txns.where(amount > p98).select(
-        "TransactionID", "AccountID", amount.alias("TransactionAmount"), p98.alias("p98"))
+    amount = F.col("TransactionAmount")
+    # `amount > cut` alone is pushed to the Parquet scan; NaN (which Spark orders
+    # above every number) is then dropped, as NaN counts as NULL.
+    return txns.where((amount > p98) & ~F.isnan(amount)).select(
+        "TransactionID", "AccountID", "TransactionAmount", p98.alias("p98"))
 
 
 def build_features_mart(spark: SparkSession, data_dir: str) -> DataFrame:
