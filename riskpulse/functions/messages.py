@@ -99,7 +99,13 @@ def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list
     to repeat, and all of them still run in one whole-stage-codegen span.
     """
     names = list(fields)
-    parsed = df.select(*keep, payload_fields(decode_utf8(value), names).alias("_obj"))
+    # The always-true guard on spark_partition_id() is non-deterministic to the
+    # optimizer, so a filter on a decoded field (patient_id IS NOT NULL, often
+    # inferred from a join) stays above this projection instead of being pushed
+    # below it, which would parse every payload twice and, below a repartition,
+    # in the scan's tasks.
+    text = F.when(F.spark_partition_id() >= 0, decode_utf8(value))
+    parsed = df.select(*keep, payload_fields(text, names).alias("_obj"))
     typed = parsed.select(*keep, *[F.col(f"_obj.{n}").alias(f"_v_{n}") for n in names],
                           *[F.schema_of_variant(F.col(f"_obj.{n}")).alias(f"_t_{n}") for n in names])
     out = []
