@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskpulse.config import run_folder
 from riskpulse.functions import rules
-from riskpulse.functions.features import amount_over_balance, nan_to_null
+from riskpulse.functions.features import amount_over_balance, days_since_last, nan_to_null
 from riskpulse.functions.messages import encode_json, encode_utf8, format_event_time
 from riskpulse.operators.accounts import account_counts, burst_counts
 from riskpulse.operators.scoring import (amount_cut, with_extended_score, with_features,
@@ -191,6 +191,22 @@ SELECT TransactionID,
 FROM t, m
 """
 
+SHARED_DEVICES_SQL = f"""
+SELECT DeviceID, CAST(count(DISTINCT AccountID) AS BIGINT) AS accounts, CAST(count(*) AS BIGINT) AS transactions,
+  CAST(sum(FraudLabel) AS BIGINT) AS flagged, CAST(max(FraudScore) AS INTEGER) AS max_score
+FROM ({SCORED_TRANSACTIONS_SQL}) WHERE DeviceID IS NOT NULL
+GROUP BY DeviceID HAVING count(DISTINCT AccountID) >= 2
+"""
+
+DORMANT_REACTIVATIONS_SQL = f"""
+SELECT TransactionID, AccountID, TransactionDate,
+  CAST(date_diff('day', CAST(PreviousTransactionDate AS DATE), CAST(TransactionDate AS DATE)) AS DOUBLE)
+    AS DaysSinceLastTransaction,
+  TransactionAmount, FraudScore
+FROM ({SCORED_TRANSACTIONS_SQL})
+WHERE date_diff('day', CAST(PreviousTransactionDate AS DATE), CAST(TransactionDate AS DATE)) >= 60
+"""
+
 TRAINING_ROWS_SQL = f"""
 SELECT TransactionID,
   [amt, amt / bal, CAST(LoginAttempts AS DOUBLE)] AS features, FraudLabel,
@@ -516,6 +532,34 @@ def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return header.unionByName(body)
 
 
+def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices used by two or more accounts: accounts, rows, rule-flagged rows and highest score.
+
+    One device behind several accounts is a common sign of account takeover or
+    mule activity. A partial aggregate per device keeps a busy device cheap.
+    """
+    scored = scored_transactions(spark, data_dir)
+    per_device = scored.where(F.col("DeviceID").isNotNull()).groupBy("DeviceID").agg(
+        F.count_distinct("AccountID").alias("accounts"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("FraudLabel").cast("bigint").alias("flagged"),
+        F.max("FraudScore").cast("int").alias("max_score"))
+    return per_device.where(F.col("accounts") >= 2)
+
+
+def dormant_account_reactivations(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
+    """Transactions that come `days` or more calendar days after the account's previous one.
+
+    A long silence followed by activity is a temporal anomaly worth reviewing
+    next to the rule score. The gap is the engineered DaysSinceLastTransaction.
+    """
+    scored = scored_transactions(spark, data_dir)
+    gap = days_since_last("TransactionDate", "PreviousTransactionDate")
+    return scored.where(gap >= days).select(
+        "TransactionID", "AccountID", "TransactionDate", gap.alias("DaysSinceLastTransaction"),
+        "TransactionAmount", "FraudScore")
+
+
 def classifier_rows(scored: DataFrame, seed: int = 42, test_share_bound: int = 858993459) -> DataFrame:
     """Feature vectors, label and the fixed hash split for the fraud classifier.
 

@@ -35,6 +35,16 @@ FROM ({SCORED_TRANSACTIONS_SQL}) s JOIN ({REVIEW_LABELS_SQL}) r ON s.Transaction
 """
 
 
+REVIEW_DISAGREEMENTS_SQL = f"""
+SELECT l.TransactionID, CAST(count(*) AS BIGINT) AS reviews,
+  CAST(count(*) FILTER (WHERE FraudLabel = 1) AS BIGINT) AS positive,
+  CAST(count(*) FILTER (WHERE FraudLabel = 0) AS BIGINT) AS negative,
+  CAST(any_value(r.actual) AS INTEGER) AS final_label,
+  count(*) FILTER (WHERE FraudLabel = 1) > 0 AND count(*) FILTER (WHERE FraudLabel = 0) > 0 AS disagree
+FROM txn_labels l JOIN ({REVIEW_LABELS_SQL}) r ON l.TransactionID = r.TransactionID
+GROUP BY l.TransactionID HAVING count(*) >= 2
+"""
+
 RULE_VS_REVIEW_CONFUSION_SQL = f"""
 WITH c AS ({_review_compared_sql()}), g AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(actual, predicted))
 SELECT g.actual, g.predicted, CAST(count(c.actual) AS BIGINT) AS count
@@ -86,6 +96,22 @@ def review_labels(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("TransactionID").agg(F.max_by("FraudLabel", order).cast("int").alias("review_label"))
 
 
+def review_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions reviewed more than once: review counts by outcome, whether they disagree,
+    and the label that counts (the latest review, NULL time earliest, ties to fraud)."""
+    reviews = read_table(spark, data_dir, "txn_labels")
+    order = F.struct(F.col("ReviewedAt").isNotNull(),
+                     F.coalesce(F.col("ReviewedAt"), F.lit("0001-01-01 00:00:00").cast("timestamp")),
+                     F.col("FraudLabel"))
+    per_id = reviews.groupBy("TransactionID").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(F.col("FraudLabel") == 1).alias("positive"),
+        F.count_if(F.col("FraudLabel") == 0).alias("negative"),
+        F.max_by("FraudLabel", order).cast("int").alias("final_label"))
+    return per_id.where(F.col("reviews") >= 2).withColumn(
+        "disagree", (F.col("positive") > 0) & (F.col("negative") > 0))
+
+
 def _rule_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_transactions(spark, data_dir)
     labels = review_labels(read_table(spark, data_dir, "txn_labels"))

@@ -128,6 +128,16 @@ WITH o AS (SELECT *, max("timestamp") OVER (PARTITION BY patient_id, "partition"
 SELECT "partition", "offset", patient_id, "timestamp", newest_before FROM o WHERE newest_before > "timestamp"
 """
 
+READING_QUALITY_SQL = f"""
+SELECT patient_id, CAST(count(*) AS BIGINT) AS readings,
+  CAST(count(*) FILTER (WHERE heart_rate IS NULL) AS BIGINT) AS missing_heart_rate,
+  CAST(count(*) FILTER (WHERE spo2 IS NULL) AS BIGINT) AS missing_spo2,
+  CAST(count(*) FILTER (WHERE "timestamp" IS NULL) AS BIGINT) AS missing_timestamp,
+  CAST(count(*) FILTER (WHERE heart_rate NOT BETWEEN 20 AND 250 OR spo2 NOT BETWEEN 50 AND 100) AS BIGINT)
+    AS implausible
+FROM ({DECODED_VITALS_SQL}) WHERE patient_id IS NOT NULL GROUP BY patient_id
+"""
+
 CURRENT_ALERTS_SQL = f"""
 SELECT r.patient_id, r.heart_rate, r.spo2,
   CASE WHEN t.max_heart_rate IS NOT NULL AND (r.heart_rate > t.max_heart_rate OR r.spo2 < t.min_spo2)
@@ -285,6 +295,19 @@ def unchecked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_has").isNull(), F.lit("no_threshold")).otherwise(F.lit("no_max_heart_rate")).alias("reason"))
 
 
+def vitals_reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient: readings, missing fields, and readings outside physiological ranges
+    (heart rate 20-250, SpO2 50-100), to find failing sensors before trusting their alerts."""
+    readings = decode_vitals_messages(spark, data_dir)
+    implausible = ~F.col("heart_rate").between(20, 250) | ~F.col("spo2").between(50, 100)
+    return readings.where(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(F.col("heart_rate").isNull()).alias("missing_heart_rate"),
+        F.count_if(F.col("spo2").isNull()).alias("missing_spo2"),
+        F.count_if(F.col("timestamp").isNull()).alias("missing_timestamp"),
+        F.count_if(implausible).alias("implausible"))
+
+
 def _day_of(ts: Column) -> Column:
     head = F.substring(ts, 1, 10)
     valid = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(head, "yyyy-MM-dd").isNotNull()

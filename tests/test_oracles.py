@@ -54,6 +54,10 @@ CASES = [
     (models.rule_vs_review_confusion, models.RULE_VS_REVIEW_CONFUSION_SQL),
     (models.rule_vs_review_report, models.RULE_VS_REVIEW_REPORT_SQL),
     (models.rule_score_roc, models.RULE_SCORE_ROC_SQL),
+    (fraud.shared_device_accounts, fraud.SHARED_DEVICES_SQL),
+    (fraud.dormant_account_reactivations, fraud.DORMANT_REACTIVATIONS_SQL),
+    (models.review_disagreements, models.REVIEW_DISAGREEMENTS_SQL),
+    (vitals.vitals_reading_quality, vitals.READING_QUALITY_SQL),
 ]
 
 

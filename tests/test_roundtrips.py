@@ -18,12 +18,6 @@ INTEGER_COLUMNS = set(LONG_COLUMNS) | {"TransactionCountPerAccount", "FraudScore
 FLOAT_COLUMNS = set(DOUBLE_COLUMNS) | {"AmountOverBalance", "DaysSinceLastTransaction"}
 
 
-def _same(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return a == b or (math.isnan(a) and math.isnan(b))
-    return a == b
-
-
 def _from_text(name, text):
     if text == "" or text is None:
         return None
