@@ -15,11 +15,15 @@ OUTPUT_DIR_CONF = "riskpulse.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 # Settings a production session should carry: adaptive execution re-plans joins
-# and coalesces partitions at run time and splits skewed join partitions.
+# and coalesces partitions at run time and splits skewed join partitions. Joins
+# against per-key tables (latest threshold per patient, counts per account) are
+# broadcast only when the materialized side measures under the adaptive
+# threshold; above it they stay sort-merge joins with skew splitting.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":

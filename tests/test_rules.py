@@ -97,6 +97,7 @@ def test_off_hours_and_weekend(spark):
     (b"", (None, None, None, None)),
     (None, (None, None, None, None)),
     (b' {"patient_id":"P1 ","heart_rate":-1} ', ("P1 ", -1, None, None)),
+    (b'{"patient_id":"p1","heart_rate":80,"patient_id":"p2"}', ("p2", 80, None, None)),  # a repeated key: last wins
 ])
 def test_strict_payload_decoding(spark, payload, expected):
     df = spark.createDataFrame([(payload,)], "value binary")
