@@ -47,15 +47,25 @@ WHERE a.patient_id IN (SELECT patient_id FROM ({vitals.DECODED_THRESHOLDS_SQL})
 """
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A feed table read as a stream, spread over the cores before decoding.
+
+    A feed table is one file, so each micro-batch would otherwise decode in a
+    single task. (A broker source gets the same effect from `minPartitions`.)
+    """
+    feed = read_feed_stream(spark, table_path(data_dir, name), max_files)
+    return feed.repartition(spark.sparkContext.defaultParallelism)
+
+
 def _feed_streams(spark: SparkSession, data_dir: str, max_files: int | None = None):
-    return (read_feed_stream(spark, table_path(data_dir, "vitals_feed"), max_files),
-            read_feed_stream(spark, table_path(data_dir, "threshold_feed"), max_files))
+    return (_stream(spark, data_dir, "vitals_feed", max_files),
+            _stream(spark, data_dir, "threshold_feed", max_files))
 
 
 def store_thresholds(spark: SparkSession, data_dir: str) -> str:
     """Run the thresholds stream into a durable table until caught up; return the table path."""
     table = run_folder(spark, "thresholds")
-    feed = read_feed_stream(spark, table_path(data_dir, "threshold_feed"))
+    feed = _stream(spark, data_dir, "threshold_feed")
     jobs.run_until_caught_up(jobs.materialize_thresholds(feed, table, checkpoint_folder(spark, "thresholds")))
     return table
 
@@ -68,7 +78,7 @@ def materialize_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every vitals message, decoded, in a queryable table."""
     table = run_folder(spark, "vitals_landed")
-    feed = read_feed_stream(spark, table_path(data_dir, "vitals_feed"))
+    feed = _stream(spark, data_dir, "vitals_feed")
     jobs.run_until_caught_up(jobs.land_vitals(feed, table, checkpoint_folder(spark, "vitals_landed")))
     return spark.read.parquet(table)
 
