@@ -120,3 +120,53 @@ def test_ingest_loads_each_file_once_across_restarts(spark, scratch):
     assert sorted((r["file_name"], r["TransactionID"]) for r in staged.collect()) == \
         [("a.csv", "TX1"), ("b.csv", "TX3"), ("c.csv", "TX1")]
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_landed_csv_files_stream_into_staging(spark, scratch):
+    from riskpulse.sources.landing import stream_landed_files
+    folder, out = _folder(scratch, "landing"), _folder(scratch, "staged")
+    header = "TransactionID,AccountID,TransactionAmount,IP Address,FraudLabel"
+    # The files below are made up for the test.
+    with open(os.path.join(folder, "day1.csv"), "w", newline="") as f:
+        f.write("\ufeff" + header + "\r\n" + 'TX1,AC1,"1,5",10.0.0.1,0\r\n' + "TX2,AC1,2.5,10.0.0.2,1\r\n")
+    with open(os.path.join(folder, "day2.csv"), "w", newline="") as f:
+        f.write(header + "\n" + "TX3,AC2,3.5,,\n" + header + "\n\n")
+
+    def run():
+        lines = stream_landed_files(spark, folder, max_files_per_trigger=1)
+        jobs.run_until_caught_up(ingest_stream(lines, f"{out}/staging", f"{out}/quarantine", f"{out}/ledger",
+                                               f"{out}/ck"))
+        return spark.read.parquet(f"{out}/staging")
+
+    staged = run().collect()
+    assert sorted((r["TransactionID"], r["TransactionAmount"], r["IPAddress"], r["FraudLabel"]) for r in staged) == \
+        [("TX2", 2.5, "10.0.0.2", 1), ("TX3", 3.5, None, None)]
+    assert [r["line_no"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == [2]
+    # A file that lands later is picked up on the next run; earlier files are not read again.
+    with open(os.path.join(folder, "day3.csv"), "w", newline="") as f:
+        f.write(header + "\n" + "TX4,AC3,4.0,10.0.0.4,0\n")
+    assert sorted(r["TransactionID"] for r in run().collect()) == ["TX2", "TX3", "TX4"]
+
+
+def test_documents_reach_an_external_writer(spark, scratch):
+    from riskpulse.sources.store import write_documents
+    target = _folder(scratch, "documents")
+
+    class FolderWriter:
+        """Stands in for a document store client: one JSON file per document key."""
+
+        def upsert(self, key, doc):
+            with open(os.path.join(target, f"{key}.json"), "w") as f:
+                json.dump(doc, f)
+
+        def close(self):
+            pass
+
+    docs = spark.createDataFrame([("p1", 80, 97, "NORMAL", "t1"), ("p2", 130, 90, "CRITICAL", None)],
+                                 "patient_id string, heart_rate int, spo2 int, status string, timestamp string")
+    write_documents(docs, FolderWriter)
+    write_documents(docs, FolderWriter)
+    stored = {name: json.load(open(os.path.join(target, name))) for name in sorted(os.listdir(target))}
+    assert list(stored) == ["p1.json", "p2.json"]
+    assert stored["p2.json"] == {"patient_id": "p2", "heart_rate": 130, "spo2": 90, "status": "CRITICAL",
+                                 "timestamp": None}
