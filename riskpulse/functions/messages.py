@@ -28,52 +28,6 @@ def decode_utf8(value: str | Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def json_object(text: str | Column) -> Column:
-    """VARIANT of the single JSON object in `text`, or NULL.
-
-    The text is parsed inside a JSON array so that trailing content after the
-    object (a second value, a stray bracket) makes the parse fail instead of
-    being ignored; the array must then hold exactly one element, an object.
-    """
-    t = _col(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
-    elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.get(elements, 0)
-    single_object = (
-        (F.size(elements) == 1)
-        & F.schema_of_variant(first).startswith("OBJECT")
-        & t.rlike(r"\}\s*$")
-    )
-    return F.when(single_object, first)
-
-
-def json_string_field(obj: Column, name: str) -> Column:
-    """The field as text when it is a JSON string, else NULL."""
-    v = F.variant_get(obj, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
-
-def json_int_field(obj: Column, name: str) -> Column:
-    """The field as a 32-bit integer when it is a JSON integer in range, else NULL."""
-    v = F.variant_get(obj, f"$.{name}", "variant")
-    as_long = F.when(F.schema_of_variant(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
-    return F.when(as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int"))
-
-
-def decode_fields(value: str | Column, fields: dict[str, str]) -> list[Column]:
-    """Typed columns for the payload `fields` (name -> "string" or "int") as expressions.
-
-    Prefer `decode_payload` on a DataFrame: it parses each payload once.
-    """
-    obj = json_object(decode_utf8(value))
-    out = []
-    for name, kind in fields.items():
-        getter = json_string_field if kind == "string" else json_int_field
-        out.append(getter(obj, name).alias(name))
-    return out
-
-
-# Strict JSON: no single quotes, no NaN/Infinity literals, no comments or unquoted names.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowComments": "false",
                "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
 

@@ -9,7 +9,6 @@ resumes where it stopped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskpulse.config import checkpoint_folder, run_folder
 from riskpulse.plans import vitals
@@ -140,8 +139,3 @@ def publish_alert_messages(spark: SparkSession, data_dir: str, topic: str = "ale
     """Publish the current alert documents as keyed JSON messages, one per patient."""
     documents = jobs.read_alert_store(spark, _alerts_store(spark, data_dir))
     return publish(vitals.alert_messages(documents), topic, folder=run_folder(spark, f"topic_{topic}"))
-
-
-def quarantine_table(spark: SparkSession, store_root: str) -> DataFrame:
-    return spark.read.parquet(store_root.rsplit("/", 1)[0] + "/quarantine").select(
-        "partition", "offset", F.lit("no_patient_id").alias("reason"))

@@ -21,7 +21,7 @@ from riskpulse.functions.messages import decode_payload, encode_json, encode_utf
 from riskpulse.functions.rules import CRITICAL, alert_status
 from riskpulse.operators.sequence import latest_per_key, max_before, previous_in_order
 from riskpulse.schemas import ALERT_COLUMNS, THRESHOLD_FIELDS, VITALS_FIELDS
-from riskpulse.sources.feeds import publish, read_feed
+from riskpulse.sources.feeds import read_feed
 from riskpulse.sources.tables import read_table, table_path, write_table
 
 READING_COLUMNS = ["partition", "offset", "patient_id", "heart_rate", "spo2", "timestamp"]

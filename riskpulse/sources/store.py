@@ -63,11 +63,6 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 
-def seed_store(df: DataFrame, root: str) -> None:
-    """Load existing documents as the snapshot before any micro-batch (id -1 sorts first)."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}-00000000001")
-
-
 def write_documents(documents: DataFrame, writer_factory, key: str = "patient_id") -> None:
     """Hand each partition's documents to an external store, keyed by `key`.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpulse.schemas import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from riskpulse.schemas import TRANSACTION_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,7 +64,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def transaction_columns() -> list[str]:
-    return list(TRANSACTION_COLUMNS)
