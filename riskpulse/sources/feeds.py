@@ -8,18 +8,18 @@ per topic in the same layout.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpulse.schemas import FEED_SCHEMA
 
 
-def _stream_glob(path: str) -> str:
+def _stream_glob(spark: SparkSession, path: str) -> str:
     """A file stream needs a folder or a glob; a single file becomes a one-file glob."""
+    from riskpulse.sources.store import hadoop_path
     p = path.rstrip("/")
-    if p.endswith(".parquet") and not os.path.isdir(p.replace("file:", "", 1)):
+    fs, hpath, _ = hadoop_path(spark, p)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         head, tail = p.rsplit("/", 1)
         return f"{head}/[{tail[0]}]{tail[1:]}"
     return p
@@ -36,7 +36,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_stream_glob(path))
+    return reader.parquet(_stream_glob(spark, path))
 
 
 def read_topic(spark: SparkSession, topic: str, kafka_options: dict[str, str],
