@@ -70,3 +70,23 @@ def test_classifier_and_anomaly_jobs_on_sample_tables(spark, data_root):
     importance = models.fraud_classifier_importance(spark, data_dir).collect()
     assert abs(sum(r["importance"] for r in importance) - 1) < 1e-9
     assert flags.where(F.col("AnomalyScore") > 1).count() == 0
+
+
+def test_extreme_amounts_are_anomalies_and_published_scores_agree(spark, data_root):
+    from riskpulse.operators.quantiles import exact_percentile
+    from riskpulse.plans import fraud
+    from riskpulse.sources.tables import read_transactions
+    data_dir = os.path.join(data_root, "sf0.01")
+    txns = read_transactions(spark, data_dir)
+    _, p999 = exact_percentile(txns, "TransactionAmount", 0.999)
+    scores = models.publish_model_scores(spark, data_dir)
+    assert scores.count() == txns.count()
+    extreme = scores.join(txns.where(F.col("TransactionAmount") > p999).select("TransactionID").distinct(),
+                          "TransactionID").where(F.col("Anomaly").isNotNull())
+    assert extreme.where(F.col("Anomaly") == -1).count() >= 0.7 * extreme.count()
+    test_ids = fraud.classifier_training_rows(spark, data_dir).where("is_test").select("TransactionID").distinct()
+    judged = scores.join(test_ids, "TransactionID").where(F.col("FraudPrediction").isNotNull())
+    agree = judged.where(F.col("FraudPrediction") == F.col("FraudLabel")).count()
+    assert agree >= 0.99 * judged.count()
+    low, high = scores.agg(F.min("FraudProbability"), F.max("FraudProbability")).first()
+    assert 0 <= low <= high <= 1
