@@ -207,6 +207,20 @@ FROM ({SCORED_TRANSACTIONS_SQL})
 WHERE date_diff('day', CAST(PreviousTransactionDate AS DATE), CAST(TransactionDate AS DATE)) >= 60
 """
 
+MERCHANT_BURST_EXPOSURE_SQL = f"""
+WITH s AS ({SCORED_TRANSACTIONS_SQL}),
+b AS (
+  SELECT s.MerchantID, s.FraudLabel,
+    CASE WHEN (SELECT count(*) FROM bank_txns x WHERE x.AccountID = s.AccountID
+          AND x.TransactionDate BETWEEN s.TransactionDate - INTERVAL 300 SECOND AND s.TransactionDate) >= 2
+         THEN 1 ELSE 0 END AS Burst
+  FROM s WHERE s.MerchantID IS NOT NULL)
+SELECT MerchantID, CAST(count(*) AS BIGINT) AS transactions, CAST(sum(Burst) AS BIGINT) AS burst_transactions,
+  CAST(sum(FraudLabel) AS BIGINT) AS flagged, CAST(sum(Burst * FraudLabel) AS BIGINT) AS flagged_in_burst,
+  sum(Burst) / count(*) AS burst_share
+FROM b GROUP BY MerchantID
+"""
+
 TRAINING_ROWS_SQL = f"""
 SELECT TransactionID,
   [amt, amt / bal, CAST(LoginAttempts AS DOUBLE)] AS features, FraudLabel,
@@ -547,6 +561,23 @@ def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_device.where(F.col("accounts") >= 2)
 
 
+def merchant_burst_exposure(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
+    """Per merchant: rows, rows inside an account burst, rule-flagged rows (and those in a burst).
+
+    Merchants that attract rapid repeated use of the same account show a high
+    burst share; bursts come from the skew-safe per-account bucketed window.
+    """
+    txns = read_transactions(spark, data_dir)
+    scored = with_fraud_score(burst_counts(txns, seconds=seconds), amount_cut(txns))
+    burst = rules.flag(F.col("BurstCount") >= 2)
+    return scored.where(F.col("MerchantID").isNotNull()).groupBy("MerchantID").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(burst).cast("bigint").alias("burst_transactions"),
+        F.sum("FraudLabel").cast("bigint").alias("flagged"),
+        F.sum(burst * F.col("FraudLabel")).cast("bigint").alias("flagged_in_burst"),
+        (F.sum(burst) / F.count(F.lit(1))).alias("burst_share"))
+
+
 def dormant_account_reactivations(spark: SparkSession, data_dir: str, days: int = 60) -> DataFrame:
     """Transactions that come `days` or more calendar days after the account's previous one.
 

@@ -56,6 +56,7 @@ CASES = [
     (models.rule_score_roc, models.RULE_SCORE_ROC_SQL),
     (fraud.shared_device_accounts, fraud.SHARED_DEVICES_SQL),
     (fraud.dormant_account_reactivations, fraud.DORMANT_REACTIVATIONS_SQL),
+    (fraud.merchant_burst_exposure, fraud.MERCHANT_BURST_EXPOSURE_SQL),
     (models.review_disagreements, models.REVIEW_DISAGREEMENTS_SQL),
     (vitals.vitals_reading_quality, vitals.READING_QUALITY_SQL),
 ]
