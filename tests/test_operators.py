@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from riskpulse.operators.accounts import burst_counts, count_per_account
@@ -108,3 +110,18 @@ def test_running_totals_bucketed_equals_single_window(spark):
     assert one == many
     top = max(one)
     assert one[top] == next((p, n) for s, p, n in rows if s == top)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6), st.sampled_from([0.0, 7.5, float("nan")])),
+                       min_size=1, max_size=400),
+       q=st.sampled_from([0.0, 0.02, 0.5, 0.98, 1.0]))
+def test_bracketed_percentile_equals_sorting(spark, values, q):
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    clean = [v for v in values if v is not None and v == v]
+    n, got = exact_percentile(df, "x", q, small_input=0, max_fetch=16, accuracy=20)
+    assert n == len(clean)
+    if clean:
+        assert got == pytest.approx(_continuous(clean, q), rel=1e-12, abs=1e-9)
+    else:
+        assert got is None
