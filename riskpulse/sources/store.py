@@ -1,22 +1,30 @@
 """A keyed document store on plain Parquet, upserted once per micro-batch.
 
-Parquet has no MERGE, so each micro-batch writes a complete new snapshot of
-the store to `<root>/snap_<batch id>` and readers use the newest snapshot that
-finished committing (Spark's `_SUCCESS` marker). The previous snapshot is only
-read, never overwritten, so a failure mid-write leaves the last good snapshot
-in place, and replaying a batch whose snapshot is already committed is a no-op.
-
-The store holds one row per key (patient), so rewriting it costs the number of
-keys, not the number of messages. Listing goes through Hadoop's FileSystem, so
-the same code works on any storage the cluster mounts.
+Parquet has no MERGE, so the store is merge-on-read:
+
+* each micro-batch appends only the documents it changes to
+  `<root>/delta/batch_id=<id>`, overwriting its own folder, so a replayed
+  batch replaces its own output and the write costs the batch, not the store;
+* readers take, per key, the greatest document by the store's order over the
+  newest committed base snapshot and the deltas after it;
+* every `compact_every` batches a new base `<root>/base_<id>` is written from
+  that merge and committed by Spark's `_SUCCESS` marker; a half-written base
+  is ignored, so a failure never loses documents.
+
+Reading merges with a per-key `max_by`, which reduces before the shuffle.
+Listing goes through Hadoop's FileSystem, so the same code works on any storage
+the cluster mounts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-SNAPSHOT_PREFIX = "snap_"
+BASE_PREFIX = "base_"
+DELTA_DIR = "delta"
+COMPACT_EVERY = 20
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -27,40 +35,69 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def committed_snapshots(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the snapshots under `root` that finished committing, ascending."""
-    fs, hroot, jvm = hadoop_path(spark, root)
+def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    fs, hroot, jvm = hadoop_path(spark, folder)
     if not fs.exists(hroot):
         return []
     ids = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(SNAPSHOT_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[len(SNAPSHOT_PREFIX):]))
+                ids.append(int(name[len(prefix):]))
     return sorted(ids)
 
 
-def snapshot_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{SNAPSHOT_PREFIX}{batch_id:012d}"
+def committed_bases(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids of the base snapshots that finished committing, ascending."""
+    return _committed(spark, root, BASE_PREFIX)
 
 
-def read_store(spark: SparkSession, root: str, schema: StructType,
-               before: int | None = None) -> DataFrame:
-    """The newest committed snapshot (older than batch `before` if given); empty if none."""
-    ids = [i for i in committed_snapshots(spark, root) if before is None or i < before]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(root, ids[-1]))
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids whose changes finished committing, ascending."""
+    return _committed(spark, f"{root.rstrip('/')}/{DELTA_DIR}", "batch_id=")
+
 
+def append_changes(docs: DataFrame, root: str, batch_id: int) -> None:
+    """Store the documents a batch changes; rewriting the same batch replaces them."""
+    docs.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{DELTA_DIR}/batch_id={batch_id}")
 
-def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    return batch_id in committed_snapshots(spark, root)
 
+def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str,
+               order: list[Column] | None = None, as_of: int | None = None) -> DataFrame:
+    """Current documents: per key, the greatest by `order` (then the later batch).
 
-def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write the store as of `batch_id`; the `_SUCCESS` marker commits it."""
-    df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+    `order` lists columns of the documents; without it the later batch wins.
+    `as_of` limits the view to batches up to and including that id.
+    """
+    root = root.rstrip("/")
+    bases = [b for b in committed_bases(spark, root) if as_of is None or b <= as_of]
+    parts = []
+    if bases:
+        parts.append(spark.read.schema(schema).parquet(f"{root}/{BASE_PREFIX}{bases[-1]}")
+                     .withColumn("_batch", F.lit(bases[-1]).cast("long")))
+    batches = [b for b in committed_batches(spark, root)
+               if (not bases or b > bases[-1]) and (as_of is None or b <= as_of)]
+    if batches:
+        with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+        deltas = spark.read.schema(with_batch).parquet(f"{root}/{DELTA_DIR}") \
+            .where(F.col("batch_id").isin(batches))
+        parts.append(deltas.withColumnRenamed("batch_id", "_batch"))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rank = F.struct(*(order or []), F.col("_batch"))
+    others = [f.name for f in schema.fields if f.name != key]
+    latest = both.groupBy(key).agg(F.max_by(F.struct(*others), rank).alias("_doc"))
+    return latest.select(key, *[F.col(f"_doc.{c}").alias(c) for c in others])
+
+
+def compact(spark: SparkSession, root: str, batch_id: int, schema: T.StructType, key: str,
+            order: list[Column] | None = None, every: int = COMPACT_EVERY) -> None:
+    """Every `every` batches, write the merged store as a new base snapshot."""
+    if every and (batch_id + 1) % every == 0 and batch_id not in committed_bases(spark, root):
+        merged = read_store(spark, root, schema, key, order, as_of=batch_id)
+        merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BASE_PREFIX}{batch_id}")
 
 
 def write_documents(documents: DataFrame, writer_factory, key: str = "patient_id") -> None:

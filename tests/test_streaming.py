@@ -13,7 +13,7 @@ from riskpulse.plans import vitals
 from riskpulse.plans.ingest import ingest_stream
 from riskpulse.schemas import FEED_SCHEMA
 from riskpulse.sources.feeds import read_feed, read_feed_stream
-from riskpulse.sources.store import committed_snapshots
+from riskpulse.sources.store import committed_batches
 from riskpulse.streaming import jobs
 from tests.conftest import assert_same_rows
 
@@ -63,9 +63,10 @@ def test_replay_steps_with_restarts(spark, scratch):
         status = jobs.read_status_store(spark, status_root).collect()
         assert [r["status"] for r in status] == ([expected_status[i]] if expected_status[i] else [])
     # Replaying the last committed batch leaves one document for the patient.
-    last = committed_snapshots(spark, store_root)[-1]
-    docs = jobs.read_alert_store(spark, store_root).withColumn("r_partition", F.lit(0)) \
+    last = committed_batches(spark, store_root)[-1]
+    current = jobs.read_alert_store(spark, store_root).withColumn("r_partition", F.lit(0)) \
         .withColumn("r_offset", F.lit(4).cast("long"))
+    docs = spark.createDataFrame(current.collect(), current.schema)
     jobs._upsert(docs, store_root, last)
     jobs._upsert(docs, store_root, last + 1)
     assert jobs.read_alert_store(spark, store_root).count() == 1
@@ -84,7 +85,7 @@ def test_stream_equals_batch_over_split_feed(spark, scratch, data_root):
                                                 f"{out}/q", f"{out}/ck_a"))
     jobs.run_until_caught_up(jobs.stream_patient_status(read_feed_stream(spark, vit, 1), read_feed_stream(spark, thr, 1),
                                                         f"{out}/status", f"{out}/ck_s"))
-    assert len(committed_snapshots(spark, f"{out}/store")) == 3
+    assert len(committed_batches(spark, f"{out}/store")) == 3
     batch = vitals.current_alerts(vitals.decode_readings(read_feed(spark, vit)),
                                   vitals.decode_thresholds(read_feed(spark, thr)))
     assert_same_rows(jobs.read_alert_store(spark, f"{out}/store").collect(), batch.collect())
@@ -170,3 +171,31 @@ def test_documents_reach_an_external_writer(spark, scratch):
     assert list(stored) == ["p1.json", "p2.json"]
     assert stored["p2.json"] == {"patient_id": "p2", "heart_rate": 130, "spo2": 90, "status": "CRITICAL",
                                  "timestamp": None}
+
+
+def test_merge_on_read_store_with_compaction(spark, scratch):
+    import random
+    from pyspark.sql import types as T
+    from riskpulse.sources import store
+    root = _folder(scratch, "store")
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("ts", T.StringType()),
+                           T.StructField("v", T.IntegerType())])
+    order = [F.col("ts").isNotNull(), F.coalesce(F.col("ts"), F.lit(""))]
+    rnd = random.Random(9)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(rnd.choice("abcdef"), rnd.choice([None, "t1", "t2", "t3"]), batch_id * 100 + i) for i in range(6)]
+        rows = list({r[0]: r for r in rows}.values())
+        store.append_changes(spark.createDataFrame(rows, schema), root, batch_id)
+        store.compact(spark, root, batch_id, schema, "k", order, every=3)
+        for k, ts, v in rows:
+            old = expected.get(k)
+            if old is None or (ts is not None, ts or "") >= (old[0] is not None, old[0] or ""):
+                expected[k] = (ts, v)
+        got = {r["k"]: (r["ts"], r["v"]) for r in store.read_store(spark, root, schema, "k", order).collect()}
+        assert got == expected, batch_id
+    assert store.committed_bases(spark, root) == [2, 5]
+    # A base without its commit marker (a failed compaction) is not read.
+    os.makedirs(os.path.join(root, "base_6"))
+    got = {r["k"]: (r["ts"], r["v"]) for r in store.read_store(spark, root, schema, "k", order).collect()}
+    assert got == expected
