@@ -45,6 +45,15 @@ FROM txn_labels l JOIN ({REVIEW_LABELS_SQL}) r ON l.TransactionID = r.Transactio
 GROUP BY l.TransactionID HAVING count(*) >= 2
 """
 
+REVIEW_LAG_SQL = f"""
+WITH t AS (SELECT TransactionID, min(TransactionDate) AS first_seen FROM bank_txns GROUP BY TransactionID),
+r AS (SELECT TransactionID, count(*) AS reviews, max(ReviewedAt) AS last_review FROM txn_labels GROUP BY TransactionID)
+SELECT r.TransactionID, t.first_seen AS TransactionDate, r.last_review AS ReviewedAt,
+  CAST(date_diff('day', CAST(t.first_seen AS DATE), CAST(r.last_review AS DATE)) AS INTEGER) AS lag_days,
+  CAST(r.reviews AS BIGINT) AS reviews
+FROM r JOIN t ON r.TransactionID = t.TransactionID
+"""
+
 RULE_VS_REVIEW_CONFUSION_SQL = f"""
 WITH c AS ({_review_compared_sql()}), g AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(actual, predicted))
 SELECT g.actual, g.predicted, CAST(count(c.actual) AS BIGINT) AS count
@@ -112,6 +121,22 @@ def review_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
         "disagree", (F.col("positive") > 0) & (F.col("negative") > 0))
 
 
+def review_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review turnaround per reviewed transaction: its earliest staged time, its latest
+    review time, the calendar days between them, and the number of reviews.
+
+    Transactions never staged are left out; a review without a time gives a NULL lag.
+    """
+    txns = read_transactions(spark, data_dir).groupBy("TransactionID") \
+        .agg(F.min("TransactionDate").alias("TransactionDate"))
+    reviews = read_table(spark, data_dir, "txn_labels").groupBy("TransactionID").agg(
+        F.max("ReviewedAt").alias("ReviewedAt"), F.count(F.lit(1)).alias("reviews"))
+    joined = reviews.join(txns, "TransactionID")
+    return joined.select("TransactionID", "TransactionDate", "ReviewedAt",
+                         F.datediff(F.to_date("ReviewedAt"), F.to_date("TransactionDate")).alias("lag_days"),
+                         "reviews")
+
+
 def _rule_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = scored_transactions(spark, data_dir)
     labels = review_labels(read_table(spark, data_dir, "txn_labels"))

@@ -13,7 +13,7 @@ Orders used throughout:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskpulse.config import checkpoint_root, run_folder
@@ -138,6 +138,29 @@ SELECT patient_id, CAST(count(*) AS BIGINT) AS readings,
 FROM ({DECODED_VITALS_SQL}) WHERE patient_id IS NOT NULL GROUP BY patient_id
 """
 
+THRESHOLD_CHANGE_IMPACT_SQL = f"""
+WITH t AS (SELECT *, lag(max_heart_rate) OVER w AS prev_max, lag(min_spo2) OVER w AS prev_min,
+             row_number() OVER w AS version
+           FROM ({DECODED_THRESHOLDS_SQL}) WHERE patient_id IS NOT NULL
+           WINDOW w AS (PARTITION BY patient_id ORDER BY "offset", "partition")),
+c AS (SELECT * FROM t WHERE version > 1),
+r AS (SELECT * FROM ({DECODED_VITALS_SQL}) WHERE patient_id IS NOT NULL),
+rated AS (
+  SELECT c."partition", c."offset", c.patient_id,
+    CASE WHEN c.prev_max IS NOT NULL AND (r.heart_rate > c.prev_max OR r.spo2 < c.prev_min)
+         THEN 'CRITICAL' ELSE 'NORMAL' END AS old_status,
+    CASE WHEN c.max_heart_rate IS NOT NULL AND (r.heart_rate > c.max_heart_rate OR r.spo2 < c.min_spo2)
+         THEN 'CRITICAL' ELSE 'NORMAL' END AS new_status,
+    r.patient_id IS NOT NULL AS has_reading
+  FROM c LEFT JOIN r ON c.patient_id = r.patient_id)
+SELECT "partition", "offset", patient_id, CAST(count(*) FILTER (WHERE has_reading) AS BIGINT) AS readings,
+  CAST(count(*) FILTER (WHERE has_reading AND old_status = 'NORMAL' AND new_status = 'CRITICAL') AS BIGINT)
+    AS to_critical,
+  CAST(count(*) FILTER (WHERE has_reading AND old_status = 'CRITICAL' AND new_status = 'NORMAL') AS BIGINT)
+    AS to_normal
+FROM rated GROUP BY "partition", "offset", patient_id
+"""
+
 CURRENT_ALERTS_SQL = f"""
 SELECT r.patient_id, r.heart_rate, r.spo2,
   CASE WHEN t.max_heart_rate IS NOT NULL AND (r.heart_rate > t.max_heart_rate OR r.spo2 < t.min_spo2)
@@ -308,6 +331,34 @@ def vitals_reading_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(implausible).alias("implausible"))
 
 
+def threshold_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per threshold message that replaces an earlier one for its patient: how many of the
+    patient's readings it would move from NORMAL to CRITICAL or back, compared with the
+    version before it.
+
+    Versions are few per patient, so the per-patient window over thresholds is
+    small even for a patient with many readings; readings are joined to the
+    changed versions (at most a few per patient) and counted per message.
+    """
+    vitals_feed, threshold_feed = _feeds(spark, data_dir)
+    thresholds = decode_thresholds(threshold_feed).where(F.col("patient_id").isNotNull())
+    w = Window.partitionBy("patient_id").orderBy("offset", "partition")
+    versions = thresholds.select(
+        "partition", "offset", "patient_id", "max_heart_rate", "min_spo2",
+        F.lag("max_heart_rate").over(w).alias("prev_max"), F.lag("min_spo2").over(w).alias("prev_min"),
+        F.row_number().over(w).alias("version")).where(F.col("version") > 1)
+    readings = decode_readings(vitals_feed).where(F.col("patient_id").isNotNull()) \
+        .select("patient_id", "heart_rate", "spo2", F.lit(True).alias("has_reading"))
+    joined = versions.join(readings, "patient_id", "left")
+    old = alert_status("heart_rate", "spo2", "prev_max", "prev_min")
+    new = alert_status("heart_rate", "spo2", "max_heart_rate", "min_spo2")
+    has = F.coalesce(F.col("has_reading"), F.lit(False))
+    return joined.groupBy("partition", "offset", "patient_id").agg(
+        F.count_if(has).alias("readings"),
+        F.count_if(has & (old == "NORMAL") & (new == CRITICAL)).alias("to_critical"),
+        F.count_if(has & (old == CRITICAL) & (new == "NORMAL")).alias("to_normal"))
+
+
 def _day_of(ts: Column) -> Column:
     head = F.substring(ts, 1, 10)
     valid = head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(head, "yyyy-MM-dd").isNotNull()

@@ -59,6 +59,8 @@ CASES = [
     (fraud.merchant_burst_exposure, fraud.MERCHANT_BURST_EXPOSURE_SQL),
     (models.review_disagreements, models.REVIEW_DISAGREEMENTS_SQL),
     (vitals.vitals_reading_quality, vitals.READING_QUALITY_SQL),
+    (models.review_lag, models.REVIEW_LAG_SQL),
+    (vitals.threshold_change_impact, vitals.THRESHOLD_CHANGE_IMPACT_SQL),
 ]
 
 
