@@ -191,13 +191,19 @@ SELECT TransactionID,
 FROM t, m
 """
 
-SHARED_DEVICES_SQL = f"""
-SELECT DeviceID, CAST(count(DISTINCT AccountID) AS BIGINT) AS accounts, CAST(count(*) AS BIGINT) AS transactions,
+def _shared_identifier_sql(column: str) -> str:
+    return f"""
+SELECT {column}, CAST(count(DISTINCT AccountID) AS BIGINT) AS accounts, CAST(count(*) AS BIGINT) AS transactions,
   CAST(sum(FraudLabel) AS BIGINT) AS flagged, CAST(max(FraudScore) AS INTEGER) AS max_score
-FROM ({SCORED_TRANSACTIONS_SQL}) WHERE DeviceID IS NOT NULL
-GROUP BY DeviceID HAVING count(DISTINCT AccountID) >= 2
+FROM ({SCORED_TRANSACTIONS_SQL})
+WHERE {column} IS NOT NULL AND trim({column}) <> '' AND lower(trim({column})) <> 'unknown'
+GROUP BY {column} HAVING count(DISTINCT AccountID) >= 2
 """
 
+
+SHARED_DEVICES_SQL = _shared_identifier_sql("DeviceID")
+SHARED_IPS_SQL = _shared_identifier_sql("IPAddress")
+
 DORMANT_REACTIVATIONS_SQL = f"""
 SELECT TransactionID, AccountID, TransactionDate,
   CAST(date_diff('day', CAST(PreviousTransactionDate AS DATE), CAST(TransactionDate AS DATE)) AS DOUBLE)
@@ -546,19 +552,33 @@ def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return header.unionByName(body)
 
 
-def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices used by two or more accounts: accounts, rows, rule-flagged rows and highest score.
+def shared_identifier_accounts(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """Values of `column` used by two or more accounts: accounts, rows, rule-flagged rows and
+    highest score. NULL, empty and `unknown` values are not identifiers and are left out.
 
-    One device behind several accounts is a common sign of account takeover or
-    mule activity. A partial aggregate per device keeps a busy device cheap.
+    One device or network address behind several accounts is a common sign of
+    account takeover or mule activity. A partial aggregate per value keeps a
+    busy value cheap.
     """
     scored = scored_transactions(spark, data_dir)
-    per_device = scored.where(F.col("DeviceID").isNotNull()).groupBy("DeviceID").agg(
+    value = F.col(column)
+    real = value.isNotNull() & (F.trim(value) != "") & (F.lower(F.trim(value)) != "unknown")
+    per_value = scored.where(real).groupBy(column).agg(
         F.count_distinct("AccountID").alias("accounts"),
         F.count(F.lit(1)).alias("transactions"),
         F.sum("FraudLabel").cast("bigint").alias("flagged"),
         F.max("FraudScore").cast("int").alias("max_score"))
-    return per_device.where(F.col("accounts") >= 2)
+    return per_value.where(F.col("accounts") >= 2)
+
+
+def shared_device_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices used by two or more accounts, with their rows, flagged rows and highest score."""
+    return shared_identifier_accounts(spark, data_dir, "DeviceID")
+
+
+def shared_ip_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network addresses used by two or more accounts, with their rows, flagged rows and highest score."""
+    return shared_identifier_accounts(spark, data_dir, "IPAddress")
 
 
 def merchant_burst_exposure(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:

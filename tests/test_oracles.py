@@ -55,6 +55,7 @@ CASES = [
     (models.rule_vs_review_report, models.RULE_VS_REVIEW_REPORT_SQL),
     (models.rule_score_roc, models.RULE_SCORE_ROC_SQL),
     (fraud.shared_device_accounts, fraud.SHARED_DEVICES_SQL),
+    (fraud.shared_ip_accounts, fraud.SHARED_IPS_SQL),
     (fraud.dormant_account_reactivations, fraud.DORMANT_REACTIVATIONS_SQL),
     (fraud.merchant_burst_exposure, fraud.MERCHANT_BURST_EXPOSURE_SQL),
     (models.review_disagreements, models.REVIEW_DISAGREEMENTS_SQL),
