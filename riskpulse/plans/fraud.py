@@ -539,16 +539,20 @@ CSV_OPTIONS = {
 
 
 def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the scored 21-column table as CSV files (header in each) and return its lines."""
+    """Write the scored 21-column table as CSV files (header in each) and return its lines.
+
+    The lines are read back from the written files, so the table is scored
+    once; each file's header is reported once, as the single header line.
+    """
     txns = read_transactions(spark, data_dir)
     scored = with_fraud_score(with_features(txns), amount_cut(txns)).select(*SCORED_COLUMNS)
     clean = scored.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS + ["AmountOverBalance"]})
     folder = run_folder(spark, "scored_csv")
     clean.write.options(**CSV_OPTIONS).option("header", "true").mode("overwrite").csv(folder)
-    header = spark.range(1).select(F.lit(True).alias("is_header"), F.lit(",".join(SCORED_COLUMNS)).alias("line"))
-    # The same writer options render each row as the text of its CSV line.
-    body = clean.select(F.lit(False).alias("is_header"),
-                        F.to_csv(F.struct(*SCORED_COLUMNS), CSV_OPTIONS).alias("line"))
+    header_text = ",".join(SCORED_COLUMNS)
+    header = spark.range(1).select(F.lit(True).alias("is_header"), F.lit(header_text).alias("line"))
+    body = spark.read.text(folder).where(F.col("value") != F.lit(header_text)) \
+        .select(F.lit(False).alias("is_header"), F.col("value").alias("line"))
     return header.unionByName(body)
 
 

@@ -99,9 +99,8 @@ FROM cum, t
 
 def review_labels(reviews: DataFrame) -> DataFrame:
     """One label per reviewed transaction: the latest review (NULL time earliest; ties: 1 wins)."""
-    order = F.struct(F.col("ReviewedAt").isNotNull(),
-                     F.coalesce(F.col("ReviewedAt"), F.lit("0001-01-01 00:00:00").cast("timestamp")),
-                     F.col("FraudLabel"))
+    # NULL times sort first on the leading flag; no literal, so no time-zone conversion.
+    order = F.struct(F.col("ReviewedAt").isNotNull(), F.col("ReviewedAt"), F.col("FraudLabel"))
     return reviews.groupBy("TransactionID").agg(F.max_by("FraudLabel", order).cast("int").alias("review_label"))
 
 
@@ -109,9 +108,8 @@ def review_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions reviewed more than once: review counts by outcome, whether they disagree,
     and the label that counts (the latest review, NULL time earliest, ties to fraud)."""
     reviews = read_table(spark, data_dir, "txn_labels")
-    order = F.struct(F.col("ReviewedAt").isNotNull(),
-                     F.coalesce(F.col("ReviewedAt"), F.lit("0001-01-01 00:00:00").cast("timestamp")),
-                     F.col("FraudLabel"))
+    # NULL times sort first on the leading flag; no literal, so no time-zone conversion.
+    order = F.struct(F.col("ReviewedAt").isNotNull(), F.col("ReviewedAt"), F.col("FraudLabel"))
     per_id = reviews.groupBy("TransactionID").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_if(F.col("FraudLabel") == 1).alias("positive"),
