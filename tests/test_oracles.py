@@ -77,3 +77,24 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     expected_rows = expected.fetchall()
     assert result.columns == expected_cols
     assert_same_rows(result.collect(), expected_rows)
+
+
+ZONE_FREE = [
+    (fraud.burst_activity_flags, fraud.BURST_SQL),
+    (fraud.off_hours_weekend_flags, fraud.OFF_HOURS_SQL),
+    (fraud.fraud_summary_by_day, fraud.SUMMARY_BY_DAY_SQL),
+    (fraud.build_features_mart, fraud.FEATURES_MART_SQL),
+    (models.review_lag, models.REVIEW_LAG_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ZONE_FREE, ids=[c[0].__name__ for c in ZONE_FREE])
+def test_wall_clock_jobs_ignore_the_session_time_zone(spark, data_root, job, sql):
+    data_dir = os.path.join(data_root, "sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = job(spark, data_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert_same_rows(got, duck(data_dir).execute(sql).fetchall())
