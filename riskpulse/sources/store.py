@@ -3,8 +3,8 @@
 Parquet has no MERGE, so the store is merge-on-read:
 
 * each micro-batch appends only the documents it changes to
-  `<root>/delta/batch_id=<id>`, overwriting its own folder, so a replayed
-  batch replaces its own output and the write costs the batch, not the store;
+  `<root>/delta/batch_id=<id>`, once: a replayed batch keeps its committed
+  folder, and the write costs the batch, not the store;
 * readers take, per key, the greatest document by the store's order over the
   newest committed base snapshot and the deltas after it;
 * every `compact_every` batches a new base `<root>/base_<id>` is written from
@@ -59,8 +59,9 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 def append_changes(docs: DataFrame, root: str, batch_id: int) -> None:
-    """Store the documents a batch changes; rewriting the same batch replaces them."""
-    docs.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{DELTA_DIR}/batch_id={batch_id}")
+    """Store the documents a batch changes, once per batch id (a replay keeps the first commit)."""
+    from riskpulse.sources.tables import write_once
+    write_once(docs, f"{root.rstrip('/')}/{DELTA_DIR}/batch_id={batch_id}")
 
 
 def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str,

@@ -64,3 +64,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_once(df: DataFrame, path: str) -> None:
+    """Write `df` to `path` unless an earlier attempt already committed it.
+
+    Used for one folder per micro-batch: a replayed batch whose output was
+    committed (Spark's `_SUCCESS` marker) is left as it is, and an attempt that
+    never committed is replaced.
+    """
+    from riskpulse.sources.store import hadoop_path
+    fs, hpath, jvm = hadoop_path(df.sparkSession, path)
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
+        return
+    df.write.mode("overwrite").parquet(path)
