@@ -45,9 +45,14 @@ def payload_fields(text: Column, fields: list[str]) -> Column:
     return F.when((F.size(parsed) == 1) & text.rlike(r"\}\s*$"), F.get(parsed, 0))
 
 
-def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list[str]) -> DataFrame:
+def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list[str],
+                   fail_fast: bool = False) -> DataFrame:
     """`keep` columns plus the typed payload `fields`, parsing each payload once.
 
+    By default a bad payload gives NULL fields. With `fail_fast`, a payload
+    that is present but not valid UTF-8 or not exactly one JSON object stops
+    the job with an error instead (a NULL payload still gives NULL fields).
+
     The parse, the typing of each value and the final casts are successive
     projections; the optimizer keeps them apart because the parse is not cheap
     to repeat, and all of them still run in one whole-stage-codegen span.
@@ -59,7 +64,11 @@ def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list
     # below it, which would parse every payload twice and, below a repartition,
     # in the scan's tasks.
     text = F.when(F.spark_partition_id() >= 0, decode_utf8(value))
-    parsed = df.select(*keep, payload_fields(text, names).alias("_obj"))
+    obj = payload_fields(text, names)
+    if fail_fast:
+        obj = F.when(F.col(value).isNull() | obj.isNotNull(), obj).otherwise(
+            F.raise_error(F.lit("message value is not valid UTF-8 or not exactly one JSON object")))
+    parsed = df.select(*keep, obj.alias("_obj"))
     typed = parsed.select(*keep, *[F.col(f"_obj.{n}").alias(f"_v_{n}") for n in names],
                           *[F.schema_of_variant(F.col(f"_obj.{n}")).alias(f"_t_{n}") for n in names])
     out = []

@@ -105,6 +105,21 @@ def test_strict_payload_decoding(spark, payload, expected):
     assert tuple(row) == expected
 
 
+def test_fail_fast_decoding_stops_on_a_bad_payload(spark):
+    ok = spark.createDataFrame([(b'{"patient_id":"p1"}',), (None,)], "value binary")
+    assert [r[0] for r in decode_payload(ok, "value", VITALS_FIELDS, [], fail_fast=True).collect()] == ["p1", None]
+    bad = spark.createDataFrame([(b'{"patient_id":"p1"} extra',)], "value binary")  # made up for the test
+    with pytest.raises(Exception, match="not exactly one JSON object"):
+        decode_payload(bad, "value", VITALS_FIELDS, [], fail_fast=True).collect()
+
+
+def test_zero_balance_can_raise_instead_of_null(spark):
+    df = spark.createDataFrame([(50.0, 0.0)], "a double, b double")
+    assert df.select(amount_over_balance("a", "b")).first()[0] is None
+    with pytest.raises(Exception):
+        df.select(amount_over_balance("a", "b", on_zero="error")).collect()
+
+
 def test_payload_problems(spark):
     df = spark.createDataFrame([(None,), (b"nope",), (b'{"heart_rate":1}',), (b'{"patient_id":"a"}',)],
                                "value binary")
