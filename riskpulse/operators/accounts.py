@@ -3,9 +3,8 @@
 Both are skew-safe. One account may own a large share of all rows, so neither
 puts an account's rows into one window partition:
 
-* counts are a partial (map-side) aggregate joined back on the key; adaptive
-  execution splits a skewed join partition or broadcasts the counts when their
-  measured size is small;
+* counts are a partial (map-side) aggregate joined back on the key, with the
+  rows of a hot account salted over several tasks (`operators.joins`);
 * bursts first collapse rows to distinct (account, time) with a count, then
   window over (account, 5-minute bucket), each bucket also seeing a copy of the
   previous bucket. A window partition therefore holds at most the distinct
@@ -18,15 +17,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpulse.functions.features import wall_clock_micros
+from riskpulse.operators.joins import MIN_HOT_ROWS, join_per_key
 
 
-def count_per_account(df: DataFrame, key: str = "AccountID",
-                      name: str = "TransactionCountPerAccount") -> DataFrame:
+def count_per_account(df: DataFrame, key: str = "AccountID", name: str = "TransactionCountPerAccount",
+                      min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Adds `name`: rows of the whole table sharing the row's key (0 for a NULL key)."""
     counts = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias(name)))
-    return (df.join(counts, on=key, how="left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
+              .agg(F.count(F.lit(1)).alias(name))).cache()
+    joined = join_per_key(df, counts, [key], weight=name, how="left", min_hot_rows=min_hot_rows)
+    return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
 
 
 def account_counts(df: DataFrame, key: str = "AccountID", id_col: str = "TransactionID") -> DataFrame:
@@ -37,7 +37,7 @@ def account_counts(df: DataFrame, key: str = "AccountID", id_col: str = "Transac
 
 
 def burst_counts(df: DataFrame, key: str = "AccountID", ts: str = "TransactionDate",
-                 seconds: int = 300, name: str = "BurstCount") -> DataFrame:
+                 seconds: int = 300, name: str = "BurstCount", min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Adds `name`: rows of the same key whose time lies in [t - seconds, t], copies included.
 
     0 when the key or the time is NULL.
@@ -58,6 +58,7 @@ def burst_counts(df: DataFrame, key: str = "AccountID", ts: str = "TransactionDa
          .rangeBetween(-span, 0))
     counted = (spread.withColumn(name, F.sum("_n").over(w))
                .where(F.col("_slot.own"))
-               .select(key, ts, F.col(name).cast("bigint").alias(name)))
-    return (df.join(counted, on=[key, ts], how="left")
-            .withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint")))
+               .select(key, ts, "_n", F.col(name).cast("bigint").alias(name))).cache()
+    # Exact copies share (account, time): a large group of copies is split by salting.
+    joined = join_per_key(df, counted, [key, ts], weight="_n", how="left", min_hot_rows=min_hot_rows)
+    return joined.drop("_n").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))

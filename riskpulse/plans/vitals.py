@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from riskpulse.config import checkpoint_root, run_folder
 from riskpulse.functions.messages import decode_payload, encode_json, encode_utf8, payload_problem
 from riskpulse.functions.rules import CRITICAL, alert_status
+from riskpulse.operators.joins import join_small_side
 from riskpulse.operators.sequence import latest_per_key, max_before, previous_in_order
 from riskpulse.schemas import ALERT_COLUMNS, THRESHOLD_FIELDS, VITALS_FIELDS
 from riskpulse.sources.feeds import read_feed
@@ -223,11 +224,11 @@ def latest_thresholds(thresholds: DataFrame) -> DataFrame:
 def rate_readings(readings: DataFrame, latest: DataFrame) -> DataFrame:
     """Each reading with its patient's latest limits (NULL when none) and its status.
 
-    `latest` has one row per patient; adaptive execution broadcasts it when its
-    measured size is small and otherwise splits the hot patient's partition.
+    `latest` has one row per patient; it is broadcast when its counted size is
+    under the bound, so a patient with many readings never lands in one task.
     """
     limits = latest.select("patient_id", "max_heart_rate", "min_spo2")
-    joined = readings.where(F.col("patient_id").isNotNull()).join(limits, "patient_id", "left")
+    joined = join_small_side(readings.where(F.col("patient_id").isNotNull()), limits, "patient_id", "left")
     return joined.select("partition", "offset", "patient_id", "heart_rate", "spo2",
                          alert_status().alias("status"), "timestamp", "max_heart_rate", "min_spo2")
 
@@ -337,8 +338,8 @@ def threshold_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     version before it.
 
     Versions are few per patient, so the per-patient window over thresholds is
-    small even for a patient with many readings; readings are joined to the
-    changed versions (at most a few per patient) and counted per message.
+    small even for a patient with many readings; the changed versions are
+    broadcast (under a counted bound) to the readings and counted per message.
     """
     vitals_feed, threshold_feed = _feeds(spark, data_dir)
     thresholds = decode_thresholds(threshold_feed).where(F.col("patient_id").isNotNull())
@@ -348,15 +349,19 @@ def threshold_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("max_heart_rate").over(w).alias("prev_max"), F.lag("min_spo2").over(w).alias("prev_min"),
         F.row_number().over(w).alias("version")).where(F.col("version") > 1)
     readings = decode_readings(vitals_feed).where(F.col("patient_id").isNotNull()) \
-        .select("patient_id", "heart_rate", "spo2", F.lit(True).alias("has_reading"))
-    joined = versions.join(readings, "patient_id", "left")
+        .select("patient_id", "heart_rate", "spo2")
+    # Readings keep their partitioning; the few changed versions per patient join to them.
+    pairs = join_small_side(readings, versions, "patient_id", "inner")
     old = alert_status("heart_rate", "spo2", "prev_max", "prev_min")
     new = alert_status("heart_rate", "spo2", "max_heart_rate", "min_spo2")
-    has = F.coalesce(F.col("has_reading"), F.lit(False))
-    return joined.groupBy("partition", "offset", "patient_id").agg(
-        F.count_if(has).alias("readings"),
-        F.count_if(has & (old == "NORMAL") & (new == CRITICAL)).alias("to_critical"),
-        F.count_if(has & (old == CRITICAL) & (new == "NORMAL")).alias("to_normal"))
+    counts = pairs.groupBy("partition", "offset", "patient_id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if((old == "NORMAL") & (new == CRITICAL)).alias("to_critical"),
+        F.count_if((old == CRITICAL) & (new == "NORMAL")).alias("to_normal"))
+    keys = ["partition", "offset", "patient_id"]
+    return versions.select(*keys).join(counts, keys, "left").select(
+        *keys, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                 for c in ("readings", "to_critical", "to_normal")])
 
 
 def _day_of(ts: Column) -> Column:

@@ -125,3 +125,23 @@ def test_bracketed_percentile_equals_sorting(spark, values, q):
         assert got == pytest.approx(_continuous(clean, q), rel=1e-12, abs=1e-9)
     else:
         assert got is None
+
+
+def test_salted_joins_split_hot_keys_and_keep_results(spark):
+    from riskpulse.operators.joins import join_per_key
+    start = datetime(2025, 3, 1)
+    # One account holds most rows, many of them exact copies at one time.
+    rows = [("hot", start)] * 300 + [("hot", start + timedelta(seconds=i)) for i in range(200)] \
+        + [("cold", start + timedelta(seconds=7 * i)) for i in range(50)] + [(None, start)]
+    df = spark.createDataFrame([(f"t{i}", a, t) for i, (a, t) in enumerate(rows)],
+                               "TransactionID string, AccountID string, TransactionDate timestamp_ntz")
+    counted = {r["TransactionID"]: r["c"] for r in count_per_account(df, "AccountID", "c", min_hot_rows=10).collect()}
+    assert counted == {f"t{i}": (0 if a is None else sum(1 for b, _ in rows if b == a)) for i, (a, t) in enumerate(rows)}
+    bursts = {r["TransactionID"]: r["BurstCount"] for r in burst_counts(df, min_hot_rows=10).collect()}
+    for i, (a, t) in enumerate(rows):
+        want = 0 if a is None else sum(1 for b, u in rows if b == a and t - timedelta(seconds=300) <= u <= t)
+        assert bursts[f"t{i}"] == want
+    per_key = df.groupBy("AccountID").count()
+    plan = join_per_key(df, per_key, ["AccountID"], "count", min_hot_rows=10, max_hot_keys=2)
+    assert "_salt" in plan._jdf.queryExecution().analyzed().toString()
+    assert plan.count() == len(rows)
