@@ -24,7 +24,7 @@ def count_per_account(df: DataFrame, key: str = "AccountID", name: str = "Transa
                       min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """Adds `name`: rows of the whole table sharing the row's key (0 for a NULL key)."""
     counts = (df.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.count(F.lit(1)).alias(name))).cache()
+              .agg(F.count(F.lit(1)).alias(name)))
     joined = join_per_key(df, counts, [key], weight=name, how="left", min_hot_rows=min_hot_rows)
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
 
@@ -58,7 +58,7 @@ def burst_counts(df: DataFrame, key: str = "AccountID", ts: str = "TransactionDa
          .rangeBetween(-span, 0))
     counted = (spread.withColumn(name, F.sum("_n").over(w))
                .where(F.col("_slot.own"))
-               .select(key, ts, "_n", F.col(name).cast("bigint").alias(name))).cache()
+               .select(key, ts, "_n", F.col(name).cast("bigint").alias(name)))
     # Exact copies share (account, time): a large group of copies is split by salting.
     joined = join_per_key(df, counted, [key, ts], weight="_n", how="left", min_hot_rows=min_hot_rows)
     return joined.drop("_n").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))

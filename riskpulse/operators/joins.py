@@ -1,11 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 * `join_per_key` joins a per-key table (one row per key, with the number of
-  big-side rows per key) back to every big-side row. Keys above a row
-  threshold are hot: their big-side rows are spread over several salt buckets
-  and their per-key row is copied into each bucket, so no task receives a hot
-  key whole. The hot keys are read from the per-key table itself; the
-  threshold admits at most `max_hot_keys` of them, so the list is bounded.
+  big-side rows per key) back to every big-side row. The heaviest keys are
+  hot: their big-side rows are spread over several salt buckets and their
+  per-key row is copied into each bucket, so no task receives a hot key whole.
+  The hot keys are a bounded top-k of the per-key table itself.
 * `join_small_side` broadcasts the small side only when its row count is
   under a checked bound and otherwise falls back to a shuffled join.
 """
@@ -28,16 +27,20 @@ def join_per_key(big: DataFrame, per_key: DataFrame, keys: list[str], weight: st
                  max_hot_keys: int = MAX_HOT_KEYS, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
     """`big` joined to `per_key` on `keys`; `weight` is the number of `big` rows per key.
 
+    The `max_hot_keys` heaviest keys above `min_hot_rows` rows are salted into
+    buckets of about `min_hot_rows` rows (one top-k query, bounded). Any key
+    left unsalted has at most total / `max_hot_keys` rows, since that many
+    heavier keys fit in the total.
+
     Rows of a hot key get a salt from a hash of the row and its position, which
     is stable across task retries for a scanned input; which bucket a row lands
     in does not change the result, since every bucket holds the key's row.
     """
-    total = per_key.agg(F.sum(weight)).first()[0] or 0
-    threshold = max(min_hot_rows, math.ceil(total / max_hot_keys))
-    hot = per_key.where(F.col(weight) > threshold).select(*keys, weight).collect()
+    hot = (per_key.where(F.col(weight) > min_hot_rows).select(*keys, weight)
+           .orderBy(F.col(weight).desc()).limit(max_hot_keys).collect())
     if not hot:
         return big.join(per_key, keys, how)
-    salts = [(*[r[k] for k in keys], min(MAX_SALTS, math.ceil(r[weight] / threshold))) for r in hot]
+    salts = [(*[r[k] for k in keys], min(MAX_SALTS, math.ceil(r[weight] / min_hot_rows))) for r in hot]
     schema = per_key.select(*keys).schema.add("_salts", T.IntegerType())
     hot_df = F.broadcast(big.sparkSession.createDataFrame(salts, schema))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id())
