@@ -6,7 +6,7 @@
   per-key row is copied into each bucket, so no task receives a hot key whole.
   The hot keys are a bounded top-k of the per-key table itself.
 * `join_small_side` broadcasts the small side only when its row count is
-  under a checked bound and otherwise falls back to a shuffled join.
+  under a checked bound and otherwise falls back to a salted shuffled join.
 """
 
 from __future__ import annotations
@@ -52,8 +52,16 @@ def join_per_key(big: DataFrame, per_key: DataFrame, keys: list[str], weight: st
 
 
 def join_small_side(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left",
-                    max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Broadcast `small` when it has at most `max_rows` rows (counted), else a shuffled join."""
+                    max_rows: int = BROADCAST_ROWS, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+    """Join `small` (one row per key) to `big`.
+
+    `small` is broadcast when it has at most `max_rows` rows (counted first).
+    Beyond that the join is shuffled, and the keys are weighed by their rows
+    in `big` (one aggregation) so that hot keys are salted by `join_per_key`.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
     if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+        return big.join(F.broadcast(small), keys, how)
+    weights = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    per_key = small.join(weights, keys, "left").fillna(0, subset=["_rows"])
+    return join_per_key(big, per_key, keys, "_rows", how, min_hot_rows=min_hot_rows).drop("_rows")

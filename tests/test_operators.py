@@ -145,3 +145,16 @@ def test_salted_joins_split_hot_keys_and_keep_results(spark):
     plan = join_per_key(df, per_key, ["AccountID"], "count", min_hot_rows=10, max_hot_keys=2)
     assert "_salt" in plan._jdf.queryExecution().analyzed().toString()
     assert plan.count() == len(rows)
+
+
+def test_join_small_side_beyond_the_bound_keeps_rows(spark):
+    from riskpulse.operators.joins import join_small_side
+    readings = spark.createDataFrame([("hot", i) for i in range(300)] + [("cold", 1), ("none", 2), (None, 3)],
+                                     "patient_id string, v int")
+    limits = spark.createDataFrame([("hot", 120), ("cold", 110)], "patient_id string, max_heart_rate int")
+    broadcast = join_small_side(readings, limits, "patient_id").collect()
+    salted = join_small_side(readings, limits, "patient_id", max_rows=0, min_hot_rows=10).collect()
+    key = sorted((r["patient_id"] or "", r["v"], r["max_heart_rate"]) for r in broadcast)
+    assert key == sorted((r["patient_id"] or "", r["v"], r["max_heart_rate"]) for r in salted)
+    assert len(key) == 303 and sum(1 for k in key if k[2] == 120) == 300
+
