@@ -233,6 +233,7 @@ def with_anomalies(spark: SparkSession, txns: DataFrame, inputs: DataFrame, tree
     fitted = fit_isolation_forest(txns, ANOMALY_FEATURES, ["TransactionID"], trees, sample, seed)
     path = run_folder(spark, "isolation_forest")
     fitted.save(path)
+    fitted.nodes.unpersist()
     model = IsolationForestModel.load(spark, path, fitted.sample_size, ANOMALY_FEATURES)
     scored = model.score(spread(inputs)).checkpoint()
     _, cut = exact_percentile(scored, "AnomalyScore", 1.0 - contamination)
