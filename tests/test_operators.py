@@ -158,3 +158,21 @@ def test_join_small_side_beyond_the_bound_keeps_rows(spark):
     assert key == sorted((r["patient_id"] or "", r["v"], r["max_heart_rate"]) for r in salted)
     assert len(key) == 303 and sum(1 for k in key if k[2] == 120) == 300
 
+
+
+def test_spread_only_touches_inputs_with_fewer_splits_than_cores(spark):
+    from riskpulse.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(cores * 2)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
+
+
+def test_write_once_keeps_a_committed_folder(spark, scratch):
+    import os
+    from riskpulse.sources.tables import write_once
+    path = os.path.join(scratch, "once")
+    write_once(spark.range(3), path)
+    write_once(spark.range(10), path)
+    assert spark.read.parquet(path).count() == 3
