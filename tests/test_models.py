@@ -85,8 +85,8 @@ def test_extreme_amounts_are_anomalies_and_published_scores_agree(spark, data_ro
                           "TransactionID").where(F.col("Anomaly").isNotNull())
     assert extreme.where(F.col("Anomaly") == -1).count() >= 0.7 * extreme.count()
     test_ids = fraud.classifier_training_rows(spark, data_dir).where("is_test").select("TransactionID").distinct()
-    judged = scores.join(test_ids, "TransactionID").where(F.col("FraudPrediction").isNotNull())
-    agree = judged.where(F.col("FraudPrediction") == F.col("FraudLabel")).count()
-    assert agree >= 0.99 * judged.count()
+    compared = scores.join(test_ids, "TransactionID").where(F.col("FraudPrediction").isNotNull())
+    agree = compared.where(F.col("FraudPrediction") == F.col("FraudLabel")).count()
+    assert agree >= 0.99 * compared.count()
     low, high = scores.agg(F.min("FraudProbability"), F.max("FraudProbability")).first()
     assert 0 <= low <= high <= 1
