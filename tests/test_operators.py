@@ -176,3 +176,18 @@ def test_write_once_keeps_a_committed_folder(spark, scratch):
     write_once(spark.range(3), path)
     write_once(spark.range(10), path)
     assert spark.read.parquet(path).count() == 3
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(events=st.lists(st.tuples(st.sampled_from(["a", "b", None]),
+                                 st.one_of(st.none(), st.integers(0, 1500))), min_size=1, max_size=60),
+       hot=st.sampled_from([3, 10 ** 9]))
+def test_burst_counts_property(spark, events, hot):
+    start = datetime(2025, 6, 1)
+    rows = [(f"t{i}", a, None if s is None else start + timedelta(seconds=s)) for i, (a, s) in enumerate(events)]
+    df = spark.createDataFrame(rows, "TransactionID string, AccountID string, TransactionDate timestamp_ntz")
+    got = {r["TransactionID"]: r["BurstCount"] for r in burst_counts(df, min_hot_rows=hot).collect()}
+    for tid, a, t in rows:
+        want = 0 if a is None or t is None else sum(
+            1 for _, b, u in rows if b == a and u is not None and t - timedelta(seconds=300) <= u <= t)
+        assert got[tid] == want
