@@ -16,6 +16,7 @@ shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from riskpulse.llm.batches import map_texts, slices, texts_of
 from riskpulse.llm.hashing import Words, mix
 
 BUCKETS = 1 << 18
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
 MAX_TERMS = 4096
 STEM_BYTES = 6
 REPEATS = (1, 2, 4, 8)
@@ -86,12 +87,12 @@ def _segment_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def fit(texts_terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 10,
-        least_score: float = 5.0, rate: float = 0.1, decay: float = 2e-3, seed: int = 1) -> FactorizationMachine:
+        least_score: float = 4.0, rate: float = 0.1, decay: float = 2e-3, seed: int = 1) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss; a fifth of the rows sets the scale and the cut.
 
     The margin is scaled so that `THRESHOLD` falls where a decision has the best
-    F1 on the fifth that the weights were not fitted on. With fewer than two
-    classes, every text gets the smoothed share of positive labels.
+    F1 on the fifth that the weights were not fitted on (on all rows, where that fifth
+    has under 500). With fewer than two classes, every text gets the smoothed share of positive labels.
     """
     labels = np.asarray(labels, np.float64)
     slot = np.zeros(BUCKETS, np.int32)
@@ -132,7 +133,7 @@ def fit(texts_terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, epo
             model.linear[touched] -= rate * grad_w / np.sqrt(seen_w[touched])
             model.factors[touched] -= 0.2 * rate * grad_v / np.sqrt(seen_v[touched])
             model.bias -= rate * 0.1 * float(error.sum())
-    check = np.flatnonzero(held) if held.any() else np.arange(len(labels))
+    check = np.flatnonzero(held) if held.sum() >= 500 else np.arange(len(labels))
     z = model.margins(np.concatenate([rows[i] for i in check]), np.concatenate([[0], np.cumsum([len(rows[i]) for i in check])]))
     cut = _best_cut(z, labels[check])
     spread = max(float(np.std(z)), 1e-6)
@@ -143,8 +144,10 @@ def fit(texts_terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, epo
 
 def _telling_terms(texts_terms: list[np.ndarray], labels: np.ndarray, least_score: float) -> np.ndarray:
     """Up to `MAX_TERMS` terms whose share of positive texts lies `least_score` deviations from the overall share."""
-    everywhere = np.bincount(np.concatenate(texts_terms), minlength=BUCKETS)
-    positive = np.bincount(np.concatenate([t for t, y in zip(texts_terms, labels) if y]), minlength=BUCKETS)
+    everywhere, positive = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for own, label in zip(texts_terms, labels):
+        everywhere[own] += 1
+        positive[own] += label
     share = labels.mean()
     score = np.abs(positive - share * everywhere) / np.sqrt(share * (1 - share) * everywhere + 1.0)
     best = np.argsort(-score, kind="stable")[:MAX_TERMS]
@@ -180,12 +183,13 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
     def buckets(texts: list[str]) -> dict:
         flat, bounds = terms(texts)
-        return {"terms": [flat[a:b].astype(np.int32) for a, b in zip(bounds[:-1], bounds[1:])]}
+        return {"terms": [flat[a:b].astype(np.int32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]}
 
-    found = map_texts(rows, buckets, "terms array<int>").toPandas()
-    found = found.assign(size=found["terms"].map(len)).sort_values(["doc_id", "size"], kind="stable").head(max_labelled)
-    found = found.sample(frac=1.0, random_state=3)
-    return fit([np.asarray(t, np.int64) for t in found["terms"]], found["toxic"].to_numpy())
+    found = map_texts(rows, buckets, "terms binary").toArrow()
+    keys = [(crc32(t), i) for i, t in enumerate(found.column("terms").to_pylist())]
+    order = [i for _, i in sorted(keys)][:max_labelled]
+    texts_terms = [np.frombuffer(found.column("terms")[i].as_py(), np.int32) for i in order]
+    return fit(texts_terms, found.column("toxic").to_numpy()[order])
 
 
 def score(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
