@@ -50,6 +50,7 @@ class Words:
     """The words of `texts`: `hashes` of all words in order, and `bounds` so that text i has words bounds[i]:bounds[i+1].
 
     Texts are lower-cased. With `letters_only`, punctuation separates words too.
+    `lines` numbers the line of each word, over all texts.
     """
 
     def __init__(self, texts: list[str], letters_only: bool = False):
@@ -58,6 +59,7 @@ class Words:
         gap = _TABLES[letters_only][data]
         edge = np.flatnonzero(gap[1:] != gap[:-1]) + 1
         self.starts, self.ends = edge[0::2], edge[1::2]
+        self.lines = np.cumsum(data == 10)[self.starts]
         power, self._inverse = _power_tables(len(data) + 1)
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * power[:len(data)], dtype=np.uint64)])
         text_starts = np.cumsum([1, *(len(r) + 1 for r in raw)])
