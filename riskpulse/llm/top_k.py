@@ -21,7 +21,7 @@ from riskpulse.llm.batches import stored
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 4_096
 LEAF = 128
-_FLOOR = np.iinfo(np.int64).min
+_FLOOR = -np.iinfo(np.int64).max
 
 
 def quantized(embedding: Column, scale: int = 64) -> Column:
