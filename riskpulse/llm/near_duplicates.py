@@ -11,9 +11,10 @@ shingles matched in order, divided by all shingles of both less those matched.
 Equal texts are one node from the start. The texts that share a sketch are
 compared with one of them (its leader, another for each sketch), so a group of
 any size gives one pair for each member and sketch, never all pairs. Members
-that are unlike their leader meet again in the finer groups that share two
-sketches, where blocks of bounded size are compared in full. Classes are the
-connected components of the links found.
+that are unlike their leader, and not linked to it through others, meet again in the finer
+groups that share two sketches. There, blocks of bounded size are compared in full,
+but for pairs that are already linked. Classes are the connected components of the
+links found.
 """
 
 from __future__ import annotations
@@ -133,13 +134,14 @@ def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
 
 
 def _pairs_in_blocks(members: DataFrame) -> DataFrame:
-    """Pairs of nodes of a group; a group over `BLOCK` nodes is first split by a hash."""
+    """Pairs of nodes of a group that have different roots; a group over `BLOCK` nodes is first split by a hash."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
     nodes = (members.join(sizes, "key").groupBy("key", block.alias("block"))
-             .agg(F.sort_array(F.collect_list("node")).alias("nodes")).where(F.size("nodes") > 1))
-    pairs = F.expr("flatten(transform(nodes, (x, i) -> transform(slice(nodes, i + 2, size(nodes)), y -> struct(x AS a, y AS b))))")
-    return nodes.select(F.explode(pairs).alias("p")).select("p.a", "p.b").distinct()
+             .agg(F.sort_array(F.collect_list(F.struct("node", "root"))).alias("nodes")).where(F.size("nodes") > 1))
+    pairs = F.expr("flatten(transform(nodes, (x, i) -> transform(filter(slice(nodes, i + 2, size(nodes)), y -> y.root != x.root), "
+                   "y -> struct(x.node AS a, y.node AS b, x.root AS root_a, y.root AS root_b))))")
+    return nodes.select(F.explode(pairs).alias("p")).select("p.*").distinct()
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -161,15 +163,21 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     touched = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     words = stored(rows.join(touched, "node", "left_semi").groupBy("node").agg(F.first("words").alias("words")), "words")
     checked = stored(_similar(pairs, words, least), "links")
-    unlike = checked.where(~F.col("similar")).select(F.col("a").alias("node"), F.col("b").alias("leader"))
-    left = led.join(unlike, ["node", "leader"], "left_semi").select("node", "key")
+    roots = stored(components(checked.where("similar").select("a", "b")), "roots")
+    rooted = checked.where(~F.col("similar")).select(F.col("a").alias("node"), F.col("b").alias("leader"))
+    for side in ("leader", "node"):
+        rooted = (rooted.join(roots.toDF(side, "found"), side, "left")
+                  .withColumn(f"{side}_root", F.coalesce("found", side)).drop("found"))
+    apart = rooted.where(F.col("node_root") != F.col("leader_root")).select("node", "leader", F.col("node_root").alias("root"))
+    left = led.join(apart, ["node", "leader"]).select("node", "root", "key")
     others = rows.select("node", "sketches").join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    finer = (left.join(others, "node").select("node", "key", F.explode("sketches").alias("other")).where(F.col("other") != F.col("key"))
-             .select("node", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct())
-    more = _pairs_in_blocks(finer).join(checked.select("a", "b"), ["a", "b"], "left_anti")
-    links = checked.where("similar").unionByName(_similar(more, words, least).where("similar")).select("a", "b")
-    roots = components(links)
-    classed = rows.select("doc_id", "row_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    finer = (left.join(others, "node").select("node", "root", "key", F.explode("sketches").alias("other")).where(F.col("other") != F.col("key"))
+             .select("node", "root", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct())
+    more = stored(_pairs_in_blocks(finer).join(checked.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
+    new = _similar(more.select("a", "b"), words, least).where("similar").join(more, ["a", "b"])
+    joined = components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "top")
+    classed = (rows.select("doc_id", "row_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+               .join(joined, "root", "left").withColumn("root", F.coalesce("top", "root")).drop("top"))
     lowest = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return classed.join(lowest, "root").select("doc_id", "row_key", "class_id", "root")
 
