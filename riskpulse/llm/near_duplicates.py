@@ -9,8 +9,9 @@ vocabulary. Candidates are then aligned: their similarity is the number of
 shingles matched in order, divided by all shingles of both less those matched.
 
 Equal texts are one node from the start. The texts that share a sketch are
-compared with one of them (its leader, another for each sketch), so a group of
-any size gives one pair for each member and sketch, never all pairs. Members
+compared with the one that has the smallest digest (their leader). Copies of one text
+share most sketches and so most leaders: a group of any size gives a few pairs for
+each member, never all pairs. Members
 that are unlike their leader, and not linked to it through others, meet again in the finer
 groups that share two sketches. There, blocks of bounded size are compared in full,
 but for pairs that are already linked. Classes are the connected components of the
@@ -33,7 +34,7 @@ SHINGLE = 5
 SKETCHES = 24
 PICKED = 4
 SIMILARITY = 0.8
-BLOCK = 32
+BLOCK = 16
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -120,8 +121,13 @@ def _describe(texts: list[str]) -> dict:
 
 
 def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
-    """`pairs` (a, b) with `similar`, from the words of both."""
+    """`pairs` (a, b) with `similar`, from the words of both.
+
+    Alignment costs far more than its input's size suggests, so the pairs are spread
+    over all shuffle partitions instead of being coalesced by size.
+    """
     sides = pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+    sides = sides.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b")
 
     def run(batches):
         import pyarrow as pa
@@ -133,13 +139,18 @@ def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     return sides.mapInArrow(run, "a binary, b binary, similar boolean")
 
 
-def _pairs_in_blocks(members: DataFrame) -> DataFrame:
-    """Pairs of nodes of a group that have different roots; a group over `BLOCK` nodes is first split by a hash."""
+def _pairs_in_blocks(members: DataFrame, least: float) -> DataFrame:
+    """Pairs of nodes of a group with different roots and with lengths that allow a similarity of `least`.
+
+    A group over `BLOCK` nodes is first split by a hash that differs between groups, so
+    that similar texts, which share many groups, meet in some of them.
+    """
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK))
+    block = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("n") / BLOCK))
     nodes = (members.join(sizes, "key").groupBy("key", block.alias("block"))
-             .agg(F.sort_array(F.collect_list(F.struct("node", "root"))).alias("nodes")).where(F.size("nodes") > 1))
-    pairs = F.expr("flatten(transform(nodes, (x, i) -> transform(filter(slice(nodes, i + 2, size(nodes)), y -> y.root != x.root), "
+             .agg(F.sort_array(F.collect_list(F.struct("node", "root", "length"))).alias("nodes")).where(F.size("nodes") > 1))
+    pairs = F.expr("flatten(transform(nodes, (x, i) -> transform(filter(slice(nodes, i + 2, size(nodes)), y -> y.root != x.root "
+                   f"AND least(x.length, y.length) >= {least} * greatest(x.length, y.length)), "
                    "y -> struct(x.node AS a, y.node AS b, x.root AS root_a, y.root AS root_b))))")
     return nodes.select(F.explode(pairs).alias("p")).select("p.*").distinct()
 
@@ -156,7 +167,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows = texts_of(docs, id_col, text_col).withColumn("row_key", F.xxhash64("doc_id", "text"))
     rows = stored(map_texts(rows, _describe, "node binary, words binary, sketches array<bigint>"), "sketches")
     members = rows.select("node", F.explode("sketches").alias("key")).distinct()
-    leaders = (members.groupBy("key").agg(F.min_by("node", F.xxhash64("node", "key")).alias("leader"), F.count(F.lit(1)).alias("n"))
+    leaders = (members.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 1).drop("n"))
     led = stored(members.join(leaders, "key").where(F.col("node") != F.col("leader")), "groups")
     pairs = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
@@ -170,10 +181,10 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .withColumn(f"{side}_root", F.coalesce("found", side)).drop("found"))
     apart = rooted.where(F.col("node_root") != F.col("leader_root")).select("node", "leader", F.col("node_root").alias("root"))
     left = led.join(apart, ["node", "leader"]).select("node", "root", "key")
-    others = rows.select("node", "sketches").join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    finer = (left.join(others, "node").select("node", "root", "key", F.explode("sketches").alias("other")).where(F.col("other") != F.col("key"))
-             .select("node", "root", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct())
-    more = stored(_pairs_in_blocks(finer).join(checked.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
+    others = rows.select("node", "sketches", (F.length("words") / 2 - SHINGLE + 1).alias("length")).join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    finer = (left.join(others, "node").select("node", "root", "length", "key", F.explode("sketches").alias("other")).where(F.col("other") != F.col("key"))
+             .select("node", "root", "length", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct())
+    more = stored(_pairs_in_blocks(finer, least).join(checked.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
     new = _similar(more.select("a", "b"), words, least).where("similar").join(more, ["a", "b"])
     joined = components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "top")
     classed = (rows.select("doc_id", "row_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
