@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 INT32_MIN, INT32_MAX = -(2 ** 31), 2 ** 31 - 1
 
 # Message timestamps are zone-less local times to the second, with a literal T.
-EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 
 def _col(c: str | Column) -> Column:
@@ -38,11 +37,15 @@ def payload_fields(text: Column, fields: list[str]) -> Column:
     The text is parsed inside a JSON array, so content after the object (a
     second value, a stray bracket) fails the parse instead of being ignored;
     the array must hold exactly one object and the text must end with it.
-    Values keep their JSON type; other fields are skipped unparsed.
+    Values keep their JSON type; other fields are skipped unparsed. A text that closes
+    the array itself is caught by a second parse, as the value of an object's field;
+    only texts with a bracket after a brace need it.
     """
     schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
-    return F.when((F.size(parsed) == 1) & text.rlike(r"\}\s*$"), F.get(parsed, 0))
+    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: variant>", STRICT_JSON)
+    whole = F.when(text.rlike(r"\}\s*\]"), wrapped.getField("v").isNotNull()).otherwise(True)
+    return F.when((F.size(parsed) == 1) & text.rlike(r"\}\s*$") & whole, F.get(parsed, 0))
 
 
 def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list[str],
@@ -97,8 +100,12 @@ def payload_problem(value: str | Column, id_field: str = "patient_id") -> Column
 
 
 def format_event_time(ts: str | Column) -> Column:
-    """A timestamp as message text, `yyyy-MM-ddTHH:mm:ss`."""
-    return F.date_format(_col(ts), EVENT_TIME_FORMAT)
+    """A timestamp as message text, `yyyy-MM-ddTHH:mm:ss`.
+
+    The text is cut from the value itself: formatting functions would move a
+    zone-less time that the session's zone skips in spring.
+    """
+    return F.replace(F.substring(_col(ts).cast("string"), 1, 19), F.lit(" "), F.lit("T"))
 
 
 def encode_utf8(text: str | Column) -> Column:

@@ -24,7 +24,8 @@ BROADCAST_ROWS = 2_000_000
 
 
 def join_per_key(big: DataFrame, per_key: DataFrame, keys: list[str], weight: str, how: str = "left",
-                 max_hot_keys: int = MAX_HOT_KEYS, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                 max_hot_keys: int = MAX_HOT_KEYS, min_hot_rows: int = MIN_HOT_ROWS,
+                 weights: DataFrame | None = None) -> DataFrame:
     """`big` joined to `per_key` on `keys`; `weight` is the number of `big` rows per key.
 
     The `max_hot_keys` heaviest keys above `min_hot_rows` rows are salted into
@@ -35,8 +36,22 @@ def join_per_key(big: DataFrame, per_key: DataFrame, keys: list[str], weight: st
     Rows of a hot key get a salt from a hash of the row and its position, which
     is stable across task retries for a scanned input; which bucket a row lands
     in does not change the result, since every bucket holds the key's row.
+
+    When `per_key` repeats keys, `weights` names them once each. Rows with a NULL
+    key match nothing: they stay out of the join, where all of them would meet in
+    one task, and are added back to a left join.
     """
-    hot = (per_key.where(F.col(weight) > min_hot_rows).select(*keys, weight)
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    joined = _join_salted(big.where(complete), per_key, keys, weight, how, max_hot_keys, min_hot_rows,
+                          per_key if weights is None else weights)
+    return joined.unionByName(big.where(~complete), allowMissingColumns=True) if how == "left" else joined
+
+
+def _join_salted(big: DataFrame, per_key: DataFrame, keys: list[str], weight: str, how: str,
+                 max_hot_keys: int, min_hot_rows: int, weights: DataFrame) -> DataFrame:
+    hot = (weights.where(F.col(weight) > min_hot_rows).select(*keys, weight)
            .orderBy(F.col(weight).desc()).limit(max_hot_keys).collect())
     if not hot:
         return big.join(per_key, keys, how)
@@ -53,7 +68,7 @@ def join_per_key(big: DataFrame, per_key: DataFrame, keys: list[str], weight: st
 
 def join_small_side(big: DataFrame, small: DataFrame, on: list[str] | str, how: str = "left",
                     max_rows: int = BROADCAST_ROWS, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """Join `small` (one row per key) to `big`.
+    """Join `small` to `big`; a key may have several rows in `small`.
 
     `small` is broadcast when it has at most `max_rows` rows (counted first).
     Beyond that the join is shuffled, and the keys are weighed by their rows
@@ -64,4 +79,4 @@ def join_small_side(big: DataFrame, small: DataFrame, on: list[str] | str, how:
         return big.join(F.broadcast(small), keys, how)
     weights = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     per_key = small.join(weights, keys, "left").fillna(0, subset=["_rows"])
-    return join_per_key(big, per_key, keys, "_rows", how, min_hot_rows=min_hot_rows).drop("_rows")
+    return join_per_key(big, per_key, keys, "_rows", how, min_hot_rows=min_hot_rows, weights=weights).drop("_rows")
