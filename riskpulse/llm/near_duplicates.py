@@ -14,8 +14,9 @@ share most sketches and so most leaders: a group of any size gives a few pairs f
 each member, never all pairs. Members
 that are unlike their leader, and not linked to it through others, meet again in the finer
 groups that share two sketches. There, blocks of bounded size are compared in full,
-but for pairs that are already linked. Classes are the connected components of the
-links found.
+but for pairs that are already linked and pairs that cannot be similar: one bit per
+bucket of shingles tells whether their number is odd, and two texts differ in at least
+as many shingles as in such bits. Classes are the connected components of the links found.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ SKETCHES = 24
 PICKED = 4
 SIMILARITY = 0.8
 BLOCK = 16
+PARITY_BITS = 512
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -69,6 +71,12 @@ def sketches(grams: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
+def parities(grams: np.ndarray) -> np.ndarray:
+    """`PARITY_BITS` bits in 64-bit integers: whether the number of shingles in each bucket is odd."""
+    odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Share of shingles matched in order; 0 as soon as it must stay below `least`.
 
@@ -111,12 +119,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 def _describe(texts: list[str]) -> dict:
     words = Words(texts)
-    out: dict[str, list] = {"node": [], "words": [], "sketches": []}
+    out: dict[str, list] = {"node": [], "words": [], "sketches": [], "parity": []}
     for a, b in zip(words.bounds[:-1], words.bounds[1:]):
         own = words.hashes[a:b]
         out["node"].append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
         out["words"].append(own.astype(np.uint16).tobytes())
-        out["sketches"].append(sketches(shingles(own.astype(np.uint16))).view(np.int64) if b - a > SHINGLE else [])
+        grams = shingles(own.astype(np.uint16))
+        out["sketches"].append(sketches(grams).view(np.int64) if b - a > SHINGLE else [])
+        out["parity"].append(parities(grams))
     return out
 
 
@@ -140,7 +150,7 @@ def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
 
 
 def _pairs_in_blocks(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of nodes of a group with different roots and with lengths that allow a similarity of `least`.
+    """Pairs of nodes of a group with different roots, and with lengths and parities that allow a similarity of `least`.
 
     A group over `BLOCK` nodes is first split by a hash that differs between groups, so
     that similar texts, which share many groups, meet in some of them.
@@ -148,9 +158,11 @@ def _pairs_in_blocks(members: DataFrame, least: float) -> DataFrame:
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     block = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("n") / BLOCK))
     nodes = (members.join(sizes, "key").groupBy("key", block.alias("block"))
-             .agg(F.sort_array(F.collect_list(F.struct("node", "root", "length"))).alias("nodes")).where(F.size("nodes") > 1))
+             .agg(F.sort_array(F.collect_list(F.struct("node", "root", "length", "parity"))).alias("nodes")).where(F.size("nodes") > 1))
     pairs = F.expr("flatten(transform(nodes, (x, i) -> transform(filter(slice(nodes, i + 2, size(nodes)), y -> y.root != x.root "
-                   f"AND least(x.length, y.length) >= {least} * greatest(x.length, y.length)), "
+                   f"AND least(x.length, y.length) >= {least} * greatest(x.length, y.length) "
+                   "AND aggregate(zip_with(x.parity, y.parity, (p, q) -> bit_count(p ^ q)), 0, (sum, bits) -> sum + bits) "
+                   f"<= (x.length + y.length) * {(1 - least) / (1 + least) + 1e-9}), "
                    "y -> struct(x.node AS a, y.node AS b, x.root AS root_a, y.root AS root_b))))")
     return nodes.select(F.explode(pairs).alias("p")).select("p.*").distinct()
 
@@ -165,7 +177,7 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text of up to five words has only equal partners. Rows may repeat.
     """
     rows = texts_of(docs, id_col, text_col).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    rows = stored(map_texts(rows, _describe, "node binary, words binary, sketches array<bigint>"), "sketches")
+    rows = stored(map_texts(rows, _describe, "node binary, words binary, sketches array<bigint>, parity array<bigint>"), "sketches")
     members = rows.select("node", F.explode("sketches").alias("key")).distinct()
     leaders = (members.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
                .where(F.col("n") > 1).drop("n"))
@@ -181,9 +193,10 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                   .withColumn(f"{side}_root", F.coalesce("found", side)).drop("found"))
     apart = rooted.where(F.col("node_root") != F.col("leader_root")).select("node", "leader", F.col("node_root").alias("root"))
     left = led.join(apart, ["node", "leader"]).select("node", "root", "key")
-    others = rows.select("node", "sketches", (F.length("words") / 2 - SHINGLE + 1).alias("length")).join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    finer = (left.join(others, "node").select("node", "root", "length", "key", F.explode("sketches").alias("other")).where(F.col("other") != F.col("key"))
-             .select("node", "root", "length", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct())
+    others = rows.select("node", "sketches", "parity", (F.length("words") / 2 - SHINGLE + 1).alias("length")).join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    finer = (left.join(others, "node").select("node", "root", "length", "parity", "key", F.explode("sketches").alias("other")).where(F.col("other") != F.col("key"))
+             .select("node", "root", "length", "parity", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"))
+             .dropDuplicates(["node", "key"]))
     more = stored(_pairs_in_blocks(finer, least).join(checked.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
     new = _similar(more.select("a", "b"), words, least).where("similar").join(more, ["a", "b"])
     joined = components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "top")
