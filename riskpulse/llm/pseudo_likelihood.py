@@ -74,32 +74,39 @@ class Network:
 
     def step(self, windows: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
         """Log-probability of each target word; with a `rate`, the weights follow its gradient."""
-        order = np.argsort(target // GROUP, kind="stable")
+        order = np.argsort((target // GROUP).astype(np.uint8), kind="stable")
         windows, target = windows[:, order], target[order]
         group, inner = np.divmod(target, GROUP)
-        hidden = np.tanh(sum(table[ids] for table, ids in zip(self.before, windows)) + self.hidden)
+        hidden = np.take(self.before[0], windows[0], 0)
+        for table, ids in zip(self.before[1:], windows[1:]):
+            hidden += np.take(table, ids, 0)
+        hidden += self.hidden
+        np.tanh(hidden, out=hidden)
         rows = np.arange(len(target))
-        by_group = hidden @ self.group.T + self.group_bias
-        out, wrong = _log_softmax(by_group, group, rows)
-        back = wrong @ self.group if rate else None
+        out, wrong = _log_softmax(self.group @ hidden.T + self.group_bias[:, None], group, rows, rate > 0)
+        back = wrong.T @ self.group if rate else None
         edges = np.searchsorted(group, np.arange(GROUP + 1))
         if rate:
-            self.group -= rate * _damped(wrong.T @ hidden, len(target))
-            self.group_bias -= rate * _damped(wrong.sum(0), len(target))
+            self.group -= rate * _damped(wrong @ hidden, len(target))
+            self.group_bias -= rate * _damped(wrong.sum(1), len(target))
         for g in np.flatnonzero(np.diff(edges)):
             own, words = slice(edges[g], edges[g + 1]), slice(g * GROUP, (g + 1) * GROUP)
-            within, wrong = _log_softmax(hidden[own] @ self.word[words].T + self.word_bias[words], inner[own], rows[:edges[g + 1] - edges[g]])
+            near = hidden[own]
+            within, wrong = _log_softmax(self.word[words] @ near.T + self.word_bias[words, None], inner[own], rows[:len(near)], rate > 0)
             out[own] += within
             if rate:
-                back[own] += wrong @ self.word[words]
-                self.word[words] -= rate * _damped(wrong.T @ hidden[own], len(within))
-                self.word_bias[words] -= rate * _damped(wrong.sum(0), len(within))
+                back[own] += wrong.T @ self.word[words]
+                self.word[words] -= rate * _damped(wrong @ near, len(near))
+                self.word_bias[words] -= rate * _damped(wrong.sum(1), len(near))
         if rate:
             back *= 1 - hidden * hidden
             self.hidden -= rate * _damped(back.sum(0), len(target))
             for table, ids in zip(self.before, windows):
-                seen = np.bincount(ids, minlength=1)
-                np.subtract.at(table, ids, rate * back / np.sqrt(seen[ids])[:, None].astype(np.float32))
+                by_word = np.argsort(ids.astype(np.uint16), kind="stable")
+                ids = ids[by_word]
+                starts = np.flatnonzero(np.diff(ids, prepend=-1))
+                seen = np.diff(starts, append=len(ids))
+                table[ids[starts]] -= np.add.reduceat(np.take(back, by_word, 0), starts) * (rate / np.sqrt(seen)).astype(np.float32)[:, None]
         result = np.empty_like(out)
         result[order] = out
         return result
@@ -109,15 +116,19 @@ def _damped(total: np.ndarray, n: int) -> np.ndarray:
     return total / np.float32(np.sqrt(n))
 
 
-def _log_softmax(values: np.ndarray, target: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probability of the target, and the probabilities less one at the target (the gradient)."""
-    values -= values.max(1, keepdims=True)
-    chosen = values[rows, target]
+def _log_softmax(values: np.ndarray, target: np.ndarray, rows: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of the target, and to `learn` the probabilities less one at the target (the gradient).
+
+    `values` has a row for each choice and a column for each word.
+    """
+    values -= values.max(0)
+    chosen = values[target, rows]
     np.exp(values, out=values)
-    total = values.sum(1, keepdims=True)
-    values /= total
-    values[rows, target] -= 1
-    return chosen - np.log(total[:, 0]), values
+    total = values.sum(0)
+    if learn:
+        values /= total
+        values[target, rows] -= 1
+    return chosen - np.log(total), values
 
 
 def windows_of(texts_ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
