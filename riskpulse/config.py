@@ -7,6 +7,7 @@ caller configures one (as the tests do).
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -78,6 +79,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def source_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder in which a job keeps, from run to run, what it made of one data folder."""
+    return f"{output_root(spark)}/{job}/of-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def checkpoint_folder(spark: SparkSession, job: str) -> str:
     """A fresh checkpoint folder for one run of a streaming job."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -7,10 +7,10 @@ per-account counts) are computed over all rows, copies included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskpulse.config import run_folder
+from riskpulse.config import checkpoint_root, run_folder
 from riskpulse.functions import rules
 from riskpulse.functions.features import amount_over_balance, days_since_last, nan_to_null
 from riskpulse.functions.messages import encode_json, encode_utf8, format_event_time
@@ -19,7 +19,7 @@ from riskpulse.operators.scoring import (amount_cut, with_extended_score, with_f
                                          with_fraud_score)
 from riskpulse.schemas import (DOUBLE_COLUMNS, SCORED_COLUMNS, TRANSACTION_COLUMNS,
                                TRANSACTION_SCHEMA)
-from riskpulse.sources.tables import create_transactions_table, read_transactions, write_table
+from riskpulse.sources.tables import create_transactions_table, publish_table, read_transactions, write_table
 
 MART_COLUMNS = ["TransactionID", "AccountID", "FraudScore", "FraudLabel"]
 
@@ -257,7 +257,7 @@ def transactions_amount_p98(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_fraud_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fraud mart (id, account, FraudScore, FraudLabel), replacing the previous one."""
     mart = scored_transactions(spark, data_dir).select(*MART_COLUMNS)
-    return write_table(mart, run_folder(spark, "fraud_mart"))
+    return publish_table(mart, "fraud_mart")
 
 
 def high_value_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,20 +280,21 @@ def build_features_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     features = with_features(read_transactions(spark, data_dir))
     mart = features.select(*TRANSACTION_COLUMNS, "TransactionCountPerAccount", "AmountOverBalance",
                            "DaysSinceLastTransaction")
-    return write_table(mart, run_folder(spark, "features_mart"))
+    return publish_table(mart, "features_mart")
 
 
 def score_transactions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed transactions table, load it, and write it widened to 21 columns."""
     folder = run_folder(spark, "transactions")
     name = "transactions_" + folder.rsplit("-", 1)[-1]
-    table = create_transactions_table(spark, name, f"{folder}/raw")
+    create_transactions_table(spark, name, f"{folder}/raw")
     read_transactions(spark, data_dir).write.mode("append").parquet(f"{folder}/raw")
     spark.catalog.refreshTable(name)
     staged = spark.table(name)
     widened = with_fraud_score(with_features(staged), amount_cut(staged))
-    del table
-    return write_table(widened.select(*SCORED_COLUMNS), f"{folder}/scored")
+    scored = write_table(widened.select(*SCORED_COLUMNS), f"{folder}/scored")
+    spark.sql(f"DROP TABLE {name}")     # this run's own entry; the files of an external table stay
+    return scored
 
 
 # ---------------------------------------------------------------------------
@@ -464,25 +465,22 @@ def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Model inputs
 
 
+def _one_hot(categories: Column, value: Column) -> Column:
+    return F.transform(categories, lambda c: F.when(c == value, 1.0).otherwise(0.0))
+
+
 def encode_categoricals(spark: SparkSession, data_dir: str,
-                        columns: tuple[str, ...] = ("TransactionType", "Channel", "CustomerOccupation"),
-                        max_categories: int = 10_000) -> DataFrame:
+                        columns: tuple[str, ...] = ("TransactionType", "Channel", "CustomerOccupation")) -> DataFrame:
     """One-hot arrays for categorical columns: a slot per distinct value, code-point order.
 
-    Fitting collects each column's distinct values (checked to stay under
-    `max_categories`); encoding is then a JVM-side array expression.
+    The sorted categories of each column are a scalar subquery, as long as the arrays
+    it shapes; nothing of them passes through the driver's program.
     """
     txns = read_transactions(spark, data_dir)
-    encoded = [F.col("TransactionID")]
-    for name in columns:
-        cats = (txns.where(F.col(name).isNotNull()).select(name).distinct()
-                .orderBy(name).limit(max_categories + 1).collect())
-        if len(cats) > max_categories:
-            raise ValueError(f"{name} has more than {max_categories} categories")
-        slots = [F.when(F.col(name) == F.lit(r[0]), F.lit(1.0)).otherwise(F.lit(0.0)) for r in cats]
-        arr = F.array(*slots) if slots else F.array().cast("array<double>")
-        encoded.append(arr.alias(f"{name}_onehot"))
-    return txns.select(*encoded)
+    categories = {f"{name}_categories": txns.select(F.sort_array(F.collect_set(name)).alias("categories")).scalar()
+                  for name in columns}
+    return txns.withColumns(categories).select("TransactionID", *[
+        _one_hot(F.col(f"{name}_categories"), F.col(name)).alias(f"{name}_onehot") for name in columns])
 
 
 SCALED_COLUMNS = ["TransactionAmount", "TransactionDuration", "LoginAttempts", "AccountBalance", "CustomerAge"]
@@ -539,21 +537,19 @@ CSV_OPTIONS = {
 
 
 def export_scored_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the scored 21-column table as CSV files (header in each) and return its lines.
+    """Write the scored 21-column table as CSV files (header in each) and return its records.
 
-    The lines are read back from the written files, so the table is scored
-    once; each file's header is reported once, as the single header line.
+    A record holds a line break only inside a quoted field. The table is scored once;
+    the files and the returned records come from the same checkpointed rows.
     """
     txns = read_transactions(spark, data_dir)
     scored = with_fraud_score(with_features(txns), amount_cut(txns)).select(*SCORED_COLUMNS)
-    clean = scored.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS + ["AmountOverBalance"]})
-    folder = run_folder(spark, "scored_csv")
-    clean.write.options(**CSV_OPTIONS).option("header", "true").mode("overwrite").csv(folder)
-    header_text = ",".join(SCORED_COLUMNS)
-    header = spark.range(1).select(F.lit(True).alias("is_header"), F.lit(header_text).alias("line"))
-    body = spark.read.text(folder).where(F.col("value") != F.lit(header_text)) \
-        .select(F.lit(False).alias("is_header"), F.col("value").alias("line"))
-    return header.unionByName(body)
+    checkpoint_root(spark)
+    clean = scored.withColumns({c: nan_to_null(c) for c in DOUBLE_COLUMNS + ["AmountOverBalance"]}).checkpoint()
+    clean.write.options(**CSV_OPTIONS).option("header", "true").csv(run_folder(spark, "scored_csv"))
+    header = spark.range(1).select(F.lit(True).alias("is_header"), F.lit(",".join(SCORED_COLUMNS)).alias("line"))
+    return header.unionByName(clean.select(F.lit(False).alias("is_header"),
+                                           F.to_csv(F.struct(*SCORED_COLUMNS), CSV_OPTIONS).alias("line")))
 
 
 def shared_identifier_accounts(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
@@ -615,6 +611,12 @@ def dormant_account_reactivations(spark: SparkSession, data_dir: str, days: int
         "TransactionAmount", "FraudScore")
 
 
+def is_test_row(seed: int = 42, test_share_bound: int = 858993459) -> Column:
+    """The fixed split: a hash of the transaction's id puts just under a fifth of the ids in the test part."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("TransactionID")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") <= F.lit(test_share_bound)
+
+
 def classifier_rows(scored: DataFrame, seed: int = 42, test_share_bound: int = 858993459) -> DataFrame:
     """Feature vectors, label and the fixed hash split for the fraud classifier.
 
@@ -626,12 +628,10 @@ def classifier_rows(scored: DataFrame, seed: int = 42, test_share_bound: int = 8
     amount = nan_to_null("TransactionAmount")
     ratio = amount_over_balance("TransactionAmount", "AccountBalance")
     logins = F.col("LoginAttempts").cast("double")
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("TransactionID")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
     return (scored.where(amount.isNotNull() & ratio.isNotNull() & logins.isNotNull())
             .select("TransactionID", F.array(amount, ratio, logins).alias("features"),
                     F.col("FraudLabel").cast("int").alias("FraudLabel"),
-                    (bucket <= F.lit(test_share_bound)).alias("is_test")))
+                    is_test_row(seed, test_share_bound).alias("is_test")))
 
 
 def classifier_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,18 +3,22 @@ against confirmed review outcomes (`txn_labels`)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskpulse.config import checkpoint_root, run_folder
+from riskpulse.config import checkpoint_root, run_folder, source_folder
 from riskpulse.functions.features import amount_over_balance, nan_to_null
 from riskpulse.models.isolation_forest import IsolationForestModel, fit_isolation_forest
 from riskpulse.models.random_forest import feature_importance, predict, train_random_forest
 from riskpulse.operators.metrics import classification_report, confusion_matrix, roc_curve
 from riskpulse.operators.quantiles import exact_percentile
 from riskpulse.operators.scoring import amount_cut, with_fraud_score
-from riskpulse.plans.fraud import classifier_rows, scored_transactions
-from riskpulse.sources.tables import read_table, read_transactions, spread, write_table
+from riskpulse.plans.fraud import classifier_rows, is_test_row, scored_transactions
+from riskpulse.sources.store import hadoop_path
+from riskpulse.sources.tables import publish_table, read_table, read_transactions, spread
 
 ANOMALY_FEATURES = ["TransactionAmount", "TransactionDuration", "LoginAttempts"]
 CONTAMINATION = 0.02
@@ -170,6 +174,36 @@ def _fit_classifier(spark: SparkSession, data_dir: str):
     return model, rows
 
 
+def _save_classifier(model: RandomForestClassificationModel, spark: SparkSession, data_dir: str) -> None:
+    """Keep the model, and note its folder last, so that only complete models are found."""
+    path = run_folder(spark, "fraud_classifier")
+    model.save(path)
+    noted = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+    noted.write.mode("append").parquet(source_folder(spark, "fraud_classifier", data_dir))
+
+
+def saved_classifier(spark: SparkSession, data_dir: str) -> RandomForestClassificationModel:
+    """The forest last trained on the folder's transactions; trains and keeps one if there is none."""
+    notes = source_folder(spark, "fraud_classifier", data_dir)
+    fs, folder, _ = hadoop_path(spark, notes)
+    if not fs.exists(folder):
+        _save_classifier(_fit_classifier(spark, data_dir)[0], spark, data_dir)
+    return RandomForestClassificationModel.load(spark.read.parquet(notes).agg(F.max_by("path", "saved_at")).first()[0])
+
+
+def with_fraud_probability(model: RandomForestClassificationModel, txns: DataFrame) -> DataFrame:
+    """Adds FraudProbability and FraudPrediction, NULL where a feature is missing."""
+    values = [nan_to_null("TransactionAmount"), amount_over_balance("TransactionAmount", "AccountBalance"),
+              F.col("LoginAttempts").cast("double")]
+    complete = values[0].isNotNull() & values[1].isNotNull() & values[2].isNotNull()
+    # Rows with a missing feature are scored on a placeholder and then blanked.
+    features = F.when(complete, F.array(*values)).otherwise(F.array(*[F.lit(0.0)] * 3))
+    scored = predict(model, txns.withColumns({"features": features, "_complete": complete}))
+    return scored.withColumns({"FraudProbability": F.when(F.col("_complete"), F.col("probability")),
+                               "FraudPrediction": F.when(F.col("_complete"), F.col("prediction"))}) \
+        .drop("features", "_complete", "probability", "prediction")
+
+
 def fraud_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the forest trained on the rule label."""
     model, rows = _fit_classifier(spark, data_dir)
@@ -180,7 +214,7 @@ def fraud_classifier_predictions(spark: SparkSession, data_dir: str) -> DataFram
 def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest, keep the fitted model, and report held-out metrics."""
     model, rows = _fit_classifier(spark, data_dir)
-    model.write().overwrite().save(run_folder(spark, "fraud_classifier"))
+    _save_classifier(model, spark, data_dir)
     test = predict(model, rows.where(F.col("is_test")))
     return classification_report(test.select(F.col("FraudLabel").alias("actual"),
                                              F.col("prediction").alias("predicted")))
@@ -204,14 +238,17 @@ def fraud_classifier_importance(spark: SparkSession, data_dir: str) -> DataFrame
     return feature_importance(model, spark)
 
 
-def train_classifier_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the forest on confirmed review labels and predict the held-out reviewed rows."""
-    txns = read_transactions(spark, data_dir)
-    labels = review_labels(read_table(spark, data_dir, "txn_labels"))
+def _fit_on_reviews(spark: SparkSession, data_dir: str):
     checkpoint_root(spark)
-    reviewed = txns.join(labels, "TransactionID").withColumn("FraudLabel", F.col("review_label"))
+    labels = review_labels(read_table(spark, data_dir, "txn_labels"))
+    reviewed = read_transactions(spark, data_dir).join(labels, "TransactionID").withColumn("FraudLabel", F.col("review_label"))
     rows = classifier_rows(reviewed).checkpoint()
-    model = train_random_forest(rows.where(~F.col("is_test")))
+    return train_random_forest(rows.where(~F.col("is_test"))), rows
+
+
+def train_classifier_on_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest on confirmed review labels and predict the held-out reviewed rows."""
+    model, rows = _fit_on_reviews(spark, data_dir)
     return predict(model, rows.where(F.col("is_test"))).select(
         "TransactionID", "FraudLabel", "probability", "prediction")
 
@@ -288,19 +325,38 @@ def publish_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write rule scores, forest probability and anomaly label side by side, one row per transaction."""
     txns = read_transactions(spark, data_dir)
     scored = with_fraud_score(txns, amount_cut(txns))
-    model, _ = _fit_classifier(spark, data_dir)
-    amount = nan_to_null("TransactionAmount")
-    ratio = amount_over_balance("TransactionAmount", "AccountBalance")
-    logins = F.col("LoginAttempts").cast("double")
-    valid = amount.isNotNull() & ratio.isNotNull() & logins.isNotNull()
-    # Rows with a missing feature are scored on a placeholder and then blanked.
-    feats = F.when(valid, F.array(amount, ratio, logins)).otherwise(F.array(F.lit(0.0), F.lit(0.0), F.lit(0.0)))
-    with_prob = predict(model, scored.withColumn("features", feats).withColumn("_valid", valid))
-    with_prob = with_prob.withColumn("FraudProbability", F.when(F.col("_valid"), F.col("probability"))) \
-        .withColumn("FraudPrediction", F.when(F.col("_valid"), F.col("prediction")))
+    with_prob = with_fraud_probability(saved_classifier(spark, data_dir), scored)
     inputs = with_prob.select("TransactionID", "AccountID", "FraudScore", "FraudLabel", "FraudProbability",
                               "FraudPrediction", *_anomaly_features())
     both = with_anomalies(spark, txns, inputs)
     out = both.select("TransactionID", "AccountID", "FraudScore", "FraudLabel", "FraudProbability",
                       "FraudPrediction", "AnomalyScore", "Anomaly")
-    return write_table(out, run_folder(spark, "model_scores"))
+    return publish_table(out, "model_scores")
+
+
+def compare_fraud_detectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and ROC area of the rules, both forests and the isolation forest on the same reviewed test rows."""
+    txns = read_transactions(spark, data_dir)
+    rows = with_fraud_score(txns, amount_cut(txns))
+    for name, model in (("rule", saved_classifier(spark, data_dir)), ("review", _fit_on_reviews(spark, data_dir)[0])):
+        rows = with_fraud_probability(model, rows).withColumnsRenamed(
+            {"FraudProbability": f"{name}_probability", "FraudPrediction": f"{name}_prediction"})
+    kept = ["TransactionID", "FraudScore", "FraudLabel", "rule_probability", "rule_prediction", "review_probability", "review_prediction"]
+    labels = review_labels(read_table(spark, data_dir, "txn_labels")).withColumnRenamed("review_label", "actual")
+    compared = (with_anomalies(spark, txns, rows.select(*kept, *_anomaly_features()))
+                .where(is_test_row() & F.col("rule_probability").isNotNull() & F.col("TransactionDuration").isNotNull())
+                .join(labels, "TransactionID").checkpoint())
+    total = compared.count()
+
+    def measured(detector: str, predicted: Column, score: str) -> DataFrame:
+        pairs = compared.select("actual", predicted.alias("predicted"), F.col(score).cast("double").alias("score"))
+        area = roc_curve(pairs).agg(F.max("auc")).first()[0]
+        return classification_report(pairs).where(F.col("class") == "1").select(
+            F.lit(detector).alias("detector"), F.lit(total).cast("long").alias("compared"), F.col("support").alias("positives"),
+            "precision", "recall", "f1", F.lit(area).cast("double").alias("auc"))
+
+    return reduce(DataFrame.unionByName, [
+        measured("rules", F.col("FraudLabel"), "FraudScore"),
+        measured("rule_forest", F.col("rule_prediction"), "rule_probability"),
+        measured("review_forest", F.col("review_prediction"), "review_probability"),
+        measured("isolation_forest", (F.col("Anomaly") == -1).cast("int"), "AnomalyScore")])

@@ -2,18 +2,22 @@
 
 Each job reads the feed tables as streams (a broker topic in production),
 writes durable output under the output root with its own checkpoint, and
-returns the final table. Running the same job again on the same checkpoint
-resumes where it stopped.
+returns the final table. A job given a `root` folder keeps its output and checkpoint
+there, and running it again resumes where it stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskpulse.config import checkpoint_folder, run_folder
+from riskpulse.functions.messages import decode_utf8
 from riskpulse.plans import vitals
+from riskpulse.schemas import ALERT_COLUMNS, ALERT_SCHEMA
+from riskpulse.sources import store
 from riskpulse.sources.feeds import publish, read_feed_stream
-from riskpulse.sources.tables import table_path
+from riskpulse.sources.tables import read_table, table_path
 from riskpulse.streaming import jobs
 
 # Reference SQL (DuckDB dialect) for the final tables.
@@ -45,6 +49,17 @@ SELECT a.* FROM ({vitals.CURRENT_ALERTS_SQL}) a
 WHERE a.patient_id IN (SELECT patient_id FROM ({vitals.DECODED_THRESHOLDS_SQL}) WHERE patient_id IS NOT NULL)
 """
 
+CRITICAL_NOTIFICATIONS_SQL = f"""
+SELECT patient_id AS key, patient_id, heart_rate, spo2, status, "timestamp"
+FROM ({vitals.RATED_READINGS_SQL}) WHERE status = 'CRITICAL'
+"""
+
+ALERT_DOCUMENTS_SQL = f"""
+SELECT * FROM ({PATIENT_STATUS_SQL})
+UNION ALL SELECT patient_id, heart_rate, spo2, status, "timestamp" FROM alert_docs
+WHERE patient_id NOT IN (SELECT patient_id FROM ({PATIENT_STATUS_SQL}))
+"""
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A feed table read as a stream, spread over the cores before decoding.
@@ -61,60 +76,82 @@ def _feed_streams(spark: SparkSession, data_dir: str, max_files: int | None = No
             _stream(spark, data_dir, "threshold_feed", max_files))
 
 
-def store_thresholds(spark: SparkSession, data_dir: str) -> str:
+def _folders(spark: SparkSession, name: str, root: str | None) -> tuple[str, str]:
+    """A job's output and checkpoint folders: under `root`, where a later run resumes, else fresh ones."""
+    if root:
+        return f"{root}/{name}", f"{root}/checkpoints/{name}"
+    return run_folder(spark, name), checkpoint_folder(spark, name)
+
+
+def store_thresholds(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Run the thresholds stream into a durable table until caught up; return the table path."""
-    table = run_folder(spark, "thresholds")
-    feed = _stream(spark, data_dir, "threshold_feed")
-    jobs.run_until_caught_up(jobs.materialize_thresholds(feed, table, checkpoint_folder(spark, "thresholds")))
+    table, checkpoint = _folders(spark, "thresholds", root)
+    jobs.run_until_caught_up(jobs.materialize_thresholds(_stream(spark, data_dir, "threshold_feed"), table, checkpoint))
     return table
 
 
-def materialize_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def materialize_thresholds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the threshold stream, decoded, to a durable table and return it."""
-    return spark.read.parquet(store_thresholds(spark, data_dir))
+    return spark.read.parquet(store_thresholds(spark, data_dir, root))
 
 
-def land_vitals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_vitals_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land every vitals message, decoded, in a queryable table."""
-    table = run_folder(spark, "vitals_landed")
-    feed = _stream(spark, data_dir, "vitals_feed")
-    jobs.run_until_caught_up(jobs.land_vitals(feed, table, checkpoint_folder(spark, "vitals_landed")))
+    table, checkpoint = _folders(spark, "vitals_landed", root)
+    jobs.run_until_caught_up(jobs.land_vitals(_stream(spark, data_dir, "vitals_feed"), table, checkpoint))
     return spark.read.parquet(table)
 
 
-def _alerts_store(spark: SparkSession, data_dir: str, versions: str = "latest") -> str:
-    thresholds = store_thresholds(spark, data_dir)
-    root = run_folder(spark, "alert_store")
+def _alerts_store(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
+    thresholds = store_thresholds(spark, data_dir, root)
+    out, checkpoint = _folders(spark, "alert_store", root)
     feed = read_feed_stream(spark, table_path(data_dir, "vitals_feed"))
-    query = jobs.stream_alerts(feed, thresholds, f"{root}/store", f"{root}/quarantine",
-                               checkpoint_folder(spark, "alerts"), versions=versions)
-    jobs.run_until_caught_up(query)
-    return f"{root}/store"
+    jobs.run_until_caught_up(jobs.stream_alerts(feed, thresholds, f"{out}/store", f"{out}/quarantine", checkpoint))
+    return f"{out}/store"
 
 
-def stream_vitals_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_vitals_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rate streamed readings against each patient's latest stored threshold; keep one
     alert document per patient (a late reading never replaces a newer one)."""
-    return jobs.read_alert_store(spark, _alerts_store(spark, data_dir))
+    return jobs.read_alert_store(spark, _alerts_store(spark, data_dir, root))
 
 
-def stream_alert_rows_all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_alert_rows_all_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One rated row per streamed reading and stored threshold version of its patient."""
-    thresholds = store_thresholds(spark, data_dir)
-    out = run_folder(spark, "alert_rows")
+    thresholds = store_thresholds(spark, data_dir, root)
+    out, checkpoint = _folders(spark, "alert_rows", root)
     feed = read_feed_stream(spark, table_path(data_dir, "vitals_feed"))
-    jobs.run_until_caught_up(jobs.stream_alert_rows(feed, thresholds, out, checkpoint_folder(spark, "alert_rows")))
+    jobs.run_until_caught_up(jobs.stream_alert_rows(feed, thresholds, out, checkpoint))
     return spark.read.parquet(out).drop("batch_id")
 
 
-def stream_patient_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_status(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keyed streaming state of latest reading and threshold per patient, re-rated on change."""
-    root = run_folder(spark, "patient_status")
-    vitals_stream, thresholds_stream = _feed_streams(spark, data_dir)
-    query = jobs.stream_patient_status(vitals_stream, thresholds_stream, root,
-                                       checkpoint_folder(spark, "patient_status"))
-    jobs.run_until_caught_up(query)
-    return jobs.read_status_store(spark, root)
+    out, checkpoint = _folders(spark, "patient_status", root)
+    jobs.run_until_caught_up(jobs.stream_patient_status(*_feed_streams(spark, data_dir), out, checkpoint))
+    return jobs.read_status_store(spark, out)
+
+
+def stream_alerts_to_document_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep a store of alert documents current: each new status record replaces its patient's document.
+
+    The store starts with the stored alert documents; those of patients without a record stay.
+    """
+    out, checkpoint = _folders(spark, "alert_documents", root)
+    store.seed(read_table(spark, data_dir, "alert_docs").select(*ALERT_COLUMNS), out)
+    jobs.run_until_caught_up(jobs.stream_patient_status(*_feed_streams(spark, data_dir), out, checkpoint))
+    return jobs.read_status_store(spark, out)
+
+
+def stream_critical_notifications(spark: SparkSession, data_dir: str, root: str | None = None,
+                                  topic: str = "critical_alerts") -> DataFrame:
+    """Publish a keyed message for every CRITICAL reading as the stream runs; returns the topic's messages, decoded."""
+    thresholds = store_thresholds(spark, data_dir, root)
+    out, checkpoint = _folders(spark, f"topic_{topic}", root)
+    feed = read_feed_stream(spark, table_path(data_dir, "vitals_feed"))
+    jobs.run_until_caught_up(jobs.stream_critical_notifications(feed, thresholds, topic, checkpoint, folder=out))
+    message = F.from_json(decode_utf8("value"), ALERT_SCHEMA)
+    return spark.read.parquet(out).select(decode_utf8("key").alias("key"), message.alias("m")).select("key", "m.*")
 
 
 def stream_alerts_as_processed(spark: SparkSession, data_dir: str) -> DataFrame:

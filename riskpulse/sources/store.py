@@ -35,7 +35,8 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def committed_folders(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> list[int]:
+    """Numbers of the folders `<prefix><number>` that finished committing, ascending."""
     fs, hroot, jvm = hadoop_path(spark, folder)
     if not fs.exists(hroot):
         return []
@@ -50,12 +51,12 @@ def _committed(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 def committed_bases(spark: SparkSession, root: str) -> list[int]:
     """Batch ids of the base snapshots that finished committing, ascending."""
-    return _committed(spark, root, BASE_PREFIX)
+    return committed_folders(spark, root, BASE_PREFIX)
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids whose changes finished committing, ascending."""
-    return _committed(spark, f"{root.rstrip('/')}/{DELTA_DIR}", "batch_id=")
+    return committed_folders(spark, f"{root.rstrip('/')}/{DELTA_DIR}")
 
 
 def append_changes(docs: DataFrame, root: str, batch_id: int) -> None:
@@ -64,6 +65,12 @@ def append_changes(docs: DataFrame, root: str, batch_id: int) -> None:
     write_once(docs, f"{root.rstrip('/')}/{DELTA_DIR}/batch_id={batch_id}")
 
 
+def seed(docs: DataFrame, root: str) -> None:
+    """Give a new store the documents it starts with, as the base before its first batch."""
+    from riskpulse.sources.tables import write_once
+    write_once(docs, f"{root.rstrip('/')}/{BASE_PREFIX}-1")
+
+
 def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str,
                order: list[Column] | None = None, as_of: int | None = None) -> DataFrame:
     """Current documents: per key, the greatest by `order` (then the later batch).

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpulse.config import run_folder
 from riskpulse.schemas import TRANSACTION_SCHEMA
 
 
@@ -66,6 +67,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.parquet(path)
 
 
+def publish_table(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as a new snapshot and point the catalog's view `name` at it.
+
+    Readers of the name see the previous snapshot until the new one is complete,
+    and then only the new one. Earlier snapshots stay on storage.
+    """
+    path = run_folder(df.sparkSession, name)
+    snapshot = write_table(df, path)
+    df.sparkSession.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path.replace('`', '``')}`")
+    return snapshot
+
+
 def write_once(df: DataFrame, path: str) -> None:
     """Write `df` to `path` unless an earlier attempt already committed it.
 
