@@ -8,15 +8,14 @@ common sketch points to a small edit distance rather than to a similar
 vocabulary. Candidates are then aligned: their similarity is the number of
 shingles matched in order, divided by all shingles of both less those matched.
 
-Equal texts are one node from the start. The texts that share a sketch are
-compared with the one that has the smallest digest (their leader). Copies of one text
-share most sketches and so most leaders: a group of any size gives a few pairs for
-each member, never all pairs. Members
-that are unlike their leader, and not linked to it through others, meet again in the finer
-groups that share two sketches. There, blocks of bounded size are compared in full,
-but for pairs that are already linked and pairs that cannot be similar: one bit per
-bucket of shingles tells whether their number is odd, and two texts differ in at least
-as many shingles as in such bits. Classes are the connected components of the links found.
+Equal texts are one node from the start. The texts that share a sketch are first
+compared with one of them, their leader: the text whose sketches are the most common,
+which is the original in a family of edited copies. This links most texts with few
+pairs for each. Then every two texts that share a sketch and are not linked yet are
+compared, whatever the size of their group. Blocks of texts only spread that work.
+Pairs that cannot be similar are left out: one bit per bucket of shingles tells whether
+their number is odd, and two texts differ in at least as many shingles as in such bits.
+Classes are the connected components of the links found.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ SHINGLE = 5
 SKETCHES = 24
 PICKED = 4
 SIMILARITY = 0.8
-BLOCK = 16
+BLOCK = 256
 PARITY_BITS = 512
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -149,22 +148,80 @@ def _similar(pairs: DataFrame, words: DataFrame, least: float) -> DataFrame:
     return sides.mapInArrow(run, "a binary, b binary, similar boolean")
 
 
-def _pairs_in_blocks(members: DataFrame, least: float) -> DataFrame:
-    """Pairs of nodes of a group with different roots, and with lengths and parities that allow a similarity of `least`.
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """`members` (key, node, root) with the pairs of blocks in which they meet all others of their group with another root.
 
-    A group over `BLOCK` nodes is first split by a hash that differs between groups, so
-    that similar texts, which share many groups, meet in some of them.
+    The group's largest class needs no comparison within itself. Its members are dealt
+    to blocks of their own, which meet only the blocks of the rest.
     """
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    block = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("n") / BLOCK))
-    nodes = (members.join(sizes, "key").groupBy("key", block.alias("block"))
-             .agg(F.sort_array(F.collect_list(F.struct("node", "root", "length", "parity"))).alias("nodes")).where(F.size("nodes") > 1))
-    pairs = F.expr("flatten(transform(nodes, (x, i) -> transform(filter(slice(nodes, i + 2, size(nodes)), y -> y.root != x.root "
-                   f"AND least(x.length, y.length) >= {least} * greatest(x.length, y.length) "
-                   "AND aggregate(zip_with(x.parity, y.parity, (p, q) -> bit_count(p ^ q)), 0, (sum, bits) -> sum + bits) "
-                   f"<= (x.length + y.length) * {(1 - least) / (1 + least) + 1e-9}), "
-                   "y -> struct(x.node AS a, y.node AS b, x.root AS root_a, y.root AS root_b))))")
-    return nodes.select(F.explode(pairs).alias("p")).select("p.*").distinct()
+    classes = members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+    groups = (classes.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n")).where(F.col("n") > F.col("top.n"))
+              .select("key", F.col("top.root").alias("top"), F.ceil(F.col("top.n") / BLOCK).alias("top_blocks"),
+                      F.ceil((F.col("n") - F.col("top.n")) / BLOCK).alias("blocks")))
+    in_top = F.col("root") == F.col("top")
+    own = F.when(in_top, F.col("blocks") + F.pmod(F.xxhash64("node"), "top_blocks")).otherwise(F.pmod(F.xxhash64("node"), "blocks"))
+    last = F.when(in_top, F.col("blocks")).otherwise(F.col("blocks") + F.col("top_blocks")) - 1
+    return (members.join(groups, "key").select("key", "node", "root", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
+            .select("key", "node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), (F.col("own") > F.col("other")).alias("upper")))
+
+
+def _possible(key: int, root: np.ndarray, upper: np.ndarray, length: np.ndarray, parity: np.ndarray, sketch: np.ndarray,
+              within: bool, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs of one block pair that may be similar, have different roots and share no earlier sketch than `key`."""
+    first = np.arange(len(root)) if within else np.flatnonzero(~upper)
+    second = first if within else np.flatnonzero(upper)
+    found = []
+    for i in first.tolist():
+        others = second[second > i] if within else second
+        others = others[root[others] != root[i]]
+        others = others[np.minimum(length[others], length[i]) >= least * np.maximum(length[others], length[i])]
+        unlike = np.bitwise_count(parity[others] ^ parity[i]).sum(1)
+        others = others[unlike <= (length[others] + length[i]) * ((1 - least) / (1 + least)) + 1e-9]
+        same = sketch[others] == sketch[i]
+        others = others[same.any(1) & (sketch[i][same.argmax(1)] == key)]
+        found.append((np.full(len(others), i), others))
+    return np.concatenate([np.zeros(0, int), *(i for i, _ in found)]), np.concatenate([np.zeros(0, int), *(others for _, others in found)])
+
+
+def _unlinked_pairs(members: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Every pair (a, b) of nodes that share a key, have different roots and may have a similarity of `least`, once.
+
+    `nodes` has node, length, parity and sketches.
+    """
+    met = _block_pairs(members).join(nodes, "node")
+    met = met.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key", "low", "high").sortWithinPartitions("key", "low", "high")
+
+    def run(batches):
+        import pyarrow as pa
+
+        def pairs(table):
+            key, low, high, length = (table.column(c).to_numpy() for c in ("key", "low", "high", "length"))
+            upper = table.column("upper").to_numpy()
+            root = table.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+            parity, sketch = (table.column(c).combine_chunks().flatten().to_numpy().reshape(len(key), -1) for c in ("parity", "sketches"))
+            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])]))
+            for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(key)]):
+                if b - a > 1:
+                    x, y = _possible(key[a], root[a:b], upper[a:b], length[a:b], parity[a:b], sketch[a:b], low[a] == high[a], least)
+                    if len(x):
+                        node = table.column("node")
+                        yield pa.RecordBatch.from_pydict({"a": node.take(pa.array(x + a)).combine_chunks(), "b": node.take(pa.array(y + a)).combine_chunks()})
+
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            if not len(table):
+                continue
+            table = table if waiting is None else pa.concat_tables([waiting, table])
+            ids = [table.column(c).to_numpy() for c in ("key", "low", "high")]
+            whole = len(table) - int(np.logical_and.reduce([i == i[-1] for i in ids]).sum())
+            if whole:
+                yield from pairs(table.slice(0, whole))
+            waiting = table.slice(whole)
+        if waiting is not None:
+            yield from pairs(waiting)
+
+    return met.mapInArrow(run, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -178,30 +235,22 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = texts_of(docs, id_col, text_col).withColumn("row_key", F.xxhash64("doc_id", "text"))
     rows = stored(map_texts(rows, _describe, "node binary, words binary, sketches array<bigint>, parity array<bigint>"), "sketches")
-    members = rows.select("node", F.explode("sketches").alias("key")).distinct()
-    leaders = (members.groupBy("key").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("n"))
-               .where(F.col("n") > 1).drop("n"))
-    led = stored(members.join(leaders, "key").where(F.col("node") != F.col("leader")), "groups")
-    pairs = led.select(F.col("node").alias("a"), F.col("leader").alias("b")).distinct()
-    touched = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    words = stored(rows.join(touched, "node", "left_semi").groupBy("node").agg(F.first("words").alias("words")), "words")
+    nodes = rows.where(F.size("sketches") > 0).select("node", "sketches", "parity", (F.length("words") / 2 - SHINGLE + 1).alias("length")).dropDuplicates(["node"])
+    members = nodes.select("node", F.explode("sketches").alias("key"))
+    shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    members = stored(members.join(shared, "key"), "groups")
+    common = members.groupBy("node").agg(F.sum("n").alias("common"))
+    leaders = members.join(common, "node").groupBy("key").agg(F.max(F.struct("common", "node"))["node"].alias("leader"))
+    pairs = (members.join(leaders, "key").where(F.col("node") != F.col("leader"))
+             .select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct())
+    words = stored(rows.join(common, "node", "left_semi").groupBy("node").agg(F.first("words").alias("words")), "words")
     checked = stored(_similar(pairs, words, least), "links")
     roots = stored(components(checked.where("similar").select("a", "b")), "roots")
-    rooted = checked.where(~F.col("similar")).select(F.col("a").alias("node"), F.col("b").alias("leader"))
-    for side in ("leader", "node"):
-        rooted = (rooted.join(roots.toDF(side, "found"), side, "left")
-                  .withColumn(f"{side}_root", F.coalesce("found", side)).drop("found"))
-    apart = rooted.where(F.col("node_root") != F.col("leader_root")).select("node", "leader", F.col("node_root").alias("root"))
-    left = led.join(apart, ["node", "leader"]).select("node", "root", "key")
-    others = rows.select("node", "sketches", "parity", (F.length("words") / 2 - SHINGLE + 1).alias("length")).join(left.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    finer = (left.join(others, "node").select("node", "root", "length", "parity", "key", F.explode("sketches").alias("other")).where(F.col("other") != F.col("key"))
-             .select("node", "root", "length", "parity", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key"))
-             .dropDuplicates(["node", "key"]))
-    more = stored(_pairs_in_blocks(finer, least).join(checked.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
-    new = _similar(more.select("a", "b"), words, least).where("similar").join(more, ["a", "b"])
-    joined = components(new.select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))).toDF("root", "top")
-    classed = (rows.select("doc_id", "row_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-               .join(joined, "root", "left").withColumn("root", F.coalesce("top", "root")).drop("top"))
+    rooted = members.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    more = stored(_unlinked_pairs(rooted, nodes, least).join(checked.select("a", "b"), ["a", "b"], "left_anti"), "pairs")
+    new = _similar(more, words, least).where("similar").select("a", "b")
+    roots = stored(components(new.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))), "roots")
+    classed = rows.select("doc_id", "row_key", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = classed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return classed.join(lowest, "root").select("doc_id", "row_key", "class_id", "root")
 
