@@ -34,7 +34,7 @@ SHINGLE = 5
 SKETCHES = 24
 PICKED = 4
 SIMILARITY = 0.8
-BLOCK = 256
+BLOCK = 128
 PARITY_BITS = 512
 
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
