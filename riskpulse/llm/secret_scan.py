@@ -15,7 +15,8 @@ p-value; identifiers and words have small ones. How well the tests tell them
 apart depends on the length, so the cut is set for each encoding and length band
 over the whole corpus: the flat part of the band's histogram of p-values gives
 the number of random strings, what exceeds it are false discoveries, and the cut
-is the lowest p-value above which their share stays within `FALSE_SHARE`.
+is the lowest p-value above which their share stays within `FALSE_SHARE`. A string
+counts once there, however often it is copied; the cut then applies to every copy.
 """
 
 from __future__ import annotations
@@ -93,7 +94,8 @@ def _scan(texts: list[str]) -> dict:
         for m in _STRING.finditer(text):
             if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0]):
                 encoding, p = randomness(m[0])
-                strings.append({"start": m.start(), "end": m.end(), "band": f"{encoding}:{length_band(len(m[0]))}", "p": p})
+                strings.append({"start": m.start(), "end": m.end(), "band": f"{encoding}:{length_band(len(m[0]))}", "p": p,
+                                "digest": int.from_bytes(hashlib.blake2b(m[0].encode(), digest_size=8).digest(), "big", signed=True)})
         tested.append(strings)
     return {"base": base, "tested": tested}
 
@@ -128,9 +130,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = texts_of(docs, id_col, text_col).withColumn("row_key", F.xxhash64("doc_id", "text"))
     found = stored(map_texts(rows, _scan, "base array<struct<start:int,end:int,kind:string>>, "
-                             "tested array<struct<start:int,end:int,band:string,p:double>>"), "secrets")
-    bins = (found.select(F.explode("tested").alias("t"))
-            .groupBy("t.band", F.least(F.floor(F.col("t.p") * BINS), F.lit(BINS - 1)).alias("bin")).count().collect())
+                             "tested array<struct<start:int,end:int,band:string,p:double,digest:bigint>>"), "secrets")
+    strings = found.select(F.explode("tested").alias("t")).select("t.band", "t.p", "t.digest").distinct()
+    bins = strings.groupBy("band", F.least(F.floor(F.col("p") * BINS), F.lit(BINS - 1)).alias("bin")).count().collect()
     histogram: dict[str, np.ndarray] = {}
     for band, place, count in bins:
         histogram.setdefault(band, np.zeros(BINS))[place] = count
