@@ -11,6 +11,10 @@ trains in numpy on its documents, and the weights are averaged by the number of
 words. The averages are made in two levels of Spark groups, so that neither a task
 nor the driver holds more than a bounded number of copies.
 
+The network knows the frequent words one by one and all others by a bounded number of
+buckets. A rare word's probability is that of its bucket times the word's share of the
+bucket's occurrences, from the word counts, which stay in Spark and may grow with the corpus.
+
 Probabilities are factored: first a group of 64 words, then a word in it, so a word
 costs 128 outputs instead of one per word.
 """
@@ -214,6 +218,16 @@ def _portions(ids: list[np.ndarray], words: int = 500_000):
         yield some
 
 
+def _rare_shares(encoded: DataFrame, counted: DataFrame, frequent: list) -> DataFrame:
+    """(row_key, within): the sum of the log-shares that a text's rare words have of their buckets."""
+    known = encoded.sparkSession.createDataFrame([(r["word"],) for r in frequent], "word string")
+    rare = counted.join(F.broadcast(known), "word", "left_anti").withColumn("bucket", F.crc32("word") % RARE)
+    buckets = rare.groupBy("bucket").agg(F.sum("count").alias("all"))
+    shares = rare.join(F.broadcast(buckets), "bucket").select("word", F.log(F.col("count") / F.col("all")).alias("share"))
+    words = encoded.dropDuplicates(["row_key"]).select("row_key", F.explode("rare").alias("word"))
+    return words.join(shares, "word").groupBy("row_key").agg(F.sum("share").alias("within"))
+
+
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: doc_id, n_words, log_likelihood (the sum over its words) and mean_log_likelihood.
 
@@ -233,10 +247,17 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def encode(some: list[str]) -> dict:
         get = ids_of.value.__getitem__
-        return {"ids": [np.array(list(map(get, t.lower().split())), np.uint16).tobytes() for t in some]}
+        out: dict[str, list] = {"ids": [], "rare": []}
+        for text in some:
+            words = text.lower().split()
+            ids = np.array(list(map(get, words)), np.uint16)
+            out["ids"].append(ids.tobytes())
+            out["rare"].append([words[i] for i in np.flatnonzero(ids <= RARE).tolist()])
+        return out
 
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int")
-    encoded = stored(map_texts(texts.withColumn("round", share), encode, "ids binary"), "encoded")
+    keyed = texts.withColumn("round", share).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    encoded = stored(map_texts(keyed, encode, "ids binary, rare array<string>"), "encoded")
     weights = context.broadcast(train(encoded, Network.start(counts)).flat)
 
     def run(batches):
@@ -249,10 +270,12 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                      for i in range(0, len(target), BATCH))])
                 sizes = np.array([len(i) for i in ids])
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(sizes)])])
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(at, len(ids)), "n_words": pa.array(sizes, pa.int64()),
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(at, len(ids)), "row_key": batch.column("row_key").slice(at, len(ids)), "n_words": pa.array(sizes, pa.int64()),
                                                   "log_likelihood": pa.array(sums, pa.float64())})
                 at += len(ids)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, n_words long, log_likelihood double")
+    scored = encoded.select("doc_id", "row_key", "ids").mapInArrow(run, f"doc_id {kind}, row_key long, n_words long, log_likelihood double")
+    scored = (scored.join(_rare_shares(encoded, counted, frequent), "row_key", "left")
+              .select("doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood")))
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
