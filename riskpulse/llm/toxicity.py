@@ -175,11 +175,12 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     """Fit on at most `max_labelled` labelled documents, chosen by a hash of the id, none of them held out.
 
     `labels` holds doc_id and toxic; null labels are ignored and repeated ones count as toxic if any is.
+    A document whose id repeats is learned from once, by its first text in order.
     """
     chosen = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = texts_of(docs).join(F.broadcast(chosen), "doc_id")
+    rows = texts_of(docs).join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
 
     def buckets(texts: list[str]) -> dict:
         flat, bounds = terms(texts)
@@ -187,7 +188,7 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
 
     found = map_texts(rows, buckets, "terms binary").toArrow()
     keys = [(crc32(t), i) for i, t in enumerate(found.column("terms").to_pylist())]
-    order = [i for _, i in sorted(keys)][:max_labelled]
+    order = [i for _, i in sorted(keys)]
     texts_terms = [np.frombuffer(found.column("terms")[i].as_py(), np.int32) for i in order]
     return fit(texts_terms, found.column("toxic").to_numpy()[order])
 
