@@ -107,12 +107,12 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return np.where(sizes > 0, (sizes - different) / np.maximum(sizes, 1), 1.0)
 
 
-def fingerprints(found: tuple[np.ndarray, np.ndarray], n: int) -> list[str]:
-    """The tables of n texts as hexadecimal text: for each cell two digits of count, sixteen of digests and eight of checks."""
+def fingerprints(found: tuple[np.ndarray, np.ndarray], n: int) -> list[bytes]:
+    """The tables of n texts: for each cell a byte of count, eight of digests and four of checks."""
     table = sketch(*found, n)
     packed = np.concatenate([table[:, :1].astype("<u8").view(np.uint8)[:, :1], table[:, 1:2].copy().view(np.uint8),
                              table[:, 2:].copy().view(np.uint8)[:, :4]], 1)
-    return [row.tobytes().hex() for row in packed.reshape(n, -1)]
+    return [row.tobytes() for row in packed.reshape(n, -1)]
 
 
 def edited(text: str, following: str) -> str:
@@ -125,16 +125,16 @@ def _compare(texts: list[str], following: list[str]) -> dict:
     n = len(texts)
     changed = [edited(a, b) for a, b in zip(texts, following)]
     own, other, after = paragraphs(texts), paragraphs(changed), paragraphs(following)
-    return {"n_chars": [len(t) for t in texts], "edited_sha256": [sha256(t.encode()).hexdigest() for t in changed],
+    return {"n_chars": [len(t) for t in texts], "edited_sha256": [sha256(t.encode()).digest() for t in changed],
             "fingerprint": fingerprints(own, n), "edited_fingerprint": fingerprints(other, n),
             "near_edited": likeness(own, other, n), "near_next": likeness(own, after, n)}
 
 
-_RESULT = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_RESULT = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
-    """One row per row of `docs`: its fingerprint, that of its edited text, and their likeness.
+    """One row per row of `docs`: its fingerprint, that of its edited text (both hexadecimal), and their likeness.
 
     The edited text takes its second half from the next document by ascending doc_id
     (nulls first, repeated ids by a hash of their texts; the last is followed by the
@@ -181,7 +181,9 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(i, 1)} | {k: pa.array(v, types[k]) for k, v in result.items()})
 
     joined = pairs.select("doc_id", "last", "next").mapInArrow(finish, f"doc_id {kind}, {_RESULT}")
-    return done.where(F.col("part").isNull()).select(joined.columns).unionByName(joined)
+    every = done.where(F.col("part").isNull()).select(joined.columns).unionByName(joined)
+    # Stored as bytes, which take half the room of hexadecimal text.
+    return every.withColumns({name: F.lower(F.hex(name)) for name in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def _arrow_types(schema: str) -> dict[str, pa.DataType]:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskpulse.config import run_folder
 from riskpulse.llm import (fingerprints, licenses, near_duplicates, packing, piece_tokens, pseudo_likelihood, secret_scan,
-                           top_k, toxicity, url_filter)
+                           source_divergence, token_archive, top_k, toxicity, url_filter)
 from riskpulse.llm.batches import read_documents
 
 
@@ -72,3 +73,15 @@ def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pseudo-log-likelihood of every document under a network trained on all of them."""
     return pseudo_likelihood.score_documents(read_documents(spark, data_dir))
+
+
+def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum in a compressed archive of all documents' token ids, read back from it."""
+    path = run_folder(spark, "token-archive")
+    token_archive.write_archive(read_documents(spark, data_dir), path)
+    return token_archive.read_archive(spark, path, with_ids=False)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source lies from other sources and from its language, and its most telling terms."""
+    return source_divergence.source_divergences(read_documents(spark, data_dir))

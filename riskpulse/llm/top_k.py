@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskpulse.llm.batches import stored
 
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 4_096
+BLOCK_QUERIES = 16_384
 LEAF = 128
 _FLOOR = -np.iinfo(np.int64).max
 
@@ -115,8 +115,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
 
     `vectors` holds vec_id and vector (array of long); `is_query` picks the queries.
     Equal scores go to the smaller vec_id. Rows count one by one: a repeated query row
-    has results of its own, and its copies are candidates. Vectors of different
-    lengths are never compared. Scores are exact while they stay under 2^40.
+    has results of its own, and its copies are candidates. Rows without a vec_id take
+    no part. Vectors of different lengths are never compared. Scores are exact while they stay under 2^40.
     """
     rows = stored(vectors.select("vec_id", "vector", F.size("vector").alias("width")).where(F.col("vec_id").isNotNull())
                   .withColumn("row", F.monotonically_increasing_id()), "vectors")
@@ -130,7 +130,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     keys, schema = ["width", "block", "shard"], "query_row long, query_id long, vec_id long, score long"
 
     def searched(some: DataFrame, where: Column) -> DataFrame:
-        return some.where(where).groupBy(keys).cogroup(repeated.where(where).groupBy(keys)).applyInPandas(_task(k), schema)
+        # Both sides come from the same stored rows: new names keep their columns apart.
+        return some.where(where).toDF(*some.columns).groupBy(keys).cogroup(repeated.where(where).groupBy(keys)).applyInPandas(_task(k), schema)
 
     start = stored(searched(everywhere.withColumn("least", F.lit(None).cast("long")), first), "scores")
     kth = start.groupBy(F.col("query_row").alias("row")).agg(F.when(F.count(F.lit(1)) >= k, F.min("score")).alias("least"))
