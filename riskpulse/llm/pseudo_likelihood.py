@@ -8,12 +8,14 @@ Vocabulary and network come from all documents. Words are counted with partial
 sums, and the documents are encoded once and stored. Training goes in rounds, each
 over its own share of the documents: every task starts from the current weights,
 trains in numpy on its documents, and the weights are averaged by the number of
-words. The averages are made in two levels of Spark groups, so that neither a task
-nor the driver holds more than a bounded number of copies.
+words. The averages are made in levels of Spark groups, so that neither a task nor
+the driver holds more than a bounded number of copies.
 
 The network knows the frequent words one by one and all others by a bounded number of
 buckets. A rare word's probability is that of its bucket times the word's share of the
-bucket's occurrences, from the word counts, which stay in Spark and may grow with the corpus.
+bucket's occurrences, from the word counts. These stay in Spark and may grow with the
+corpus: tasks know only the shares of the `SHARED` most frequent words, and occurrences
+of all others are joined to the counts.
 
 Probabilities are factored: first a group of 64 words, then a word in it, so a word
 costs 128 outputs instead of one per word.
@@ -22,10 +24,12 @@ costs 128 outputs instead of one per word.
 from __future__ import annotations
 
 from collections import Counter
+from math import log
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +45,7 @@ ROUNDS = 4
 BATCH = 8192
 MERGED_AT_ONCE = 64
 MAX_COUNTED = 300_000
+SHARED = 100_000
 
 
 class Vocabulary(dict):
@@ -198,8 +203,11 @@ def train(encoded: DataFrame, start: Network, rate: float = 0.03) -> Network:
                                                   "words": pa.array([words], pa.int64()), "weights": pa.array([own.flat.tobytes()], pa.binary())})
 
         trained = encoded.where(F.col("round") == turn).select("ids").mapInArrow(run, "task long, words long, weights binary")
-        some = _merged(trained.withColumn("set", F.floor(F.col("task") / MERGED_AT_ONCE)), "set")
-        best = _merged(some.withColumn("set", F.lit(0)), "set").collect()
+        tasks = encoded.rdd.getNumPartitions()
+        while tasks > 1:
+            trained = _merged(trained.withColumn("set", F.floor(F.col("task") / MERGED_AT_ONCE)), "set")
+            tasks = -(-tasks // MERGED_AT_ONCE)
+        best = trained.collect()
         if best:
             net = Network(np.frombuffer(best[0]["weights"], np.float32).copy())
     return net
@@ -218,14 +226,18 @@ def _portions(ids: list[np.ndarray], words: int = 500_000):
         yield some
 
 
-def _rare_shares(encoded: DataFrame, counted: DataFrame, frequent: list) -> DataFrame:
-    """(row_key, within): the sum of the log-shares that a text's rare words have of their buckets."""
-    known = encoded.sparkSession.createDataFrame([(r["word"],) for r in frequent], "word string")
-    rare = counted.join(F.broadcast(known), "word", "left_anti").withColumn("bucket", F.crc32("word") % RARE)
-    buckets = rare.groupBy("bucket").agg(F.sum("count").alias("all"))
-    shares = rare.join(F.broadcast(buckets), "bucket").select("word", F.log(F.col("count") / F.col("all")).alias("share"))
-    words = encoded.dropDuplicates(["row_key"]).select("row_key", F.explode("rare").alias("word"))
-    return words.join(shares, "word").groupBy("row_key").agg(F.sum("share").alias("within"))
+def _tail_shares(encoded: DataFrame, counted: DataFrame, shared: DataFrame, buckets: DataFrame) -> DataFrame:
+    """(row, tail): the sum of the log-shares that a text's least frequent words have of their buckets."""
+    counts = counted.join(F.broadcast(shared), "word", "left_anti").withColumn("bucket", F.crc32("word") % RARE)
+    shares = counts.join(F.broadcast(buckets), "bucket").select(F.xxhash64("word").alias("word"), F.log(F.col("count") / F.col("all")).alias("share"))
+    words = encoded.select("row", F.explode("rare").alias("word"))
+    return words.join(shares, "word").groupBy("row").agg(F.sum("share").alias("tail"))
+
+
+def _word_hash(word: str) -> int:
+    """What `xxhash64` gives for the word in Spark."""
+    value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42)
+    return value - (value >> 63 << 64)
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -236,28 +248,38 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = texts_of(docs, id_col, text_col)
     counted = stored(count_words(texts), "words")
-    frequent = counted.orderBy(F.desc("count"), "word").limit(WORDS - 1 - RARE).collect()
+    known = stored(counted.orderBy(F.desc("count"), "word").limit(SHARED), "shared-words")
+    shared = known.orderBy(F.desc("count"), "word").collect()
+    frequent, others = shared[:WORDS - 1 - RARE], shared[WORDS - 1 - RARE:]
     vocabulary = Vocabulary({r["word"]: RARE + 1 + i for i, r in enumerate(frequent)})
     counts = np.zeros(WORDS)
     counts[[vocabulary[r["word"]] for r in frequent]] = [r["count"] for r in frequent]
     total = counted.agg(F.sum("count")).first()[0] or 0
     counts[1:RARE + 1] = (total - counts.sum()) / RARE
+    modelled = docs.sparkSession.createDataFrame([(r["word"],) for r in frequent], "word string")
+    buckets = (counted.join(F.broadcast(modelled), "word", "left_anti").groupBy((F.crc32("word") % RARE).alias("bucket"))
+               .agg(F.sum("count").alias("all")))
+    sizes = {r["bucket"] + 1: r["all"] for r in buckets.collect()}
+    buckets = docs.sparkSession.createDataFrame([(bucket - 1, size) for bucket, size in sizes.items()], "bucket long, all long")
     context = docs.sparkSession.sparkContext
-    ids_of = context.broadcast(vocabulary)
+    ids_of = context.broadcast((vocabulary, {r["word"]: log(r["count"] / sizes[vocabulary[r["word"]]]) for r in others}))
 
     def encode(some: list[str]) -> dict:
-        get = ids_of.value.__getitem__
-        out: dict[str, list] = {"ids": [], "rare": []}
+        vocabulary, shares = ids_of.value
+        get = vocabulary.__getitem__
+        out: dict[str, list] = {"ids": [], "within": [], "rare": []}
         for text in some:
             words = text.lower().split()
             ids = np.array(list(map(get, words)), np.uint16)
             out["ids"].append(ids.tobytes())
-            out["rare"].append([words[i] for i in np.flatnonzero(ids <= RARE).tolist()])
+            rare = [words[i] for i in np.flatnonzero(ids <= RARE).tolist()]
+            out["within"].append(sum(shares[w] for w in rare if w in shares))
+            out["rare"].append([_word_hash(w) for w in rare if w not in shares])
         return out
 
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int")
-    keyed = texts.withColumn("round", share).withColumn("row_key", F.xxhash64("doc_id", "text"))
-    encoded = stored(map_texts(keyed, encode, "ids binary, rare array<string>"), "encoded")
+    numbered = texts.withColumn("round", share).withColumn("row", F.monotonically_increasing_id())
+    encoded = stored(map_texts(numbered, encode, "ids binary, within double, rare array<bigint>"), "encoded")
     weights = context.broadcast(train(encoded, Network.start(counts)).flat)
 
     def run(batches):
@@ -270,12 +292,13 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                                      for i in range(0, len(target), BATCH))])
                 sizes = np.array([len(i) for i in ids])
                 sums = np.diff(np.concatenate([[0.0], np.cumsum(each)])[np.concatenate([[0], np.cumsum(sizes)])])
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(at, len(ids)), "row_key": batch.column("row_key").slice(at, len(ids)), "n_words": pa.array(sizes, pa.int64()),
-                                                  "log_likelihood": pa.array(sums, pa.float64())})
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").slice(at, len(ids)), "row": batch.column("row").slice(at, len(ids)),
+                                                  "n_words": pa.array(sizes, pa.int64()),
+                                                  "log_likelihood": pa.array(sums + batch.column("within").slice(at, len(ids)).to_numpy())})
                 at += len(ids)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = encoded.select("doc_id", "row_key", "ids").mapInArrow(run, f"doc_id {kind}, row_key long, n_words long, log_likelihood double")
-    scored = (scored.join(_rare_shares(encoded, counted, frequent), "row_key", "left")
-              .select("doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("within", F.lit(0.0))).alias("log_likelihood")))
+    scored = encoded.select("doc_id", "row", "ids", "within").mapInArrow(run, f"doc_id {kind}, row long, n_words long, log_likelihood double")
+    scored = (scored.join(_tail_shares(encoded, counted, known.select("word"), buckets), "row", "left")
+              .select("doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("tail", F.lit(0.0))).alias("log_likelihood")))
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
