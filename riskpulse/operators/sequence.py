@@ -2,10 +2,11 @@
 
 A plain `Window.partitionBy(key)` sends every row of a key to one task, and a
 single patient may send a large share of all messages. These operators window
-over (key, chunk) instead, where `chunk` is a coarse, order-preserving prefix
-of the ordering (an hour of the timestamp text, a block of offsets). The value
-carried across chunk boundaries comes from a per-(key, chunk) aggregate, which
-is windowed per key; that table has one row per chunk, not per message.
+over (key, chunk) instead, where `chunk` follows the ordering: a block of
+offsets, or a range of the sorted rows (`in_ranges`), whose size does not depend
+on how the rows of a key are spread over time. The value carried across chunk
+boundaries comes from a per-(key, chunk) aggregate, which is windowed per key;
+that table has one row per chunk, not per message.
 """
 
 from __future__ import annotations
@@ -13,6 +14,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskpulse.config import checkpoint_root
+
+
+def in_ranges(df: DataFrame, keys: list[str], order: Column, name: str = "_range") -> DataFrame:
+    """`df`, checkpointed in ranges of (keys, order) of similar size, with the range's number in `name`.
+
+    `order` should tell all rows of a key apart: rows equal in it share a range. The
+    bounds come from a sample of the input, which is therefore read twice.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.withColumn("_order", order).repartitionByRange(*keys, "_order").drop("_order")
+    return ranged.withColumn(name, F.spark_partition_id()).checkpoint()
+
 
 def latest_per_key(df: DataFrame, keys: list[str], order: Column, columns: list[str]) -> DataFrame:
     """One row per key: `columns` of the row with the greatest `order` (a struct).

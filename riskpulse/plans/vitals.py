@@ -20,7 +20,7 @@ from riskpulse.config import checkpoint_root, run_folder
 from riskpulse.functions.messages import decode_payload, encode_json, encode_utf8, payload_problem
 from riskpulse.functions.rules import CRITICAL, alert_status
 from riskpulse.operators.joins import join_small_side
-from riskpulse.operators.sequence import latest_per_key, max_before, previous_in_order
+from riskpulse.operators.sequence import in_ranges, latest_per_key, max_before, previous_in_order
 from riskpulse.schemas import ALERT_COLUMNS, THRESHOLD_FIELDS, VITALS_FIELDS
 from riskpulse.sources.feeds import read_feed
 from riskpulse.sources.tables import read_table, table_path, write_table
@@ -380,14 +380,13 @@ def critical_readings_per_patient_day(spark: SparkSession, data_dir: str) -> Dat
 def alert_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings whose status differs from the patient's previous reading, in reading order.
 
-    Windows run per (patient, hour of the timestamp text), so a patient with a
-    large share of the feed is spread over many tasks.
+    Windows run per patient and range of the ordered readings, so a patient with a
+    large share of the feed, even within one hour, is spread over many tasks.
     """
-    # The rated readings feed three branches (window, chunk carry, join): materialize once.
+    # Ranges are set from a sample of the rated readings: decode and rate them only once.
     checkpoint_root(spark)
-    rated = rate_readings_latest_threshold(spark, data_dir).checkpoint()
-    chunk = F.struct(F.col("timestamp").isNotNull(), F.substring("timestamp", 1, 13))
-    with_prev = previous_in_order(rated, ["patient_id"], reading_order(), chunk, "status", "previous_status")
+    rated = in_ranges(rate_readings_latest_threshold(spark, data_dir).checkpoint(), ["patient_id"], reading_order())
+    with_prev = previous_in_order(rated, ["patient_id"], reading_order(), F.col("_range"), "status", "previous_status")
     return with_prev.where(F.col("previous_status") != F.col("status")).select(
         "partition", "offset", "patient_id", "timestamp", "previous_status", "status")
 
