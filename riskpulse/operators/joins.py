@@ -12,6 +12,8 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,29 +40,22 @@ def join_per_key(big: DataFrame, per_key: DataFrame, keys: list[str], weight: st
     in does not change the result, since every bucket holds the key's row.
 
     When `per_key` repeats keys, `weights` names them once each. Rows with a NULL
-    key match nothing: they stay out of the join, where all of them would meet in
-    one task, and are added back to a left join.
+    key match nothing, and would all meet in one task: they are salted too.
     """
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    joined = _join_salted(big.where(complete), per_key, keys, weight, how, max_hot_keys, min_hot_rows,
-                          per_key if weights is None else weights)
-    return joined.unionByName(big.where(~complete), allowMissingColumns=True) if how == "left" else joined
-
-
-def _join_salted(big: DataFrame, per_key: DataFrame, keys: list[str], weight: str, how: str,
-                 max_hot_keys: int, min_hot_rows: int, weights: DataFrame) -> DataFrame:
+    weights = per_key if weights is None else weights
+    # Any salt will do for rows that match nothing.
+    lone = F.when(reduce(or_, (F.col(k).isNull() for k in keys)), F.monotonically_increasing_id() % MAX_SALTS)
     hot = (weights.where(F.col(weight) > min_hot_rows).select(*keys, weight)
            .orderBy(F.col(weight).desc()).limit(max_hot_keys).collect())
     if not hot:
-        return big.join(per_key, keys, how)
+        spread = big.withColumn("_salt", F.coalesce(lone, F.lit(0)))
+        return spread.join(per_key.withColumn("_salt", F.lit(0).cast("bigint")), [*keys, "_salt"], how).drop("_salt")
     salts = [(*[r[k] for k in keys], min(MAX_SALTS, math.ceil(r[weight] / min_hot_rows))) for r in hot]
     schema = per_key.select(*keys).schema.add("_salts", T.IntegerType())
     hot_df = F.broadcast(big.sparkSession.createDataFrame(salts, schema))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns], F.monotonically_increasing_id())
     salted_big = big.join(hot_df, keys, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts"))))
+        "_salt", F.coalesce(lone, F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("_salts")))))
     copies = per_key.join(hot_df, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
     return salted_big.drop("_salts").join(copies.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

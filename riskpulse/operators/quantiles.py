@@ -1,13 +1,11 @@
 """Whole-table percentiles, exact and approximate.
 
 `exact_percentile` is the continuous percentile (linear interpolation at the
-zero-based rank q * (n - 1)). Spark's `percentile` aggregate is exact but merges
-a map of every distinct value in a single task, so beyond `small_input` rows it
-is not used. Instead the rank is bracketed with `percentile_approx` restricted
-to the current bracket, rows below the bracket are counted exactly, and the
-bracket shrinks by roughly the sketch's accuracy on each pass until its
-distinct values are few enough to fetch. The answer stays exact; each pass is a
-filtered scan of one column that Parquet statistics can prune.
+zero-based rank q * (n - 1)). It selects the value by radix: a first pass counts the
+values by magnitude, and each further pass counts those of the one bin that holds the
+rank in `BINS` narrower ones. A double has 52 bits of fraction, so a handful of passes
+reach a single value, whatever the distribution and the number of rows. Only bin
+counts reach the driver.
 """
 
 from __future__ import annotations
@@ -19,8 +17,7 @@ from pyspark.sql import functions as F
 
 from riskpulse.functions.features import nan_to_null
 
-SMALL_INPUT = 2_000_000      # rows for which the built-in exact aggregate is used
-MAX_FETCH = 100_000          # distinct values fetched to the driver at the last step
+BINS = 1 << 14
 ACCURACY = 10_000            # sketch accuracy: rank error at most n / ACCURACY
 
 
@@ -29,74 +26,43 @@ def _values(df: DataFrame, column: str | Column) -> DataFrame:
     return df.select(nan_to_null(c).cast("double").alias("v")).where(F.col("v").isNotNull())
 
 
-def exact_percentile(df: DataFrame, column: str | Column, q: float,
-                     small_input: int = SMALL_INPUT, max_fetch: int = MAX_FETCH,
-                     accuracy: int = ACCURACY) -> tuple[int, float | None]:
+def _magnitude(v: Column) -> Column:
+    """A whole number that grows with `v`: its sign times its binary order of magnitude, above zero."""
+    order = F.when(F.abs(v) == float("inf"), 4096).otherwise(F.floor(F.log2(F.abs(v))) + 2048)
+    return F.when(v == 0, 0).otherwise(F.signum(v).cast("bigint") * order)
+
+
+def _counted(values: DataFrame, key: Column) -> list:
+    """Number, lowest and highest of the values of each bin, in order."""
+    return (values.groupBy(key.alias("bin")).agg(F.count("v").alias("count"), F.min("v").alias("low"), F.max("v").alias("high"))
+            .orderBy("bin").collect())
+
+
+def exact_percentile(df: DataFrame, column: str | Column, q: float, bins: int = BINS) -> tuple[int, float | None]:
     """(n, continuous percentile q) over the non-NULL, non-NaN values of `column`."""
-    vals = _values(df, column)
-    n = vals.count()
-    if n == 0:
+    values = _values(df, column)
+    found = _counted(values, _magnitude(F.col("v")))
+    n = sum(b["count"] for b in found)
+    if not n:
         return 0, None
-    if n <= small_input:
-        return n, vals.agg(F.percentile("v", F.lit(q))).first()[0]
-    pos = q * (n - 1)
-    lo_rank = int(math.floor(pos))
-    hi_rank = min(lo_rank + 1, n - 1)
-    v_lo, v_hi = values_at_ranks(vals, n, [lo_rank, hi_rank], max_fetch, accuracy)
-    return n, v_lo + (pos - lo_rank) * (v_hi - v_lo)
-
-
-def values_at_ranks(vals: DataFrame, n: int, ranks: list[int], max_fetch: int = MAX_FETCH,
-                    accuracy: int = ACCURACY) -> list[float]:
-    """Values at zero-based `ranks` of the sorted column `v` of `vals` (n rows)."""
-    wanted = sorted(set(ranks))
-    if len(wanted) > 1 and wanted[-1] - wanted[0] > max(1, n // accuracy):
-        # Ranks far apart cannot share a narrow bracket: find each on its own.
-        found = {r: values_at_ranks(vals, n, [r], max_fetch, accuracy)[0] for r in wanted}
-        return [found[r] for r in ranks]
-    max_fetch = max(max_fetch, 2)
-    lower = upper = None      # inclusive bracket bounds; None means unbounded
-    below, inside = 0, n      # rows under the bracket, rows within it
-    want_lo, want_hi = wanted[0], wanted[-1]
-    widen = 2.0
+    position = q * (n - 1)
+    rank = math.floor(position)
+    part, following = position - rank, None
     while True:
-        bracket = vals
-        if lower is not None:
-            bracket = bracket.where(F.col("v") >= lower)
-        if upper is not None:
-            bracket = bracket.where(F.col("v") <= upper)
-        distinct = bracket.groupBy("v").count()
-        few = inside <= max_fetch or distinct.limit(max_fetch + 1).count() <= max_fetch
-        if few or widen / accuracy > 1.0:
-            if not few and distinct.limit(10 * max_fetch + 1).count() > 10 * max_fetch:
-                raise RuntimeError("percentile bracketing did not converge")
-            hist = distinct.orderBy("v").collect()
-            return [_walk(hist, r - below) for r in ranks]
-        margin = widen / accuracy
-        q_lo = max(0.0, (want_lo - below) / inside - margin)
-        q_hi = min(1.0, (want_hi - below) / inside + margin)
-        a, b = bracket.agg(F.percentile_approx("v", [q_lo, q_hi], accuracy)).first()[0]
-        counts = bracket.agg(F.count_if(F.col("v") < a).alias("lt"),
-                             F.count_if(F.col("v").between(a, b)).alias("mid")).first()
-        new_below, new_inside = below + counts["lt"], counts["mid"]
-        covers = new_below <= want_lo and want_hi < new_below + new_inside
-        if covers and a == b:
-            return [a for _ in ranks]
-        if covers and new_inside < inside:
-            lower, upper, below, inside = a, b, new_below, new_inside
-            widen = 2.0
-            continue
-        # The sketch missed the ranks or could not narrow: widen the margin and retry.
-        widen *= 4
-
-
-def _walk(hist, rank: int) -> float:
-    seen = 0
-    for row in hist:
-        seen += row["count"]
-        if rank < seen:
-            return row["v"]
-    raise ValueError("rank outside the bracket")
+        at = 0
+        while rank >= found[at]["count"]:
+            rank -= found[at]["count"]
+            at += 1
+        own = found[at]
+        # The next higher value may lie in the next bin, of this pass or of an earlier one.
+        following = found[at + 1]["low"] if at + 1 < len(found) else following
+        low, high = own["low"], own["high"]
+        if low == high:
+            break
+        found = _counted(values.where(F.col("v").between(low, high)), F.floor((F.col("v") - low) / (high - low) * bins))
+    if rank + 1 < own["count"] or not part:
+        return n, low
+    return n, low + part * (following - low)
 
 
 def approx_percentile(df: DataFrame, column: str | Column, q: float,

@@ -8,6 +8,9 @@ there, and running it again resumes where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,7 +95,7 @@ def store_thresholds(spark: SparkSession, data_dir: str, root: str | None = None
 
 def materialize_thresholds(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append the threshold stream, decoded, to a durable table and return it."""
-    return spark.read.parquet(store_thresholds(spark, data_dir, root))
+    return jobs.read_thresholds_table(spark, store_thresholds(spark, data_dir, root))
 
 
 def land_vitals_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -132,15 +135,23 @@ def stream_patient_status(spark: SparkSession, data_dir: str, root: str | None =
     return jobs.read_status_store(spark, out)
 
 
-def stream_alerts_to_document_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_alerts_to_document_store(spark: SparkSession, data_dir: str, root: str | None = None,
+                                    writer_factory: Callable | None = None) -> DataFrame | None:
     """Keep a store of alert documents current: each new status record replaces its patient's document.
 
     The store starts with the stored alert documents; those of patients without a record stay.
+    `writer_factory` connects to the store (see `sources.store.write_documents`). Without
+    one, the documents go to a mounted folder, one file each, and are returned.
     """
     out, checkpoint = _folders(spark, "alert_documents", root)
-    store.seed(read_table(spark, data_dir, "alert_docs").select(*ALERT_COLUMNS), out)
-    jobs.run_until_caught_up(jobs.stream_patient_status(*_feed_streams(spark, data_dir), out, checkpoint))
-    return jobs.read_status_store(spark, out)
+    folder = f"{out}/documents"
+    writer = writer_factory or partial(store.FolderDocuments, folder)
+    if not store.committed_batches(spark, f"{out}/start"):
+        first = store.latest_per_key(read_table(spark, data_dir, "alert_docs"), ["patient_id"], F.struct("timestamp"), ALERT_COLUMNS[1:])
+        store.write_documents(first, writer)
+        store.append_changes(first, f"{out}/start", 0)
+    jobs.run_until_caught_up(jobs.stream_patient_status(*_feed_streams(spark, data_dir), f"{out}/records", checkpoint, writer_factory=writer))
+    return None if writer_factory else spark.read.schema(ALERT_SCHEMA).json(folder, pathGlobFilter="doc-*.json")
 
 
 def stream_critical_notifications(spark: SparkSession, data_dir: str, root: str | None = None,

@@ -1,30 +1,22 @@
-"""A keyed document store on plain Parquet, upserted once per micro-batch.
-
-Parquet has no MERGE, so the store is merge-on-read:
-
-* each micro-batch appends only the documents it changes to
-  `<root>/delta/batch_id=<id>`, once: a replayed batch keeps its committed
-  folder, and the write costs the batch, not the store;
-* readers take, per key, the greatest document by the store's order over the
-  newest committed base snapshot and the deltas after it;
-* every `compact_every` batches a new base `<root>/base_<id>` is written from
-  that merge and committed by Spark's `_SUCCESS` marker; a half-written base
-  is ignored, so a failure never loses documents.
-
-Reading merges with a per-key `max_by`, which reduces before the shuffle.
-Listing goes through Hadoop's FileSystem, so the same code works on any storage
-the cluster mounts.
+"""Documents by key: every micro-batch appends what it changed, and readers take the newest of each key.
+
+A batch writes `<root>/batch_id=<id>` once, so a replayed batch changes nothing. Reading
+reduces each key with `max_by` before the shuffle. Applications outside read a document
+database, which `write_documents` keeps current through a writer of their choice.
 """
 
 from __future__ import annotations
 
+import json
+import os
+from collections.abc import Callable
+from urllib.parse import quote, unquote, urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BASE_PREFIX = "base_"
-DELTA_DIR = "delta"
-COMPACT_EVERY = 20
+from riskpulse.operators.sequence import latest_per_key
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -35,80 +27,30 @@ def hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
-def committed_folders(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> list[int]:
-    """Numbers of the folders `<prefix><number>` that finished committing, ascending."""
+def committed_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the folders `batch_id=<number>` that finished committing, ascending."""
     fs, hroot, jvm = hadoop_path(spark, folder)
     if not fs.exists(hroot):
         return []
-    ids = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                ids.append(int(name[len(prefix):]))
-    return sorted(ids)
-
-
-def committed_bases(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids of the base snapshots that finished committing, ascending."""
-    return committed_folders(spark, root, BASE_PREFIX)
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose changes finished committing, ascending."""
-    return committed_folders(spark, f"{root.rstrip('/')}/{DELTA_DIR}")
+    names = [s.getPath() for s in fs.listStatus(hroot) if s.getPath().getName().startswith("batch_id=")]
+    return sorted(int(p.getName().partition("=")[2]) for p in names if fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
 
 
 def append_changes(docs: DataFrame, root: str, batch_id: int) -> None:
     """Store the documents a batch changes, once per batch id (a replay keeps the first commit)."""
     from riskpulse.sources.tables import write_once
-    write_once(docs, f"{root.rstrip('/')}/{DELTA_DIR}/batch_id={batch_id}")
-
-
-def seed(docs: DataFrame, root: str) -> None:
-    """Give a new store the documents it starts with, as the base before its first batch."""
-    from riskpulse.sources.tables import write_once
-    write_once(docs, f"{root.rstrip('/')}/{BASE_PREFIX}-1")
-
+    write_once(docs, f"{root}/batch_id={batch_id}")
 
-def read_store(spark: SparkSession, root: str, schema: T.StructType, key: str,
-               order: list[Column] | None = None, as_of: int | None = None) -> DataFrame:
-    """Current documents: per key, the greatest by `order` (then the later batch).
 
-    `order` lists columns of the documents; without it the later batch wins.
-    `as_of` limits the view to batches up to and including that id.
-    """
-    root = root.rstrip("/")
-    bases = [b for b in committed_bases(spark, root) if as_of is None or b <= as_of]
-    parts = []
-    if bases:
-        parts.append(spark.read.schema(schema).parquet(f"{root}/{BASE_PREFIX}{bases[-1]}")
-                     .withColumn("_batch", F.lit(bases[-1]).cast("long")))
-    batches = [b for b in committed_batches(spark, root)
-               if (not bases or b > bases[-1]) and (as_of is None or b <= as_of)]
-    if batches:
-        with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-        deltas = spark.read.schema(with_batch).parquet(f"{root}/{DELTA_DIR}") \
-            .where(F.col("batch_id").isin(batches))
-        parts.append(deltas.withColumnRenamed("batch_id", "_batch"))
-    if not parts:
+def current_documents(spark: SparkSession, root: str, schema: T.StructType, key: str, order: list[Column] | None = None) -> DataFrame:
+    """Per key, the greatest document by `order` (columns of the documents), then of the latest batch."""
+    if not committed_batches(spark, root):
         return spark.createDataFrame([], schema)
-    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    rank = F.struct(*(order or []), F.col("_batch"))
-    others = [f.name for f in schema.fields if f.name != key]
-    latest = both.groupBy(key).agg(F.max_by(F.struct(*others), rank).alias("_doc"))
-    return latest.select(key, *[F.col(f"_doc.{c}").alias(c) for c in others])
-
-
-def compact(spark: SparkSession, root: str, batch_id: int, schema: T.StructType, key: str,
-            order: list[Column] | None = None, every: int = COMPACT_EVERY) -> None:
-    """Every `every` batches, write the merged store as a new base snapshot."""
-    if every and (batch_id + 1) % every == 0 and batch_id not in committed_bases(spark, root):
-        merged = read_store(spark, root, schema, key, order, as_of=batch_id)
-        merged.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BASE_PREFIX}{batch_id}")
+    changes = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(root)
+    return latest_per_key(changes, [key], F.struct(*(order or []), "batch_id"), [f.name for f in schema.fields if f.name != key])
 
 
-def write_documents(documents: DataFrame, writer_factory, key: str = "patient_id") -> None:
+def write_documents(documents: DataFrame, writer_factory: Callable, key: str = "patient_id") -> None:
     """Hand each partition's documents to an external store, keyed by `key`.
 
     `writer_factory()` runs once per partition on the executor and returns an
@@ -126,3 +68,25 @@ def write_documents(documents: DataFrame, writer_factory, key: str = "patient_id
             writer.close()
 
     documents.repartition(key).foreachPartition(write_partition)
+
+
+class FolderDocuments:
+    """A document store in a folder that all executors mount: one JSON file for each document id.
+
+    A file is replaced by renaming a finished one, so readers never see half a document.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = unquote(urlparse(folder).path)
+        if urlparse(folder).scheme not in ("", "file"):
+            raise ValueError(f"{folder} is not a mounted folder")
+        os.makedirs(self.folder, exist_ok=True)
+
+    def upsert(self, key: str, document: dict) -> None:
+        path = os.path.join(self.folder, f"doc-{quote(key, safe='')}.json")
+        with open(f"{path}.{os.getpid()}.tmp", "w", encoding="utf-8") as out:
+            json.dump(document, out)
+        os.replace(out.name, path)
+
+    def close(self) -> None:
+        """Nothing stays open between documents."""

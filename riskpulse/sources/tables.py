@@ -7,7 +7,7 @@ read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskpulse.config import run_folder
@@ -79,7 +79,17 @@ def publish_table(df: DataFrame, name: str) -> DataFrame:
     return snapshot
 
 
-def write_once(df: DataFrame, path: str) -> None:
+def bucket_of(column: str, buckets: int) -> Column:
+    """The partition, from 0, in which a table with `buckets` partitions by hash keeps a value."""
+    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+
+
+def distinct_values(df: DataFrame, value: Column) -> list:
+    """The values of a column that has few of them, such as `bucket_of`."""
+    return [r[0] for r in df.select(value).distinct().collect()]
+
+
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write `df` to `path` unless an earlier attempt already committed it.
 
     Used for one folder per micro-batch: a replayed batch whose output was
@@ -90,4 +100,4 @@ def write_once(df: DataFrame, path: str) -> None:
     fs, hpath, jvm = hadoop_path(df.sparkSession, path)
     if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
         return
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(path)

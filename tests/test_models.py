@@ -90,3 +90,13 @@ def test_extreme_amounts_are_anomalies_and_published_scores_agree(spark, data_ro
     assert agree >= 0.99 * compared.count()
     low, high = scores.agg(F.min("FraudProbability"), F.max("FraudProbability")).first()
     assert 0 <= low <= high <= 1
+
+
+def test_forest_does_not_depend_on_stored_partitions(spark):
+    import random
+    from riskpulse.models.random_forest import train_random_forest
+    rnd = random.Random(3)
+    rows = [([rnd.random(), rnd.random()], int(rnd.random() < 0.2)) for _ in range(2000)]
+    forests = [train_random_forest(spark.createDataFrame(rows, "features array<double>, FraudLabel int").repartition(n), trees=5).toDebugString.split("\n", 1)[1]
+               for n in (3, 11)]
+    assert forests[0] == forests[1]

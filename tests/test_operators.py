@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskpulse.operators.accounts import burst_counts, count_per_account
 from riskpulse.operators.metrics import running_totals_desc
-from riskpulse.operators.quantiles import approx_percentile, exact_percentile, values_at_ranks
+from riskpulse.operators.quantiles import BINS, approx_percentile, exact_percentile
 from riskpulse.operators.sequence import max_before, previous_in_order
 
 
@@ -25,23 +25,22 @@ def _continuous(values, q):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-def test_exact_percentile_bracketing_matches_sorting(spark):
+@pytest.mark.parametrize("bins", [2, 50, BINS])
+def test_exact_percentile_matches_sorting(spark, bins):
     rnd = random.Random(7)
-    values = [round(rnd.lognormvariate(4, 1.2), 2) for _ in range(20000)] + [5.0] * 3000 + [None, float("nan")]
+    values = [round(rnd.lognormvariate(4, 1.2), 2) for _ in range(5000)] + [5.0] * 3000 + [None, float("nan")]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     clean = [v for v in values if v is not None and v == v]
     for q in (0.0, 0.5, 0.98, 1.0):
-        n, small = exact_percentile(df, "x", q)
-        _, bracketed = exact_percentile(df, "x", q, small_input=0, max_fetch=500, accuracy=200)
-        assert n == len(clean)
-        assert small == pytest.approx(_continuous(clean, q), rel=1e-12)
-        assert bracketed == pytest.approx(_continuous(clean, q), rel=1e-12)
+        n, got = exact_percentile(df, "x", q, bins)
+        assert n == len(clean) and got == pytest.approx(_continuous(clean, q), rel=1e-12)
 
 
-def test_values_at_ranks_with_heavy_ties(spark):
-    values = [1.0] * 5000 + [2.0] * 5000 + [3.0]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    assert values_at_ranks(df, len(values), [0, 4999, 5000, 10000], max_fetch=1, accuracy=50) == [1.0, 1.0, 2.0, 3.0]
+def test_exact_percentile_of_extreme_values(spark):
+    values = [-1.7e308, -5e-324, -0.0, 0.0, 5e-324, 1e-300, 1.0, 1.0 + 2**-52, 1e300, 1.7e308]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for i in range(len(values)):
+        assert exact_percentile(df, "x", i / (len(values) - 1)) == (len(values), pytest.approx(values[i], rel=1e-15, abs=0))
 
 
 def test_approx_percentile_rank_bound(spark):
@@ -116,10 +115,10 @@ def test_running_totals_bucketed_equals_single_window(spark):
 @given(values=st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6), st.sampled_from([0.0, 7.5, float("nan")])),
                        min_size=1, max_size=400),
        q=st.sampled_from([0.0, 0.02, 0.5, 0.98, 1.0]))
-def test_bracketed_percentile_equals_sorting(spark, values, q):
+def test_percentile_of_any_values_equals_sorting(spark, values, q):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     clean = [v for v in values if v is not None and v == v]
-    n, got = exact_percentile(df, "x", q, small_input=0, max_fetch=16, accuracy=20)
+    n, got = exact_percentile(df, "x", q, 16)
     assert n == len(clean)
     if clean:
         assert got == pytest.approx(_continuous(clean, q), rel=1e-12, abs=1e-9)
@@ -191,3 +190,18 @@ def test_burst_counts_property(spark, events, hot):
         want = 0 if a is None or t is None else sum(
             1 for _, b, u in rows if b == a and u is not None and t - timedelta(seconds=300) <= u <= t)
         assert got[tid] == want
+
+
+def test_ordered_ranges_split_one_key(spark):
+    from riskpulse.operators.sequence import in_ranges, previous_in_order
+    df = spark.createDataFrame([("k", i, i % 3) for i in range(4000)] + [("other", 1, 9)], "k string, at long, v long").repartition(5)
+    # So few rows would otherwise be put into one partition.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranged = in_ranges(df, ["k"], F.struct("at"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    sizes = [r["count"] for r in ranged.where("k = 'k'").groupBy("_range").count().collect()]
+    assert len(sizes) > 4 and max(sizes) < 1500
+    found = previous_in_order(ranged, ["k"], F.struct("at"), F.col("_range"), "v", "before").collect()
+    assert {(r["k"], r["at"]): r["before"] for r in found} == {("k", i): (i - 1) % 3 if i else None for i in range(4000)} | {("other", 1): None}

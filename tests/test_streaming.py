@@ -173,7 +173,7 @@ def test_documents_reach_an_external_writer(spark, scratch):
                                  "timestamp": None}
 
 
-def test_merge_on_read_store_with_compaction(spark, scratch):
+def test_store_keeps_the_greatest_document_of_each_key(spark, scratch):
     import random
     from pyspark.sql import types as T
     from riskpulse.sources import store
@@ -183,19 +183,34 @@ def test_merge_on_read_store_with_compaction(spark, scratch):
     order = [F.col("ts").isNotNull(), F.coalesce(F.col("ts"), F.lit(""))]
     rnd = random.Random(9)
     expected = {}
-    for batch_id in range(7):
+    assert store.current_documents(spark, root, schema, "k", order).collect() == []
+    for batch_id in range(4):
         rows = [(rnd.choice("abcdef"), rnd.choice([None, "t1", "t2", "t3"]), batch_id * 100 + i) for i in range(6)]
         rows = list({r[0]: r for r in rows}.values())
         store.append_changes(spark.createDataFrame(rows, schema), root, batch_id)
-        store.compact(spark, root, batch_id, schema, "k", order, every=3)
+        # A repeated batch keeps what it stored first.
+        store.append_changes(spark.createDataFrame([("a", "t9", -1)], schema), root, batch_id)
         for k, ts, v in rows:
             old = expected.get(k)
             if old is None or (ts is not None, ts or "") >= (old[0] is not None, old[0] or ""):
                 expected[k] = (ts, v)
-        got = {r["k"]: (r["ts"], r["v"]) for r in store.read_store(spark, root, schema, "k", order).collect()}
+        got = {r["k"]: (r["ts"], r["v"]) for r in store.current_documents(spark, root, schema, "k", order).collect()}
         assert got == expected, batch_id
-    assert store.committed_bases(spark, root) == [2, 5]
-    # A base without its commit marker (a failed compaction) is not read.
-    os.makedirs(os.path.join(root, "base_6"))
-    got = {r["k"]: (r["ts"], r["v"]) for r in store.read_store(spark, root, schema, "k", order).collect()}
-    assert got == expected
+
+
+def test_a_batch_reads_only_thresholds_of_its_patients(spark, scratch):
+    thr, out = _folder(scratch, "thresholds"), _folder(scratch, "out")
+    _append(spark, thr, [_message("thresholds", i, {"patient_id": f"p{i}", "max_heart_rate": 100 + i, "min_spo2": 90}) for i in range(200)])
+    jobs.run_until_caught_up(jobs.materialize_thresholds(read_feed_stream(spark, thr), f"{out}/t", f"{out}/ck"))
+    readings = spark.createDataFrame([("p7",), ("p7",), ("nobody",)], "patient_id string")
+    some = jobs.read_thresholds_table(spark, f"{out}/t", readings)
+    assert 1 <= some.count() < 40 and some.where("patient_id = 'p7'").first()["max_heart_rate"] == 107
+    assert jobs.read_thresholds_table(spark, f"{out}/t").count() == 200
+
+
+def test_document_store_starts_with_stored_documents_and_resumes(spark, scratch, data_root):
+    from riskpulse.plans import streams
+    data_dir, root = os.path.join(data_root, "sf0.001"), _folder(scratch, "documents")
+    first = streams.stream_alerts_to_document_store(spark, data_dir, root).collect()
+    assert_same_rows(streams.stream_alerts_to_document_store(spark, data_dir, root).collect(), first)
+    assert {r["patient_id"] for r in first} >= {r["patient_id"] for r in spark.read.parquet(f"{data_dir}/alert_docs.parquet").collect()}
