@@ -35,7 +35,8 @@ KINDS = ("assign", "access", "hex", "random")
 LEAST_LENGTH = 20
 FALSE_SHARE = 0.05
 BINS = 50
-LEAST_IN_BAND = 20
+#: Strings that every band is taken to have beside its own: random ones at all p-values, others near 0.
+PRIOR = np.array([22.0, 12.0] + [2.0] * (BINS - 2))
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
@@ -103,20 +104,16 @@ def _scan(texts: list[str]) -> dict:
 def cuts(histogram: dict[str, np.ndarray], false_share: float = FALSE_SHARE) -> dict[str, float]:
     """For each band, the p-value from which strings count as random.
 
-    `histogram` holds the counts of `BINS` equal bins of p-values. A band with
-    under `LEAST_IN_BAND` strings is too small for an estimate and takes the plain
-    cut of 0.05. A band whose upper half is empty has no random strings (cut above 1).
+    `histogram` holds the counts of `BINS` equal bins of p-values. `PRIOR` is added to
+    each band: it sets the cut of one with few strings and hardly moves that of others.
     """
     out = {}
     for band, counts in histogram.items():
-        if counts.sum() < LEAST_IN_BAND:
-            out[band] = 0.05
-            continue
+        counts = counts + PRIOR
         per_bin = counts[BINS // 2:].sum() / (BINS - BINS // 2)
         above = np.cumsum(counts[::-1])[::-1]
         expected = per_bin * np.arange(BINS, 0, -1)
-        good = np.flatnonzero(above - expected <= false_share * above) if per_bin else []
-        out[band] = float(good[0]) / BINS if len(good) else 2.0
+        out[band] = float(np.flatnonzero(above - expected <= false_share * above)[0]) / BINS
     return out
 
 

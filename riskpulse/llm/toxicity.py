@@ -6,7 +6,8 @@ terms present, so two terms that are harmless alone can count together. Terms
 are the text's distinct words, and word beginnings with how often they occur
 (once, twice, four times and so on), so that inflected and compound forms add up.
 They are hashed to a fixed number of buckets: the model has a fixed size whatever
-the corpus. Terms as common among clean texts as among toxic ones get no weight.
+the corpus. Terms as common among clean texts as among toxic ones get no weight, unless
+they tell in a pair.
 
 The model is fitted in numpy on a bounded sample of labelled rows
 (`MAX_LABELLED`) and broadcast; scoring is one pass over the corpus without a
@@ -28,6 +29,8 @@ from riskpulse.llm.hashing import Words, mix
 BUCKETS = 1 << 18
 MAX_LABELLED = 10_000
 MAX_TERMS = 4096
+PAIRED_TERMS = 1024         # the most frequent terms, whose pairs are all looked at
+PAIR_SCORE = 7.0            # so many deviations are not due to chance among half a million pairs
 STEM_BYTES = 6
 REPEATS = (1, 2, 4, 8)
 THRESHOLD = 0.7
@@ -103,7 +106,8 @@ def fit(texts_terms: list[np.ndarray], labels: np.ndarray, factors: int = 4, epo
     held = np.arange(len(labels)) % 5 == 4
     if len(set(labels[held].tolist())) < 2 or len(set(labels[~held].tolist())) < 2:
         held[:] = False
-    used = _telling_terms([t for t, h in zip(texts_terms, held) if not h], labels[~held], least_score)
+    learned = [t for t, h in zip(texts_terms, held) if not h]
+    used = np.union1d(_telling_terms(learned, labels[~held], least_score), _telling_pairs(learned, labels[~held]))
     slot[used] = np.arange(1, len(used) + 1)
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(slot, np.zeros(len(used) + 1), rng.normal(0, 0.01, (len(used) + 1, factors)),
@@ -154,6 +158,31 @@ def _telling_terms(texts_terms: list[np.ndarray], labels: np.ndarray, least_scor
     return np.sort(best[score[best] >= min(least_score, score.max())])
 
 
+def _telling_pairs(texts_terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """The terms of pairs whose share of positive texts is not what their two terms alone suggest.
+
+    Up to `MAX_TERMS` / 2 pairs, the most telling first.
+    """
+    seen = np.bincount(np.concatenate([np.zeros(0, np.int64), *texts_terms]), minlength=BUCKETS)
+    frequent = np.sort(np.argsort(-seen, kind="stable")[:PAIRED_TERMS])
+    frequent = frequent[(seen[frequent] > 0) & (seen[frequent] < len(labels))]
+    column = np.full(BUCKETS, -1)
+    column[frequent] = np.arange(len(frequent))
+    present = np.zeros((len(labels), len(frequent)), np.float32)
+    for row, own in zip(present, texts_terms):
+        places = column[own]
+        row[places[places >= 0]] = 1
+    centred = present - present.mean(0)
+    # Sums over texts of (label - share) * (first - mean) * (second - mean), in deviations of chance.
+    away = (labels - labels.mean()).astype(np.float32)
+    joint = (centred * away[:, None]).T @ centred
+    chance = np.sqrt((centred ** 2 * (away ** 2)[:, None]).T @ centred ** 2)
+    score = np.triu(np.abs(joint) / (chance + 1.0), 1)
+    best = np.argsort(-score, axis=None, kind="stable")[:MAX_TERMS // 2]
+    best = best[score.flat[best] >= PAIR_SCORE]
+    return np.unique(frequent[np.concatenate(np.unravel_index(best, score.shape))])
+
+
 def _best_cut(z: np.ndarray, labels: np.ndarray) -> float:
     """The margin, midway between two neighbours, above which predicting 1 has the best F1."""
     order = np.argsort(-z, kind="stable")

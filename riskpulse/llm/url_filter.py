@@ -1,15 +1,15 @@
 """Url filtering by rules, and by a tree of path templates where no rule fits.
 
-Each host has a tree of path prefixes in which variable segments (numbers, long
-slugs) are wildcards. Pages that a rule judges are the labelled examples. Sibling
-branches whose share of blocked pages does not differ significantly from their
-parent's are merged: they share their counts, so a branch without labels of its
-own is judged like the siblings it cannot be told apart from. A template's purity
-is the blocked share of its labelled pages, smoothed towards its parent's purity
-from the root of the tree down; the root is smoothed towards all hosts' share.
-
-All of it is DataFrame expressions: the pages are reduced to distinct templates
-by a partial aggregation before any shuffle, and judged templates are joined back.
+Each host has a tree of path prefixes. A segment that few of the host's pages share,
+in a place where they show many different ones, is variable and becomes a wildcard.
+Pages that a rule judges are the labelled examples. Sibling branches with labels of their
+own are merged where their shares of blocked pages do not differ significantly from their
+parent's. A template's purity is the blocked share of its labelled pages, smoothed from the
+root of the tree down. A template is rejected for labels in its own branch or one merged
+with it; pages without labelled relatives are allowed.
+
+All of it is DataFrame expressions. Counts are reduced before any shuffle, and joins back
+to the pages spread busy hosts and templates over many tasks.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskpulse.llm.batches import stored
+from riskpulse.operators.joins import join_per_key
 
 #: (verdict, host and path prefix)
 RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
 SMOOTHING = 5.0
 REJECT_FROM = 0.9
 SIMILAR_Z = 2.0
-DEPTH = 8
+#: In a place with at least so many different segments, only those in at least this share of pages are kept.
+MANY_SEGMENTS, KEPT_SHARE = 10, 0.01
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _PARTS = r"(?s)^.*?://([^/?#]*+)([^?#]*+)"
@@ -50,19 +52,32 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return rule, verdict
 
 
-def template_of(path: Column) -> Column:
-    """The path's segments with variable ones as `*`; those beyond `DEPTH` count as one `**`."""
-    segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    general = F.transform(F.slice(segments, 1, DEPTH), lambda s: F.when(
-        s.rlike("[0-9]") | (F.length(s) > 24), F.concat(F.lit("*"), F.regexp_extract(s, r"\.[a-z]{2,5}$", 0))).otherwise(s))
-    return F.when(F.size(segments) > DEPTH, F.concat(general, F.array(F.lit("**")))).otherwise(general)
+def with_templates(pages: DataFrame) -> DataFrame:
+    """`pages` (host, path) with `template`: the segments of the path, variable ones as `*`."""
+    segments = F.filter(F.split("path", "/"), lambda s: s != "")
+    placed = F.transform(segments, lambda s, i: F.concat(i.cast("string"), F.lit("/"), s))
+    pages = pages.withColumn("placed", placed)
+    counts = (pages.select("host", F.explode("placed").alias("segment")).groupBy("host", "segment").agg(F.count(F.lit(1)).alias("pages"))
+              .withColumn("place", F.substring_index("segment", "/", 1)))
+    places = counts.groupBy("host", "place").agg(F.sum("pages").alias("all"), F.count(F.lit(1)).alias("different"))
+    # At most 1 / KEPT_SHARE segments of a place are kept, so a host's list is short.
+    kept = (F.col("different") < MANY_SEGMENTS) | (F.col("pages") >= KEPT_SHARE * F.col("all"))
+    common = counts.join(places, ["host", "place"]).where(kept)
+    fixed = common.groupBy("host").agg(F.collect_list("segment").alias("fixed"))
+    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).join(fixed, "host", "left")
+    joined = join_per_key(pages, hosts, ["host"], "host_pages")
+    template = F.transform("placed", lambda s: F.when(F.array_contains("fixed", s), F.regexp_extract(s, "(?s)^[0-9]+/(.*)$", 1)).otherwise("*"))
+    return joined.withColumn("template", template).drop("placed", "fixed", "host_pages")
 
 
 def judge_templates(pages: DataFrame) -> DataFrame:
-    """(host, template, purity) for each template, from pages with host, template and verdict (null: unlabelled)."""
+    """(host, template, pages, purity) for each template, from pages with host, template and verdict (null: unlabelled).
+
+    The purity is null where neither the template's branch nor one merged with it has labels.
+    """
     leaves = stored(pages.groupBy("host", "template").agg(
-        F.count("verdict").alias("labelled"), F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked")), "templates")
-    overall = leaves.agg((F.sum("blocked") + 1) / (F.sum("labelled") + 2)).first()[0]
+        F.count(F.lit(1)).alias("pages"), F.count("verdict").alias("labelled"),
+        F.count(F.when(F.col("verdict") == "block", 1)).alias("blocked")), "templates")
     prefixes = F.transform(F.sequence(F.lit(0), F.size("template")), lambda k: F.slice("template", 1, k))
     paths = leaves.select("host", "template", F.explode(prefixes).alias("prefix"), "labelled", "blocked")
     nodes = (paths.groupBy("host", "prefix").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
@@ -70,28 +85,29 @@ def judge_templates(pages: DataFrame) -> DataFrame:
     above = nodes.select("host", F.col("prefix").alias("parent"), (F.col("blocked") / F.greatest("labelled", F.lit(1))).alias("share"))
     expected = F.col("labelled") * F.col("share")
     alike = F.abs(F.col("blocked") - expected) <= SIMILAR_Z * F.sqrt(expected * (1 - F.col("share"))) + 0.5
-    branches = nodes.join(above, ["host", "parent"]).withColumn("alike", alike)
+    branches = nodes.join(above, ["host", "parent"]).withColumn("alike", alike & (F.col("labelled") > 0))
     merged = branches.where("alike").groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
     counts = (branches.join(merged, ["host", "parent"], "left").select(
         "host", "prefix", F.when(F.col("alike"), F.col("all_labelled")).otherwise(F.col("labelled")).alias("labelled"),
         F.when(F.col("alike"), F.col("all_blocked")).otherwise(F.col("blocked")).alias("blocked"))
         .unionByName(nodes.where(F.size("prefix") == 0).select("host", "prefix", "labelled", "blocked")))
-    down = F.aggregate(F.array_sort(F.collect_list(F.struct(F.size("prefix").alias("depth"), "labelled", "blocked"))), F.lit(float(overall or 0.5)),
-                       lambda p, node: (node["blocked"] + SMOOTHING * p) / (node["labelled"] + SMOOTHING))
-    return paths.select("host", "template", "prefix").join(counts, ["host", "prefix"]).groupBy("host", "template").agg(down.alias("purity"))
+    steps = F.array_sort(F.collect_list(F.struct(F.size("prefix").alias("depth"), "labelled", "blocked")))
+    down = F.aggregate("steps", F.lit(0.5), lambda p, node: (node["blocked"] + SMOOTHING * p) / (node["labelled"] + SMOOTHING))
+    judged = paths.select("host", "template", "prefix").join(counts, ["host", "prefix"]).groupBy("host", "template").agg(steps.alias("steps"))
+    purity = F.when(F.element_at("steps", -1)["labelled"] > 0, down).alias("purity")
+    return judged.select("host", "template", purity).join(leaves.select("host", "template", "pages"), ["host", "template"])
 
 
 def filter_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict and the template's purity (null where a rule decides).
 
-    Null urls and those without `://` have an empty host and path. Repeated rows are
-    judged alike and all counted.
+    Null urls and those without `://` have an empty host and path, and are allowed as no
+    rule or label is about them. Repeated rows are judged alike and all counted.
     """
     host, path = host_of(F.col(url_col)), path_of(F.col(url_col))
     parsed = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    parsed = parsed.select("*", rule.alias("rule"), verdict.alias("verdict"), template_of(F.col("path")).alias("template"))
-    purity = judge_templates(parsed)
+    parsed = with_templates(parsed.select("*", rule.alias("rule"), verdict.alias("verdict")))
     decided = F.coalesce("verdict", F.when(F.col("purity") >= REJECT_FROM, "block").otherwise("allow"))
-    return (parsed.join(purity, ["host", "template"], "left")
+    return (join_per_key(parsed, judge_templates(parsed), ["host", "template"], "pages")
             .select("page_id", "host", "path", "rule", decided.alias("verdict"), F.when(F.col("rule").isNull(), F.col("purity")).alias("purity")))
