@@ -62,7 +62,7 @@ def with_templates(pages: DataFrame) -> DataFrame:
     places = counts.groupBy("host", "place").agg(F.sum("pages").alias("all"), F.count(F.lit(1)).alias("different"))
     # At most 1 / KEPT_SHARE segments of a place are kept, so a host's list is short.
     kept = (F.col("different") < MANY_SEGMENTS) | (F.col("pages") >= KEPT_SHARE * F.col("all"))
-    common = counts.join(places, ["host", "place"]).where(kept)
+    common = join_per_key(counts, places, ["host", "place"], "different", "inner").where(kept)
     fixed = common.groupBy("host").agg(F.collect_list("segment").alias("fixed"))
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("host_pages")).join(fixed, "host", "left")
     joined = join_per_key(pages, hosts, ["host"], "host_pages")
