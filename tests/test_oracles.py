@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from riskpulse.plans import fraud, history, models, streams, timeline, vitals
+from riskpulse.plans import fraud, history, investigation, models, streams, timeline, vitals
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -62,6 +62,8 @@ CASES = [
     (vitals.vitals_reading_quality, vitals.READING_QUALITY_SQL),
     (models.review_lag, models.REVIEW_LAG_SQL),
     (vitals.threshold_change_impact, vitals.THRESHOLD_CHANGE_IMPACT_SQL),
+    (investigation.fraud_rings, investigation.FRAUD_RINGS_SQL),
+    (investigation.compromised_merchants, investigation.COMPROMISED_MERCHANTS_SQL),
     (timeline.patient_alert_timeline, timeline.PATIENT_ALERT_TIMELINE_SQL),
     (history.account_history_features, history.ACCOUNT_HISTORY_SQL),
     (streams.stream_alerts_to_document_store, streams.ALERT_DOCUMENTS_SQL),
