@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from riskpulse.config import checkpoint_root
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
