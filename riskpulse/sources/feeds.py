@@ -40,8 +40,11 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def read_topic(spark: SparkSession, topic: str, kafka_options: dict[str, str],
-               starting: str = "earliest") -> DataFrame:
-    """Subscribe to a broker topic. Security options (`kafka.*`) are passed through as given."""
+               starting: str = "latest") -> DataFrame:
+    """Subscribe to a broker topic. Security options (`kafka.*`) are passed through as given.
+
+    A new query starts with messages sent from then on; a resumed one where it stopped.
+    """
     return (spark.readStream.format("kafka").options(**kafka_options)
             .option("subscribe", topic).option("startingOffsets", starting).load())
 
