@@ -34,8 +34,8 @@ def _magnitude(v: Column) -> Column:
 
 def _counted(values: DataFrame, key: Column) -> list:
     """Number, lowest and highest of the values of each bin, in order."""
-    return (values.groupBy(key.alias("bin")).agg(F.count("v").alias("count"), F.min("v").alias("low"), F.max("v").alias("high"))
-            .orderBy("bin").collect())
+    bins = values.groupBy(key.alias("bin")).agg(F.count("v").alias("count"), F.min("v").alias("low"), F.max("v").alias("high"))
+    return sorted(bins.collect(), key=lambda b: b["bin"])
 
 
 def exact_percentile(df: DataFrame, column: str | Column, q: float, bins: int = BINS) -> tuple[int, float | None]:
