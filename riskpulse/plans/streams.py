@@ -168,8 +168,8 @@ def stream_critical_notifications(spark: SparkSession, data_dir: str, root: str
 def stream_alerts_as_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate readings against whatever thresholds are stored when each micro-batch runs.
 
-    The thresholds stream and the vitals stream run side by side, as in the
-    original program: no thresholds are loaded first and every stored version
+    The thresholds stream and the vitals stream run side by side:
+    no thresholds are loaded first and every stored version
     is joined, so early readings may be rated without limits.
     """
     thresholds = run_folder(spark, "thresholds")
