@@ -21,7 +21,7 @@ from riskpulse.schemas import ALERT_COLUMNS, ALERT_SCHEMA
 from riskpulse.sources import store
 from riskpulse.sources.feeds import publish, read_feed_stream
 from riskpulse.sources.tables import read_table, table_path
-from riskpulse.streaming import jobs
+from riskpulse.streaming import jobs, silence
 
 # Reference SQL (DuckDB dialect) for the final tables.
 MATERIALIZED_THRESHOLDS_SQL = f"""
@@ -63,6 +63,14 @@ UNION ALL SELECT patient_id, heart_rate, spo2, status, "timestamp" FROM alert_do
 WHERE patient_id NOT IN (SELECT patient_id FROM ({PATIENT_STATUS_SQL}))
 """
 
+SILENT_PATIENTS_SQL = f"""
+WITH r AS (SELECT a.patient_id, a.status, f."timestamp" AS sent_at, a."offset", a."partition"
+  FROM ({vitals.RATED_READINGS_SQL}) a JOIN vitals_feed f USING ("partition", "offset")),
+m AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY patient_id, sent_at ORDER BY "offset" DESC, "partition" DESC) = 1),
+s AS (SELECT patient_id, sent_at AS last_reading, lead(sent_at) OVER (PARTITION BY patient_id ORDER BY sent_at) AS resumed, status FROM m)
+SELECT * FROM s WHERE coalesce(resumed, (SELECT max("timestamp") FROM vitals_feed)) > last_reading + INTERVAL 24 HOUR
+"""
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A feed table read as a stream, spread over the cores before decoding.
@@ -165,6 +173,14 @@ def stream_critical_notifications(spark: SparkSession, data_dir: str, root: str
     return spark.read.parquet(out).select(decode_utf8("key").alias("key"), message.alias("m")).select("key", "m.*")
 
 
+def stream_silent_patients(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Raise an alarm once a patient's monitor has sent nothing for 24 hours; returns every silence with its last status."""
+    thresholds = store_thresholds(spark, data_dir, root)
+    log, checkpoint = _folders(spark, "silence_alarms", root)
+    jobs.run_until_caught_up(silence.stream_silence_alarms(_stream(spark, data_dir, "vitals_feed"), thresholds, log, checkpoint))
+    return silence.current_silences(spark, log, thresholds)
+
+
 def stream_alerts_as_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate readings against whatever thresholds are stored when each micro-batch runs.
 

@@ -68,6 +68,7 @@ CASES = [
     (history.account_history_features, history.ACCOUNT_HISTORY_SQL),
     (streams.stream_alerts_to_document_store, streams.ALERT_DOCUMENTS_SQL),
     (streams.stream_critical_notifications, streams.CRITICAL_NOTIFICATIONS_SQL),
+    (streams.stream_silent_patients, streams.SILENT_PATIENTS_SQL),
 ]
 
 
