@@ -617,6 +617,12 @@ def is_test_row(seed: int = 42, test_share_bound: int = 858993459) -> Column:
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") <= F.lit(test_share_bound)
 
 
+def classifier_features() -> Column:
+    """The classifier's inputs as an array: amount, amount over balance and logins; NULL where one is NULL or NaN."""
+    values = [nan_to_null("TransactionAmount"), amount_over_balance("TransactionAmount", "AccountBalance"), F.col("LoginAttempts").cast("double")]
+    return F.when(values[0].isNotNull() & values[1].isNotNull() & values[2].isNotNull(), F.array(*values))
+
+
 def classifier_rows(scored: DataFrame, seed: int = 42, test_share_bound: int = 858993459) -> DataFrame:
     """Feature vectors, label and the fixed hash split for the fraud classifier.
 
@@ -625,13 +631,9 @@ def classifier_rows(scored: DataFrame, seed: int = 42, test_share_bound: int = 8
     are at most `test_share_bound` (just under 0.2 * 2^32), so copies of an id
     share a side and the split does not depend on partitioning.
     """
-    amount = nan_to_null("TransactionAmount")
-    ratio = amount_over_balance("TransactionAmount", "AccountBalance")
-    logins = F.col("LoginAttempts").cast("double")
-    return (scored.where(amount.isNotNull() & ratio.isNotNull() & logins.isNotNull())
-            .select("TransactionID", F.array(amount, ratio, logins).alias("features"),
-                    F.col("FraudLabel").cast("int").alias("FraudLabel"),
-                    is_test_row(seed, test_share_bound).alias("is_test")))
+    rows = scored.select("TransactionID", classifier_features().alias("features"), F.col("FraudLabel").cast("int").alias("FraudLabel"),
+                         is_test_row(seed, test_share_bound).alias("is_test"))
+    return rows.where(F.col("features").isNotNull())
 
 
 def classifier_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from riskpulse.config import checkpoint_folder, run_folder
 from riskpulse.functions.messages import decode_utf8
 from riskpulse.plans import vitals
+from riskpulse.plans.ingest import landed_lines
 from riskpulse.schemas import ALERT_COLUMNS, ALERT_SCHEMA
 from riskpulse.sources import store
 from riskpulse.sources.feeds import publish, read_feed_stream
-from riskpulse.sources.tables import read_table, table_path
-from riskpulse.streaming import jobs, silence
+from riskpulse.sources.tables import read_table, read_transactions, table_path
+from riskpulse.streaming import fraud_alerts, jobs, silence
 
 # Reference SQL (DuckDB dialect) for the final tables.
 MATERIALIZED_THRESHOLDS_SQL = f"""
@@ -71,6 +72,21 @@ s AS (SELECT patient_id, sent_at AS last_reading, lead(sent_at) OVER (PARTITION
 SELECT * FROM s WHERE coalesce(resumed, (SELECT max("timestamp") FROM vitals_feed)) > last_reading + INTERVAL 24 HOUR
 """
 
+# Over the staged table and `landed`, the accepted lines of the landed files.
+FRAUD_ALERTS_SQL = """
+WITH l AS (SELECT *, CASE WHEN NOT isnan(TransactionAmount) THEN TransactionAmount END AS amt FROM landed WHERE TransactionID IS NOT NULL),
+h AS (SELECT TransactionID, AccountID, TransactionDate FROM bank_txns UNION SELECT TransactionID, AccountID, TransactionDate FROM l),
+busy AS (SELECT DISTINCT a.TransactionID, a.AccountID, a.TransactionDate FROM h a JOIN h b ON a.AccountID = b.AccountID
+  AND a.TransactionID <> b.TransactionID AND b.TransactionDate BETWEEN a.TransactionDate - INTERVAL 300 SECOND AND a.TransactionDate),
+s AS (SELECT l.TransactionID, l.AccountID,
+    CASE WHEN amt > (SELECT quantile_cont(TransactionAmount, 0.98) FROM bank_txns WHERE NOT isnan(TransactionAmount)) THEN 1 ELSE 0 END
+    + CASE WHEN LoginAttempts >= 3 THEN 1 ELSE 0 END + CASE WHEN amt > AccountBalance AND NOT isnan(AccountBalance) THEN 1 ELSE 0 END
+    + CASE WHEN busy.AccountID IS NOT NULL THEN 1 ELSE 0 END
+    + CASE WHEN hour(l.TransactionDate) >= 22 OR hour(l.TransactionDate) < 6 OR isodow(l.TransactionDate) >= 6 THEN 1 ELSE 0 END AS score
+  FROM l LEFT JOIN busy USING (TransactionID, AccountID, TransactionDate))
+SELECT TransactionID, AccountID, CAST(max(score) AS INTEGER) AS FraudScore FROM s WHERE score >= 3 GROUP BY ALL
+"""
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A feed table read as a stream, spread over the cores before decoding.
@@ -181,6 +197,14 @@ def stream_silent_patients(spark: SparkSession, data_dir: str, root: str | None
     return silence.current_silences(spark, log, thresholds)
 
 
+def stream_fraud_alerts(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Score transactions by all five rules while their files land; returns one alert per suspicious transaction."""
+    out, checkpoint = _folders(spark, "fraud_alerts", root)
+    lines, history = landed_lines(spark, data_dir, max_files), read_transactions(spark, data_dir)
+    jobs.run_until_caught_up(fraud_alerts.stream_fraud_alerts(lines, history, out, checkpoint))
+    return fraud_alerts.current_alerts(spark, out)
+
+
 def stream_alerts_as_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate readings against whatever thresholds are stored when each micro-batch runs.
 
