@@ -85,18 +85,20 @@ def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list
     return typed.select(*keep, *out)
 
 
-def payload_problem(value: str | Column, id_field: str = "patient_id") -> Column:
-    """Why a message cannot be rated, or NULL when it can.
+def payload_problems(df: DataFrame, value: str, keep: list[str], id_field: str = "patient_id") -> DataFrame:
+    """`keep` columns plus `reason`: why a message cannot be rated, or NULL when it can.
 
     'null_value' for a NULL value, 'bad_json' when the value is not valid UTF-8
     or not exactly one JSON object, 'no_patient_id' when the id is not a string.
+    Each payload is parsed once, below any filter on `reason` (see `decode_payload`).
     """
-    v = _col(value)
-    obj = payload_fields(decode_utf8(v), [id_field])
-    id_type = F.schema_of_variant(obj.getField(id_field))
-    return (F.when(v.isNull(), F.lit("null_value"))
-            .when(obj.isNull(), F.lit("bad_json"))
-            .when(F.coalesce(id_type, F.lit("")) != "STRING", F.lit("no_patient_id")))
+    text = F.when(F.spark_partition_id() >= 0, decode_utf8(value))
+    parsed = df.select(*keep, F.col(value).isNull().alias("_absent"), payload_fields(text, [id_field]).alias("_obj"))
+    id_type = F.schema_of_variant(F.col(f"_obj.{id_field}"))
+    reason = (F.when(F.col("_absent"), F.lit("null_value"))
+              .when(F.col("_obj").isNull(), F.lit("bad_json"))
+              .when(F.coalesce(id_type, F.lit("")) != "STRING", F.lit("no_patient_id")))
+    return parsed.select(*keep, reason.alias("reason"))
 
 
 def format_event_time(ts: str | Column) -> Column:

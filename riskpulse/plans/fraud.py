@@ -7,6 +7,8 @@ per-account counts) are computed over all rows, copies included.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,6 +166,11 @@ DEDUPLICATED_SQL = """
 SELECT *, CAST(count(*) AS BIGINT) AS copies FROM bank_txns GROUP BY ALL
 """
 
+QUALITY_SQL = " UNION ALL ".join(f"""
+SELECT '{f.name}' AS column_name, count(*) AS row_count, count(*) - count({f.name}) AS null_count,
+  count(*) FILTER (WHERE {nan}) AS nan_count, count(DISTINCT CASE WHEN NOT ({nan}) THEN {f.name} END) AS distinct_count FROM bank_txns
+""" for f in TRANSACTION_SCHEMA.fields for nan in [f"isnan({f.name})" if f.name in DOUBLE_COLUMNS else "false"])
+
 REPEATED_IDS_SQL = """
 WITH v AS (SELECT TransactionID, count(*) AS c FROM bank_txns
   GROUP BY TransactionID, AccountID, TransactionAmount, TransactionDate, TransactionType, Location, DeviceID,
@@ -442,23 +449,26 @@ def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("row_count") >= 2))
 
 
+def _column_profile(txns: DataFrame, name: str) -> DataFrame:
+    values = txns.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    missing = F.col("value").isNull()
+    nan = F.isnan("value") if name in DOUBLE_COLUMNS else F.lit(False)
+
+    def rows(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return values.agg(F.lit(name).alias("column_name"), rows(F.lit(True)).alias("row_count"), rows(missing).alias("null_count"),
+                      rows(~missing & nan).alias("nan_count"), F.count_if(~missing & ~nan).alias("distinct_count"))
+
+
 def transaction_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column: rows, NULLs, NaNs and distinct values (neither NULL nor NaN), one pass."""
+    """Per column: rows, NULLs, NaNs and distinct values (neither NULL nor NaN).
+
+    Each column is scanned by itself, which reads no byte twice, and its equal values are
+    counted before the shuffle. One aggregate over all columns would copy every row for each.
+    """
     txns = read_transactions(spark, data_dir)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for f in TRANSACTION_SCHEMA.fields:
-        c = F.col(f.name)
-        is_double = f.name in DOUBLE_COLUMNS
-        aggs.append(F.count_if(c.isNull()).alias(f"{f.name}__null"))
-        aggs.append((F.count_if(F.isnan(c)) if is_double else F.lit(0).cast("bigint")).alias(f"{f.name}__nan"))
-        aggs.append(F.count_distinct(nan_to_null(c) if is_double else c).alias(f"{f.name}__distinct"))
-    wide = txns.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col("_rows").alias("row_count"),
-                 F.col(f"{f.name}__null").alias("null_count"),
-                 F.col(f"{f.name}__nan").cast("bigint").alias("nan_count"),
-                 F.col(f"{f.name}__distinct").alias("distinct_count"))
-        for f in TRANSACTION_SCHEMA.fields])))
+    return reduce(DataFrame.unionByName, [_column_profile(txns, name) for name in TRANSACTION_COLUMNS])
 
 
 # ---------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskpulse.config import checkpoint_root, run_folder
-from riskpulse.functions.messages import decode_payload, encode_json, encode_utf8, payload_problem
+from riskpulse.functions.messages import decode_payload, encode_json, encode_utf8, payload_problems
 from riskpulse.functions.rules import CRITICAL, alert_status
 from riskpulse.operators.joins import join_small_side
 from riskpulse.operators.sequence import in_ranges, latest_per_key, max_before, previous_in_order
@@ -275,8 +275,7 @@ def decode_threshold_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vitals messages that cannot be rated, with the reason, to a quarantine table."""
     feed = read_feed(spark, table_path(data_dir, "vitals_feed"))
-    bad = feed.select("partition", "offset", payload_problem("value").alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    bad = payload_problems(feed, "value", ["partition", "offset"]).where(F.col("reason").isNotNull())
     return write_table(bad, run_folder(spark, "vitals_quarantine"))
 
 

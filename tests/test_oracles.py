@@ -32,6 +32,7 @@ CASES = [
     (fraud.extended_fraud_score, fraud.EXTENDED_SCORE_SQL),
     (fraud.deduplicate_transactions, fraud.DEDUPLICATED_SQL),
     (fraud.repeated_transaction_ids, fraud.REPEATED_IDS_SQL),
+    (fraud.transaction_quality_report, fraud.QUALITY_SQL),
     (fraud.scale_numeric, fraud.SCALED_SQL),
     (fraud.classifier_training_rows, fraud.TRAINING_ROWS_SQL),
     (vitals.decode_vitals_messages, vitals.DECODED_VITALS_SQL),

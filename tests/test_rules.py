@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskpulse.functions import rules
 from riskpulse.functions.features import amount_over_balance, days_since_last
-from riskpulse.functions.messages import decode_payload, payload_problem
+from riskpulse.functions.messages import decode_payload, payload_problems
 from riskpulse.operators.metrics import classification_report, confusion_matrix, roc_curve
 from riskpulse.operators.scoring import amount_cut, with_fraud_score
 from riskpulse.schemas import TRANSACTION_SCHEMA, VITALS_FIELDS
@@ -123,7 +123,7 @@ def test_zero_balance_can_raise_instead_of_null(spark):
 def test_payload_problems(spark):
     df = spark.createDataFrame([(None,), (b"nope",), (b'{"heart_rate":1}',), (b'{"patient_id":"a"}',)],
                                "value binary")
-    got = [r[0] for r in df.select(payload_problem("value")).collect()]
+    got = [r[0] for r in payload_problems(df, "value", []).collect()]
     assert got == ["null_value", "bad_json", "no_patient_id", None]
 
 
