@@ -175,7 +175,7 @@ def stream_alerts_to_document_store(spark: SparkSession, data_dir: str, root: st
         store.write_documents(first, writer)
         store.append_changes(first, f"{out}/start", 0)
     jobs.run_until_caught_up(jobs.stream_patient_status(*_feed_streams(spark, data_dir), f"{out}/records", checkpoint, writer_factory=writer))
-    return None if writer_factory else spark.read.schema(ALERT_SCHEMA).json(folder, pathGlobFilter="doc-*.json")
+    return None if writer_factory else store.FolderDocuments(folder).read(spark, ALERT_SCHEMA)
 
 
 def stream_critical_notifications(spark: SparkSession, data_dir: str, root: str | None = None,

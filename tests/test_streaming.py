@@ -214,3 +214,17 @@ def test_document_store_starts_with_stored_documents_and_resumes(spark, scratch,
     first = streams.stream_alerts_to_document_store(spark, data_dir, root).collect()
     assert_same_rows(streams.stream_alerts_to_document_store(spark, data_dir, root).collect(), first)
     assert {r["patient_id"] for r in first} >= {r["patient_id"] for r in spark.read.parquet(f"{data_dir}/alert_docs.parquet").collect()}
+
+
+def test_folder_documents_are_replaced_by_id_and_read_by_a_bounded_number_of_tasks(spark, scratch):
+    from riskpulse.schemas import ALERT_SCHEMA
+    from riskpulse.sources.store import FolderDocuments
+    documents = FolderDocuments(_folder(scratch, "documents"))
+    assert documents.read(spark, ALERT_SCHEMA).collect() == []
+    ids = [f"Ward {i}/é" for i in range(3000)]
+    for rate in (60, None):
+        for key in ids:
+            documents.upsert(key, {"patient_id": key, "heart_rate": rate, "spo2": 97, "status": "NORMAL", "timestamp": "t"})
+    found = documents.read(spark, ALERT_SCHEMA)
+    assert sorted(tuple(r) for r in found.collect()) == sorted((key, None, 97, "NORMAL", "t") for key in ids)
+    assert found.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
