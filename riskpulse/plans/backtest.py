@@ -49,7 +49,10 @@ def _size(rows: DataFrame) -> tuple[int, int]:
 
 
 def _area(rows: DataFrame, score: str) -> float | None:
-    return roc_curve(rows, score=score).agg(F.max("auc")).first()[0]
+    scored = rows.select("actual", score).persist()  # the curve reads its rows several times
+    area = roc_curve(scored, score=score).agg(F.max("auc")).first()[0]
+    scored.unpersist()
+    return area
 
 
 def backtest_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,3 +100,19 @@ def test_forest_does_not_depend_on_stored_partitions(spark):
     forests = [train_random_forest(spark.createDataFrame(rows, "features array<double>, FraudLabel int").repartition(n), trees=5).toDebugString.split("\n", 1)[1]
                for n in (3, 11)]
     assert forests[0] == forests[1]
+
+
+def test_grouped_rows_keep_every_row_and_what_tells_the_labels_apart(spark, monkeypatch):
+    from riskpulse.models import random_forest
+    rows = spark.range(20_000).select(
+        F.array(F.pmod(F.xxhash64("id"), F.lit(10_007)).cast("double"), (F.col("id") % 5).cast("double")).alias("features")) \
+        .withColumn("FraudLabel", ((F.col("features")[0] > 9_000) & (F.col("features")[1] >= 3)).cast("int")).persist()
+    values = rows.select(F.col("features").alias("_values"), F.col("FraudLabel").cast("double").alias("_label"))
+    groups = random_forest._grouped(values, 20_000, 32).persist()
+    assert groups.count() <= 2 * 32 * 5
+    counted, weighed = values.groupBy("_label").agg(F.count("_label")), groups.groupBy("_label").agg(F.sum("_weight"))
+    assert dict(weighed.collect()) == dict(counted.collect())
+    monkeypatch.setattr(random_forest, "SINGLE_ROWS", 1000)
+    model = random_forest.train_random_forest(rows, trees=5, max_depth=4, max_bins=128)
+    found = random_forest.predict(model, rows)
+    assert found.where(F.col("prediction") != F.col("FraudLabel")).count() < 20_000 / 128
