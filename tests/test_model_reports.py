@@ -6,7 +6,9 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskpulse.config import checkpoint_root
 from riskpulse.plans import fraud, ingest, models, streams
 from tests.conftest import assert_same_rows
 
@@ -71,3 +73,19 @@ def test_lenient_rows_hold_all_accepted_ones(spark, data_dir):
     every = ingest.read_transactions_csv(spark, data_dir).dropDuplicates(["file_name", "line_no"])
     staged = ingest.ingest_transaction_files(spark, data_dir)
     assert staged.count() and staged.select(*every.columns).exceptAll(every).isEmpty()
+
+
+def test_detectors_predict_only_the_compared_transactions(spark, data_root, monkeypatch):
+    predicted = []
+
+    def probabilities(model, rows):
+        predicted.append(rows.count())
+        return rows.withColumns({"FraudProbability": F.lit(0.5), "FraudPrediction": F.lit(0)})
+
+    monkeypatch.setattr(models, "saved_classifier", lambda *_: None)
+    monkeypatch.setattr(models, "_fit_on_reviews", lambda *_: (None, None))
+    monkeypatch.setattr(models, "with_fraud_probability", probabilities)
+    monkeypatch.setattr(models, "with_anomalies", lambda _, txns, inputs: inputs.withColumns({"AnomalyScore": F.lit(0.5), "Anomaly": F.lit(1)}))
+    checkpoint_root(spark)
+    rows = models.compare_fraud_detectors(spark, os.path.join(data_root, "sf0.001")).collect()
+    assert len(rows) == 4 and predicted == [rows[0]["compared"]] * 2
