@@ -10,10 +10,11 @@ and checksums. Tasks read blocks in parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,25 +29,60 @@ from riskpulse.llm.unit_cache import UnitCache
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 BLOCK_IDS = 1 << 19
+CACHED_UNITS = 400_000
+# An ASCII mark that starts a part of its own after a letter (an apostrophe may not). The letters left out
+# can end in a combining mark once normalised, which the next mark would join.
+MARK_AFTER_LETTER = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[^\W\d_\u0130\u0900-\u0fff\ufb1d-\ufb4f].)")
 
 
 class WordTokenizer:
-    """Ids of a tokenizer that drops white space, so that the parts between spaces are independent."""
+    """Ids of a tokenizer that drops white space, so that the parts between spaces are independent.
+
+    Most parts are words of letters, which the tokenizer never splits before it merges:
+    they go straight to its model. It encodes all others as texts of their own.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
         self._library = Tokenizer.from_file(path)
         self._library.encode_special_tokens = True
         self.width = "<u2" if self._library.get_vocab_size() <= 1 << 16 else "<u4"
-        self._cache = UnitCache(self._encode_units)
+        self._normal = (self._library.normalizer or normalizers.Sequence([])).normalize_str
+        self._split = self._library.pre_tokenizer.pre_tokenize_str
+        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._merge = self._library.model.tokenize
+        self._forms: dict[int, str] = {ord(" "): " "}
+        self._others: set[str] = set()
+        self._cache = UnitCache(self._encode_units, CACHED_UNITS)
+
+    def _learn(self, char: str) -> None:
+        """Note how the model takes a letter, or that `char` is none that the tokenizer always keeps in a word.
+
+        Outside the basic plane, and among the Korean letters that join into syllables, a
+        letter's normal form can depend on the one before it.
+        """
+        pair = self._normal(f"a{char}")
+        alone = char.isalpha() and char <= "\uffff" and not "\u1100" <= char <= "\u11ff"
+        if alone and self._split(pair) == self._as_bytes(pair):
+            self._forms[ord(char)] = self._as_bytes(self._normal(char))[0][0]
+        else:
+            self._others.add(char)
 
     def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self._library.encode_batch_fast(units, add_special_tokens=False)]
+        for char in set().union(*units) - self._others:
+            if ord(char) not in self._forms:
+                self._learn(char)
+        plain = [unit != "" and self._others.isdisjoint(unit) for unit in units]
+        words = " ".join(compress(units, plain)).translate(self._forms).split(" ")
+        of_words = ([token.id for token in self._merge(word)] for word in words)
+        rest = [unit for unit, is_plain in zip(units, plain) if not is_plain]
+        of_rest = (e.ids for e in self._library.encode_batch_fast(rest, add_special_tokens=False))
+        found = [next(of_words if is_plain else of_rest) for is_plain in plain]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian integers of `width`."""
-        flat, bounds = self._cache.ids([text.replace("\n", " ").split(" ") for text in texts])
+        flat, bounds = self._cache.ids([MARK_AFTER_LETTER.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in texts])
         return [np.append(flat[a:b], END_ID).astype(self.width).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
@@ -60,10 +96,9 @@ def _counted(tokens: DataFrame, width: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), width), minlength=len(counts))
-                more[:len(counts)] += counts
-                counts = more
+            more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), width), minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
         ids = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "count": pa.array(counts[ids])})
 

@@ -24,11 +24,11 @@ class _Codes(dict):
 class UnitCache:
     """`encode` turns a list of distinct units into (ids, lengths), ids of all units in a row.
 
-    It forgets all units once it holds more than `LIMIT`, which bounds its memory.
+    It forgets all units once it holds more than `limit`, which bounds its memory.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self._encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = LIMIT):
+        self._encode, self._limit = encode, limit
         self._clear()
 
     def _clear(self) -> None:
@@ -37,7 +37,7 @@ class UnitCache:
 
     def ids(self, texts_units: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and their bounds per text."""
-        if len(self._codes) > LIMIT:
+        if len(self._codes) > self._limit:
             self._clear()
         known = len(self._codes)
         codes = np.concatenate([np.zeros(0, np.int64), *(np.fromiter(map(self._codes.__getitem__, units), np.int64, len(units))

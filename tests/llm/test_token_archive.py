@@ -70,3 +70,31 @@ def test_archive_of_nothing(spark, scratch):
     path = f"{scratch}/archive-{uuid.uuid4().hex}"
     token_archive.write_archive(spark.createDataFrame([], "doc_id long, text string"), path)
     assert token_archive.read_archive(spark, path).collect() == []
+
+
+@needs_tokenizers
+def test_only_parts_that_are_no_plain_words_are_encoded_as_texts(monkeypatch):
+    tokenizer = token_archive.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], token_archive.TOKENIZER_FILE))
+    library, texts = tokenizer._library, []
+
+    class Watched:
+        def encode_batch_fast(self, units, **options):
+            texts.extend(units)
+            return library.encode_batch_fast(units, **options)
+
+    monkeypatch.setattr(tokenizer, "_library", Watched())
+    text = "Plain words, and Größe. ΣΑΣ! don't 12 plain"
+    assert np.frombuffer(tokenizer.encode([text])[0], tokenizer.width).tolist() == [
+        *library.encode(text, add_special_tokens=False).ids, token_archive.END_ID]
+    assert sorted(texts) == ["!", ",", ".", "12", "don't"]
+
+
+@needs_tokenizers
+def test_every_character_gives_the_library_ids_beside_letters_and_marks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_archive.TOKENIZER_FILE)
+    tokenizer = token_archive.WordTokenizer(path)
+    chars = [chr(c) for c in [*range(0x3400), *range(0xA000, 0xAD00), *range(0xD700, 0xD800), *range(0xF900, 0x10500), *range(0x1D400, 0x1D500)]]
+    texts = [f"x{c}y {c} {c}. '{c}! {c}'s, \u1100{c} \uac00{c}\u11a8 A{c}\u0301 {c}{c}," for c in chars]
+    expected = [e.ids for e in tokenizer._library.encode_batch_fast(texts, add_special_tokens=False)]
+    found = [np.frombuffer(ids, tokenizer.width).tolist()[:-1] for ids in tokenizer.encode(texts)]
+    assert [c for c, a, b in zip(chars, found, expected) if a != b] == []
