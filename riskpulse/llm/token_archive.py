@@ -14,10 +14,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain, compress
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ class WordTokenizer:
             self._others.add(char)
 
     def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        for char in set().union(*units) - self._others:
+        for char in set("".join(units)) - self._others:
             if ord(char) not in self._forms:
                 self._learn(char)
         plain = [unit != "" and self._others.isdisjoint(unit) for unit in units]
@@ -77,12 +78,17 @@ class WordTokenizer:
         of_words = ([token.id for token in self._merge(word)] for word in words)
         rest = [unit for unit, is_plain in zip(units, plain) if not is_plain]
         of_rest = (e.ids for e in self._library.encode_batch_fast(rest, add_special_tokens=False))
-        found = [next(of_words if is_plain else of_rest) for is_plain in plain]
-        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+        flat, lengths = [], []  # a list kept per unit would set off the garbage collector, which walks the whole cache
+        for is_plain in plain:
+            ids = next(of_words if is_plain else of_rest)
+            flat += ids
+            lengths.append(len(ids))
+        return np.array(flat, np.uint32), np.array(lengths, np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian integers of `width`."""
-        flat, bounds = self._cache.ids([MARK_AFTER_LETTER.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in texts])
+        spaced = pa.array([MARK_AFTER_LETTER.sub(r" \g<0>", text.replace("\n", " ")) for text in texts], pa.large_string())
+        flat, bounds = self._cache.ids_of_parts(pc.split_pattern(spaced, " "))
         return [np.append(flat[a:b], END_ID).astype(self.width).tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 

@@ -6,9 +6,11 @@ in a row. Words repeat, so each is encoded once and looked up afterwards.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 LIMIT = 200_000
 
@@ -37,20 +39,32 @@ class UnitCache:
 
     def ids(self, texts_units: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and their bounds per text."""
+        words = np.cumsum([0, *map(len, texts_units)])
+        return self._joined(self._numbers(chain.from_iterable(texts_units), words[-1]), words)
+
+    def ids_of_parts(self, texts_units: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """`ids` for texts that Arrow has split: each distinct unit is looked up once, however often it occurs."""
+        found = texts_units.values.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return self._joined(self._numbers(distinct, len(distinct))[found.indices.to_numpy()], texts_units.offsets.to_numpy())
+
+    def _numbers(self, units: Iterable[str], n: int) -> np.ndarray:
+        """The numbers of `n` units; new ones are encoded."""
         if len(self._codes) > self._limit:
             self._clear()
         known = len(self._codes)
-        codes = np.concatenate([np.zeros(0, np.int64), *(np.fromiter(map(self._codes.__getitem__, units), np.int64, len(units))
-                                                        for units in texts_units)])
+        codes = np.fromiter(map(self._codes.__getitem__, units), np.int64, n)
         if len(self._codes) > known:
             fresh = list(self._codes)[known:] if known < len(self._codes) // 2 else _last(self._codes, len(self._codes) - known)
             ids, lengths = self._encode(fresh)
             self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+        return codes
+
+    def _joined(self, codes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         lengths = self._starts[codes + 1] - self._starts[codes]
         ends = np.cumsum(lengths)
         places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._starts[codes] - ends + lengths, lengths)
-        words = np.cumsum([0, *map(len, texts_units)])
         return self._ids[places], np.concatenate([[0], ends])[words]
 
 

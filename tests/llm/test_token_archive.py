@@ -7,9 +7,11 @@ import uuid
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskpulse.llm import range_coder, token_archive
+from riskpulse.llm.unit_cache import UnitCache
 
 needs_tokenizers = pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="TOKENIZER_DIR names no folder")
 
@@ -98,3 +100,14 @@ def test_every_character_gives_the_library_ids_beside_letters_and_marks():
     expected = [e.ids for e in tokenizer._library.encode_batch_fast(texts, add_special_tokens=False)]
     found = [np.frombuffer(ids, tokenizer.width).tolist()[:-1] for ids in tokenizer.encode(texts)]
     assert [c for c, a, b in zip(chars, found, expected) if a != b] == []
+
+
+def test_each_distinct_part_of_a_batch_is_looked_up_once(monkeypatch):
+    cache, looked_up = UnitCache(lambda units: (np.array([ord(c) for unit in units for c in unit]), np.array([*map(len, units)]))), []
+    numbers = cache._numbers
+    monkeypatch.setattr(cache, "_numbers", lambda units, n: looked_up.extend(units) or numbers(units, n))
+    for texts in [["ab", "c", "ab", ""], [], ["c", "ab"]], [["d", "ab", "d"]], []:
+        looked_up.clear()
+        flat, bounds = cache.ids_of_parts(pa.array(texts, pa.list_(pa.large_string())))
+        assert ["".join(map(chr, flat[a:b])) for a, b in zip(bounds[:-1], bounds[1:])] == ["".join(units) for units in texts]
+        assert sorted(looked_up) == sorted({unit for units in texts for unit in units})
