@@ -19,19 +19,19 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskpulse.llm.batches import slices, stored, texts_of
-from riskpulse.llm.unit_cache import UnitCache
 
 SEQUENCE = 2048
 END_ID = 1
-WHOLE = 1 << 31
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+
 class ByteTokenizer:
     """Ids of the byte-level vocabulary, without special tokens."""
 
@@ -40,31 +40,45 @@ class ByteTokenizer:
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._one = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self._cache = UnitCache(self._encode_units)
-
-    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        one = self._one
-        found = [[WHOLE] if not u.strip(" ") or u[-1].isspace() or u.lstrip(" ")[0].isspace()
-                 else one(u[1:] if u[0] == " " else f" {u}") for u in units]
-        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
+        self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._sizes[[*ranks.values()]] = [*map(len, ranks)]
+
+    def _encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the parts in a row, each with a space before it, and how many each has, told by the bytes that the ids stand for."""
+        if not len(parts):
+            return np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(parts)], parts), pa.scalar(" ", parts.type))[0].as_py()
+        ids = np.array(self._one(f" {joined}"), np.uint32)
+        ends = np.cumsum(pc.binary_length(parts).to_numpy() + 1)
+        return ids, np.diff(np.searchsorted(np.cumsum(self._sizes[ids]), ends, "right"), prepend=0)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text.
 
-        A space after a word starts the next token, so the text is cut at single
-        spaces. The first part has no space before it, which a leading space marks in
-        the lookup (no other part holds a space). Where white space meets a space, the
-        run must be split as a whole: such parts get the id `WHOLE`, and the text is
-        then encoded in one piece.
+        A space after a word starts the next token, so the texts are cut at single spaces,
+        and each distinct part is encoded once. The first part of a text has no space
+        before it and is encoded by itself. Where white space meets a space, the run must
+        be split as a whole: such a text is encoded in one piece.
         """
-        units = [text.split(" ") for text in texts]
-        for parts in units:
-            parts[0] = f" {parts[0]}"
-        flat, bounds = self._cache.ids(units)
-        out = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
-        for i in np.unique(np.searchsorted(bounds, np.flatnonzero(flat == WHOLE), "right") - 1):
-            out[i] = np.array(self._one(texts[i]), np.uint32)
-        return out
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        found, bounds = split.values.dictionary_encode(), split.offsets.to_numpy()
+        parts, places = found.dictionary, found.indices.to_numpy().copy()
+        sizes = pc.binary_length(parts).to_numpy()
+        apart = (sizes > 0) & (sizes == pc.binary_length(pc.utf8_trim_whitespace(parts)).to_numpy())
+        whole = np.zeros(len(texts), bool)
+        whole[np.searchsorted(bounds, np.flatnonzero(~apart[places]), "right") - 1] = True
+        ids, counts = self._encode_parts(parts.filter(pa.array(apart)))
+        alone = [self._one(text if all_of_it else text.split(" ", 1)[0]) for text, all_of_it in zip(texts, whole.tolist())]
+        lengths = np.zeros(len(parts) + len(texts), np.int64)
+        lengths[:len(parts)][apart] = counts
+        lengths[len(parts):] = [*map(len, alone)]
+        places[bounds[:-1]] = np.arange(len(parts), len(lengths))
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(alone), np.uint32)])
+        starts, own = np.cumsum(lengths) - lengths, lengths[places]
+        ends = np.cumsum(own)
+        flat = ids[np.arange(own.sum()) + np.repeat(starts[places] - ends + own, own)]
+        edges = np.append(0, ends)[bounds].tolist()
+        return [np.array(one, np.uint32) if all_of_it else flat[a:b] for one, all_of_it, a, b in zip(alone, whole.tolist(), edges[:-1], edges[1:])]
 
 
 @cache
