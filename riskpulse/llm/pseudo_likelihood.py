@@ -23,12 +23,13 @@ costs 128 outputs instead of one per word.
 
 from __future__ import annotations
 
-from collections import Counter
+from itertools import chain, repeat
 from math import log
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -44,7 +45,7 @@ WIDTH = 16
 ROUNDS = 4
 BATCH = 8192
 MERGED_AT_ONCE = 64
-MAX_COUNTED = 300_000
+COUNTED_BYTES = 1 << 25
 SHARED = 100_000
 
 
@@ -56,10 +57,12 @@ class Vocabulary(dict):
 
 
 class Network:
-    """Weights by name; `before` holds one table of vectors for each place in the window."""
+    """Weights by name; `before` holds one table of vectors for each place in the window.
 
-    SHAPES = {"before": (len(SIDES), WORDS, WIDTH), "hidden": (WIDTH,), "group": (GROUP, WIDTH), "group_bias": (GROUP,),
-              "word": (WORDS, WIDTH), "word_bias": (WORDS,)}
+    The last column of `group` and `word` is the bias, which meets a hidden value that is always 1.
+    """
+
+    SHAPES = {"before": (len(SIDES), WORDS, WIDTH), "hidden": (WIDTH,), "group": (GROUP, WIDTH + 1), "word": (WORDS, WIDTH + 1)}
 
     def __init__(self, flat: np.ndarray):
         self.flat = flat
@@ -72,13 +75,15 @@ class Network:
     @classmethod
     def start(cls, counts: np.ndarray, seed: int = 5) -> Network:
         """Small random vectors; the biases give every word its share of the corpus."""
-        size = sum(int(np.prod(s)) for s in cls.SHAPES.values())
-        net = cls(np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32))
+        net = cls(np.zeros(sum(int(np.prod(s)) for s in cls.SHAPES.values()), np.float32))
+        random = np.random.default_rng(seed)
+        for part in (net.before, net.hidden, net.group[:, :-1], net.group[:, -1], net.word[:, :-1], net.word[:, -1]):
+            part[:] = random.normal(0, 0.1, part.shape)
         share = (counts + 0.5) / (counts.sum() + 0.5 * len(counts))
         groups = share.reshape(GROUP, GROUP).sum(1)
         net.hidden[:] = 0
-        net.group_bias[:] = np.log(groups)
-        net.word_bias[:] = np.log(share / np.repeat(groups, GROUP))
+        net.group[:, -1] = np.log(groups)
+        net.word[:, -1] = np.log(share / np.repeat(groups, GROUP))
         return net
 
     def step(self, windows: np.ndarray, target: np.ndarray, rate: float = 0.0) -> np.ndarray:
@@ -86,29 +91,30 @@ class Network:
         order = np.argsort((target // GROUP).astype(np.uint8), kind="stable")
         windows, target = windows[:, order], target[order]
         group, inner = np.divmod(target, GROUP)
-        hidden = np.take(self.before[0], windows[0], 0)
+        summed = np.take(self.before[0], windows[0], 0)
         for table, ids in zip(self.before[1:], windows[1:]):
-            hidden += np.take(table, ids, 0)
-        hidden += self.hidden
-        np.tanh(hidden, out=hidden)
+            summed += np.take(table, ids, 0)
+        summed += self.hidden
+        hidden = np.ones((WIDTH + 1, len(target)), np.float32)
+        hidden[:-1] = summed.T
+        np.tanh(hidden[:-1], out=hidden[:-1])
         rows = np.arange(len(target))
-        out, wrong = _log_softmax(self.group @ hidden.T + self.group_bias[:, None], group, rows, rate > 0)
-        back = wrong.T @ self.group if rate else None
-        edges = np.searchsorted(group, np.arange(GROUP + 1))
+        out, wrong = _log_softmax(self.group @ hidden, group, rows, rate > 0)
+        back = self.group.T @ wrong if rate else None
         if rate:
-            self.group -= rate * _damped(wrong @ hidden, len(target))
-            self.group_bias -= rate * _damped(wrong.sum(1), len(target))
-        for g in np.flatnonzero(np.diff(edges)):
-            own, words = slice(edges[g], edges[g + 1]), slice(g * GROUP, (g + 1) * GROUP)
-            near = hidden[own]
-            within, wrong = _log_softmax(self.word[words] @ near.T + self.word_bias[words, None], inner[own], rows[:len(near)], rate > 0)
-            out[own] += within
-            if rate:
-                back[own] += wrong.T @ self.word[words]
-                self.word[words] -= rate * _damped(wrong @ near, len(near))
-                self.word_bias[words] -= rate * _damped(wrong.sum(1), len(near))
+            self.group -= rate * _damped(wrong @ hidden.T, len(target))
+        edges = np.searchsorted(group, np.arange(GROUP + 1)).tolist()
+        own = [(slice(a, b), self.word[g * GROUP:(g + 1) * GROUP]) for g, (a, b) in enumerate(zip(edges[:-1], edges[1:])) if a < b]
+        values = np.empty((GROUP, len(target)), np.float32)
+        for part, words in own:
+            np.matmul(words, hidden[:, part], out=values[:, part])
+        within, wrong = _log_softmax(values, inner, rows, rate > 0)
+        out += within
         if rate:
-            back *= 1 - hidden * hidden
+            for part, words in own:
+                back[:, part] += words.T @ wrong[:, part]
+                words -= rate * _damped(wrong[:, part] @ hidden[:, part].T, part.stop - part.start)
+            back = np.ascontiguousarray((back[:-1] * (1 - hidden[:-1] * hidden[:-1])).T)
             self.hidden -= rate * _damped(back.sum(0), len(target))
             for table, ids in zip(self.before, windows):
                 by_word = np.argsort(ids.astype(np.uint16), kind="stable")
@@ -148,24 +154,34 @@ def windows_of(texts_ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([flat[inside + side] for side in SIDES]), flat[inside]
 
 
+def _words_of(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts in a row, and the number of words of each text."""
+    words = [text.lower().split() for text in texts]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    joined = pa.array([" ".join(chain.from_iterable(words))] if sizes.any() else [], pa.large_string())
+    return pc.split_pattern(joined, " ").flatten(), sizes
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, count) over all texts, from counts made per task in bounded tables."""
+    """(word, count) over all texts, from counts made per task over bounded runs of words."""
     def run(batches):
-        counts: Counter = Counter()
+        held, size = [], 0
         for batch in batches:
             for _, some in slices(batch):
-                for text in some:
-                    counts.update(text.lower().split())
-                if len(counts) > MAX_COUNTED:
-                    yield _counted(counts)
-                    counts = Counter()
-        yield _counted(counts)
+                held.append(_words_of(some)[0])
+                size += held[-1].nbytes
+                if size > COUNTED_BYTES:
+                    yield _counted(held)
+                    held, size = [], 0
+        if held:
+            yield _counted(held)
 
     return texts.select("text").mapInArrow(run, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _counted(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "count": pa.array(counts.values(), pa.int64())})
+def _counted(words: list[pa.Array]) -> pa.RecordBatch:
+    word, count = pc.value_counts(pa.chunked_array(words)).flatten()
+    return pa.RecordBatch.from_pydict({"word": word.cast(pa.string()), "count": count})
 
 
 def _merged(weights: DataFrame, *keys: str) -> DataFrame:
@@ -234,10 +250,33 @@ def _tail_shares(encoded: DataFrame, counted: DataFrame, shared: DataFrame, buck
     return words.join(shares, "word").groupBy("row").agg(F.sum("share").alias("tail"))
 
 
-def _word_hash(word: str) -> int:
-    """What `xxhash64` gives for the word in Spark."""
-    value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"), 42)
-    return value - (value >> 63 << 64)
+class SharedWords:
+    """What tasks know of words: the ids of the most frequent ones, and the log-shares of their buckets that the rare ones among them have."""
+
+    def __init__(self, vocabulary: Vocabulary, shares: dict[str, float]):
+        words = [*vocabulary, *shares]
+        self._words = pa.array(words, pa.large_string())
+        self._ids = np.fromiter(map(vocabulary.__getitem__, words), np.uint16, len(words))
+        self._shares = np.array([0.0] * len(vocabulary) + [*shares.values()])
+
+    def encode(self, texts: list[str]) -> dict:
+        """Of each text the ids, the sum of the known log-shares of its words, and the hashes of its words that are not known."""
+        words, sizes = _words_of(texts)
+        found = words.dictionary_encode()
+        distinct, which = found.dictionary, found.indices.to_numpy()
+        places = pc.fill_null(pc.index_in(distinct, self._words), -1).to_numpy()
+        known = places >= 0
+        others = distinct.cast(pa.large_binary()).filter(pa.array(~known)).to_numpy(zero_copy_only=False).tolist()
+        ids, shares, hashes = np.zeros(len(distinct), np.uint16), np.zeros(len(distinct)), np.zeros(len(distinct), np.int64)
+        ids[known], shares[known] = self._ids[places[known]], self._shares[places[known]]
+        ids[~known] = 1 + np.fromiter(map(crc32, others), np.uint32, len(others)) % RARE
+        hashes[~known] = np.fromiter(map(xxhash.xxh64_intdigest, others, repeat(42)), np.uint64, len(others)).view(np.int64)  # as `xxhash64` in Spark
+        ends, owner, rest = np.cumsum(sizes), np.repeat(np.arange(len(texts)), sizes), ~known[which]
+        flat = ids[which]
+        bounds = np.append(0, np.cumsum(np.bincount(owner[rest], minlength=len(texts))))
+        return {"ids": [flat[end - size:end].tobytes() for end, size in zip(ends.tolist(), sizes.tolist())],
+                "within": np.bincount(owner, shares[which], len(texts)),
+                "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes[which[rest]]))}
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -262,24 +301,11 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = {r["bucket"] + 1: r["all"] for r in buckets.collect()}
     buckets = docs.sparkSession.createDataFrame([(bucket - 1, size) for bucket, size in sizes.items()], "bucket long, all long")
     context = docs.sparkSession.sparkContext
-    ids_of = context.broadcast((vocabulary, {r["word"]: log(r["count"] / sizes[vocabulary[r["word"]]]) for r in others}))
-
-    def encode(some: list[str]) -> dict:
-        vocabulary, shares = ids_of.value
-        get = vocabulary.__getitem__
-        out: dict[str, list] = {"ids": [], "within": [], "rare": []}
-        for text in some:
-            words = text.lower().split()
-            ids = np.array(list(map(get, words)), np.uint16)
-            out["ids"].append(ids.tobytes())
-            rare = [words[i] for i in np.flatnonzero(ids <= RARE).tolist()]
-            out["within"].append(sum(shares[w] for w in rare if w in shares))
-            out["rare"].append([_word_hash(w) for w in rare if w not in shares])
-        return out
+    known_words = context.broadcast(SharedWords(vocabulary, {r["word"]: log(r["count"] / sizes[vocabulary[r["word"]]]) for r in others}))
 
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)).cast("int")
     numbered = texts.withColumn("round", share).withColumn("row", F.monotonically_increasing_id())
-    encoded = stored(map_texts(numbered, encode, "ids binary, within double, rare array<bigint>"), "encoded")
+    encoded = stored(map_texts(numbered, lambda some: known_words.value.encode(some), "ids binary, within double, rare array<bigint>"), "encoded")
     weights = context.broadcast(train(encoded, Network.start(counts)).flat)
 
     def run(batches):
