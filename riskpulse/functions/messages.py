publish_alert_messages: parse each message once

Symptom: Publishing the alerts took 1648 CPU seconds per GB of messages, more per GB than for a tenth of the messages (growth power 1.03).
Evidence: Three quarters of the task time was one stage that decodes readings. Its plan held the JSON parse twice, and each number was read from the parsed value up to three times.
Fix: The text, its parse, the checks and the typed values are projections of their own, so the optimizer repeats none of them. All jobs that decode messages use this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 787 -> 688 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 46 -> 39 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 4096 -> 2688 s, shuffle 4.13 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 17.22 -> 17.22 GB, longest task 106 -> 58 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 858 -> 683 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.09 GB, longest task 50 -> 37 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -31,7 +31,13 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
 
 
-def payload_fields(text: Column, fields: list[str]) -> Column:
+def _in_array(text: Column, fields: list[str]) -> Column:
+    """`text` parsed as the content of a JSON array of objects, with VARIANT values for `fields`."""
+    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+
+
+def payload_fields(text: Column, fields: list[str], parsed: Column | None = None) -> Column:
     """Struct of VARIANT values for `fields` of the single JSON object in `text`, or NULL.
 
     The text is parsed inside a JSON array, so content after the object (a
@@ -40,14 +46,33 @@ def payload_fields(text: Column, fields: list[str]) -> Column:
     Values keep their JSON type; other fields are skipped unparsed. A text that closes
     the array itself is caught by a second parse, as the value of an object's field;
     only texts with a bracket after a brace need it.
+
+    The array is looked at twice. `parsed` may name a column that holds it, so that
+    it is not parsed for each look.
     """
-    schema = "array<struct<" + ", ".join(f"`{f}`: variant" for f in fields) + ">>"
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, STRICT_JSON)
+    parsed = _in_array(text, fields) if parsed is None else parsed
     wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v: variant>", STRICT_JSON)
     whole = F.when(text.rlike(r"\}\s*\]"), wrapped.getField("v").isNotNull()).otherwise(True)
     return F.when((F.size(parsed) == 1) & text.rlike(r"\}\s*$") & whole, F.get(parsed, 0))
 
 
+def _parse_once(df: DataFrame, value: str, fields: list[str], keep: list[str]) -> DataFrame:
+    """`keep` columns, `_absent` (there is no value) and `_obj` (see `payload_fields`).
+
+    The text, its parse and the checks are successive projections: the optimizer keeps
+    them apart because the parse is not cheap to repeat.
+    """
+    text = df.select(*keep, F.col(value).isNull().alias("_absent"), decode_utf8(value).alias("_text"))
+    parsed = text.select("*", _in_array(F.col("_text"), fields).alias("_array"))
+    # The always-true guard on spark_partition_id() is non-deterministic to the
+    # optimizer, so a filter on a decoded field (patient_id IS NOT NULL, often
+    # inferred from a join) stays above this projection instead of being pushed
+    # below it, which would parse every payload twice and, below a repartition,
+    # in the scan's tasks.
+    obj = F.when(F.spark_partition_id() >= 0, payload_fields(F.col("_text"), fields, F.col("_array")))
+    return parsed.select(*keep, "_absent", obj.alias("_obj"))
+
+
 def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list[str],
                    fail_fast: bool = False) -> DataFrame:
     """`keep` columns plus the typed payload `fields`, parsing each payload once.
@@ -56,33 +81,24 @@ def decode_payload(df: DataFrame, value: str, fields: dict[str, str], keep: list
     that is present but not valid UTF-8 or not exactly one JSON object stops
     the job with an error instead (a NULL payload still gives NULL fields).
 
-    The parse, the typing of each value and the final casts are successive
-    projections; the optimizer keeps them apart because the parse is not cheap
-    to repeat, and all of them still run in one whole-stage-codegen span.
+    Typing the values and reading them are projections of their own too, so that
+    each value is read once.
     """
     names = list(fields)
-    # The always-true guard on spark_partition_id() is non-deterministic to the
-    # optimizer, so a filter on a decoded field (patient_id IS NOT NULL, often
-    # inferred from a join) stays above this projection instead of being pushed
-    # below it, which would parse every payload twice and, below a repartition,
-    # in the scan's tasks.
-    text = F.when(F.spark_partition_id() >= 0, decode_utf8(value))
-    obj = payload_fields(text, names)
+    parsed = _parse_once(df, value, names, keep)
     if fail_fast:
-        obj = F.when(F.col(value).isNull() | obj.isNotNull(), obj).otherwise(
-            F.raise_error(F.lit("message value is not valid UTF-8 or not exactly one JSON object")))
-    parsed = df.select(*keep, obj.alias("_obj"))
-    typed = parsed.select(*keep, *[F.col(f"_obj.{n}").alias(f"_v_{n}") for n in names],
-                          *[F.schema_of_variant(F.col(f"_obj.{n}")).alias(f"_t_{n}") for n in names])
+        parsed = parsed.withColumn("_obj", F.when(F.col("_absent") | F.col("_obj").isNotNull(), F.col("_obj")).otherwise(
+            F.raise_error(F.lit("message value is not valid UTF-8 or not exactly one JSON object"))))
+    read = []
+    for name, kind in fields.items():
+        v, t = F.col(f"_obj.{name}"), F.schema_of_variant(F.col(f"_obj.{name}"))
+        wanted, read_as = ("STRING", "string") if kind == "string" else ("BIGINT", "bigint")
+        read.append(F.when(t == wanted, F.variant_get(v, "$", read_as)).alias(f"_v_{name}"))
     out = []
     for name, kind in fields.items():
-        v, t = F.col(f"_v_{name}"), F.col(f"_t_{name}")
-        if kind == "string":
-            out.append(F.when(t == "STRING", F.variant_get(v, "$", "string")).alias(name))
-        else:
-            as_long = F.when(t == "BIGINT", F.variant_get(v, "$", "bigint"))
-            out.append(F.when(as_long.between(INT32_MIN, INT32_MAX), as_long.cast("int")).alias(name))
-    return typed.select(*keep, *out)
+        v = F.col(f"_v_{name}")
+        out.append((v if kind == "string" else F.when(v.between(INT32_MIN, INT32_MAX), v.cast("int"))).alias(name))
+    return parsed.select(*keep, *read).select(*keep, *out)
 
 
 def payload_problems(df: DataFrame, value: str, keep: list[str], id_field: str = "patient_id") -> DataFrame:
@@ -90,10 +106,9 @@ def payload_problems(df: DataFrame, value: str, keep: list[str], id_field: str =
 
     'null_value' for a NULL value, 'bad_json' when the value is not valid UTF-8
     or not exactly one JSON object, 'no_patient_id' when the id is not a string.
-    Each payload is parsed once, below any filter on `reason` (see `decode_payload`).
+    Each payload is parsed once, below any filter on `reason` (see `_parse_once`).
     """
-    text = F.when(F.spark_partition_id() >= 0, decode_utf8(value))
-    parsed = df.select(*keep, F.col(value).isNull().alias("_absent"), payload_fields(text, [id_field]).alias("_obj"))
+    parsed = _parse_once(df, value, [id_field], keep)
     id_type = F.schema_of_variant(F.col(f"_obj.{id_field}"))
     reason = (F.when(F.col("_absent"), F.lit("null_value"))
               .when(F.col("_obj").isNull(), F.lit("bad_json"))

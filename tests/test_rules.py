@@ -105,6 +105,15 @@ def test_strict_payload_decoding(spark, payload, expected):
     assert tuple(row) == expected
 
 
+def test_a_payload_is_parsed_once(spark):
+    # Filters on a decoded field must not bring the parse back either.
+    df = spark.createDataFrame([(b'{"patient_id":"p1"}',)], "value binary")
+    for decoded in (decode_payload(df, "value", VITALS_FIELDS, []).where("patient_id is not null"),
+                    payload_problems(df, "value", []).where("reason is not null")):
+        plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(ArrayType") == 1
+
+
 def test_fail_fast_decoding_stops_on_a_bad_payload(spark):
     ok = spark.createDataFrame([(b'{"patient_id":"p1"}',), (None,)], "value binary")
     assert [r[0] for r in decode_payload(ok, "value", VITALS_FIELDS, [], fail_fast=True).collect()] == ["p1", None]
