@@ -208,6 +208,20 @@ def test_a_batch_reads_only_thresholds_of_its_patients(spark, scratch):
     assert jobs.read_thresholds_table(spark, f"{out}/t").count() == 200
 
 
+def test_latest_document_is_the_greatest_reading_and_shuffles_its_order_once(spark):
+    # Readings made up for the test: without a timestamp, repeated, and late.
+    rows = [("a", 0, 5, None, 70), ("a", 0, 1, "2026-03-01T10:00:00", 71), ("a", 1, 1, "2026-03-01T10:00:00", 72), ("a", 0, 9, "2026-03-01T09:00:00", 73),
+            ("b", 0, 2, None, 74), ("b", 0, 2, None, 74), ("b", 0, 1, None, 75), ("c", 0, 3, "", None)]
+    rated = spark.createDataFrame(rows, "patient_id string, partition int, offset bigint, timestamp string, heart_rate int") \
+        .withColumns({"spo2": F.lit(None).cast("int"), "status": F.lit("NORMAL")})
+    expected = {("a", 72, "2026-03-01T10:00:00", 1, 1), ("b", 74, None, 0, 2), ("c", None, "", 0, 3)}
+    for versions in ("latest", "all"):
+        docs = jobs._latest_docs(rated, versions)
+        got = docs.select("patient_id", "heart_rate", "timestamp", "r_partition", "r_offset").collect()
+        assert len(got) == 3 and {tuple(r) for r in got} == expected
+    assert "max_by" not in jobs._latest_docs(rated)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_document_store_starts_with_stored_documents_and_resumes(spark, scratch, data_root):
     from riskpulse.plans import streams
     data_dir, root = os.path.join(data_root, "sf0.001"), _folder(scratch, "documents")
