patient_alert_timeline: range only the messages of large patients

Symptom: Over 2.4 million readings (48 MB of files) the timeline wrote 466 MB of shuffle data and read 574 MB.
Evidence: All messages were dealt into ranges and then dealt again for the window over each range. The first deal took its bounds from a sample, for which all messages were decoded and read a second time.
Fix: Only patients with more messages than an even share of the partitions are split in ranges; the others reach the window in one shuffle. Messages are decoded into a checkpoint once. alert_status_changes uses the same ranges.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1603 -> 953 s, shuffle 3.24 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.57 GB, longest task 54 -> 33 s, peak JVM execution memory of a task 705 -> 604 MB; at 6 GB of input CPU 7794 -> 3995 s, shuffle 19.93 -> 13.87 GB, spill 0.11 -> 0.09 GB, read 6.06 -> 3.45 GB, longest task 86 -> 56 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 1588 -> 898 s, shuffle 3.24 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.57 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 705 -> 604 MB.

@@ -6,11 +6,15 @@ over (key, chunk) instead, where `chunk` follows the ordering: a block of
 offsets, or a range of the sorted rows (`in_ranges`), whose size does not depend
 on how the rows of a key are spread over time. The value carried across chunk
 boundaries comes from a per-(key, chunk) aggregate, which is windowed per key;
-that table has one row per chunk, not per message.
+that table has one row per chunk, not per message. A key small enough for one
+task has the chunk NULL and nothing to carry.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +22,27 @@ from riskpulse.config import checkpoint_root
 
 
 def in_ranges(df: DataFrame, keys: list[str], order: Column, name: str = "_range") -> DataFrame:
-    """`df`, checkpointed in ranges of (keys, order) of similar size, with the range's number in `name`.
+    """`df` with the number in `name` of the range of (keys, order) that a row of a large key lies in.
+
+    A key is large if it has more rows than an even share of the shuffle partitions, so
+    there are fewer large keys than partitions. Their rows are checkpointed in ranges of
+    similar size; `order` should tell all rows of a key apart: rows equal in it share a
+    range. The rows of other keys stay where they are, with NULL in `name`.
 
-    `order` should tell all rows of a key apart: rows equal in it share a range. The
-    bounds come from a sample of the input, which is therefore read twice.
+    `df` is read several times: checkpoint it first unless it is cheap to read.
     """
-    checkpoint_root(df.sparkSession)
-    ranged = df.withColumn("_order", order).repartitionByRange(*keys, "_order").drop("_order")
-    return ranged.withColumn(name, F.spark_partition_id()).checkpoint()
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    share = df.count() / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    large = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > share).select(*keys).collect()
+    whole = F.lit(None).cast("int")
+    if not large:
+        return df.withColumn(name, whole)
+    split = F.broadcast(spark.createDataFrame(large, df.select(*keys).schema))
+    is_large = reduce(and_, (df[k].eqNullSafe(split[k]) for k in keys))
+    ranged = df.join(split, is_large, "left_semi").repartitionByRange(*keys, order)
+    ranged = ranged.withColumn(name, F.spark_partition_id()).checkpoint()
+    return df.join(split, is_large, "left_anti").withColumn(name, whole).unionByName(ranged)
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: Column, columns: list[str]) -> DataFrame:
@@ -43,13 +60,13 @@ def previous_in_order(df: DataFrame, keys: list[str], order: Column, chunk: Colu
     """Adds `name`: `value` of the previous row per key in ascending `order` (NULL for the first row).
 
     `order` is a total-order key (e.g. a struct without NULLs); `chunk` must be
-    monotone in it (rows of a lower chunk come first).
+    monotone in it (rows of a lower chunk come first), or NULL for all rows of a key.
     """
     c = df.withColumn("_chunk", chunk).withColumn("_order", order)
     w = Window.partitionBy(*keys, "_chunk").orderBy("_order")
     c = c.withColumn("_rn", F.row_number().over(w)).withColumn("_lag", F.lag(value).over(w))
     # Last value of every (key, chunk), then the last value of the chunk before it.
-    last = c.groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), F.col("_order")).alias("_last"))
+    last = c.where(F.col("_chunk").isNotNull()).groupBy(*keys, "_chunk").agg(F.max_by(F.col(value), F.col("_order")).alias("_last"))
     per_key = Window.partitionBy(*keys).orderBy("_chunk")
     carry = last.select(*keys, "_chunk", F.lag("_last").over(per_key).alias("_carry"))
     joined = c.join(carry, on=[*keys, "_chunk"], how="left")
@@ -59,11 +76,14 @@ def previous_in_order(df: DataFrame, keys: list[str], order: Column, chunk: Colu
 
 def max_before(df: DataFrame, keys: list[str], order: Column, chunk: Column,
                value: str, name: str) -> DataFrame:
-    """Adds `name`: the greatest `value` among earlier rows per key in ascending `order` (NULL if none)."""
+    """Adds `name`: the greatest `value` among earlier rows per key in ascending `order` (NULL if none).
+
+    `chunk` is as in `previous_in_order`.
+    """
     c = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     c = c.withColumn("_inner", F.max(value).over(w))
-    per_chunk = c.groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
+    per_chunk = c.where(F.col("_chunk").isNotNull()).groupBy(*keys, "_chunk").agg(F.max(value).alias("_cmax"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(*keys, "_chunk", F.max("_cmax").over(earlier).alias("_carry"))
     joined = c.join(carry, on=[*keys, "_chunk"], how="left")

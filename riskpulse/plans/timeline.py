@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskpulse.config import checkpoint_root
 from riskpulse.functions.messages import decode_payload
 from riskpulse.functions.rules import alert_status
 from riskpulse.operators.sequence import in_ranges, max_before
@@ -53,7 +54,7 @@ def rate_as_received(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
 
     Its limits are those of the greatest (offset, partition) among the patient's
     thresholds received by then. Both feeds are scanned as one sequence of events per
-    patient, in ranges of similar size, so a patient with many messages is spread.
+    patient; that of a patient with many messages is spread in ranges of similar size.
     """
     limits = F.struct("offset", "partition", "max_heart_rate", "min_spo2")
     events = readings.withColumn("is_reading", F.lit(True)).unionByName(
@@ -61,7 +62,9 @@ def rate_as_received(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
         allowMissingColumns=True)
     # A threshold received at the same moment as a reading already counts.
     order = F.struct("received", "is_reading", "offset", "partition")
-    ordered = in_ranges(events, ["patient_id"], order)
+    # Messages are decoded once, though the patients are counted before they are scanned.
+    checkpoint_root(events.sparkSession)
+    ordered = in_ranges(events.checkpoint(), ["patient_id"], order)
     rated = max_before(ordered, ["patient_id"], order, F.col("_range"), "limits", "known").where("is_reading")
     status = alert_status("heart_rate", "spo2", "known.max_heart_rate", "known.min_spo2")
     return rated.select(*readings.columns, status.alias("status"))

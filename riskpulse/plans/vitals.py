@@ -382,7 +382,7 @@ def alert_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows run per patient and range of the ordered readings, so a patient with a
     large share of the feed, even within one hour, is spread over many tasks.
     """
-    # Ranges are set from a sample of the rated readings: decode and rate them only once.
+    # Patients are counted before their readings are put in order: decode and rate them only once.
     checkpoint_root(spark)
     rated = in_ranges(rate_readings_latest_threshold(spark, data_dir).checkpoint(), ["patient_id"], reading_order())
     with_prev = previous_in_order(rated, ["patient_id"], reading_order(), F.col("_range"), "status", "previous_status")

@@ -205,3 +205,23 @@ def test_ordered_ranges_split_one_key(spark):
     assert len(sizes) > 4 and max(sizes) < 1500
     found = previous_in_order(ranged, ["k"], F.struct("at"), F.col("_range"), "v", "before").collect()
     assert {(r["k"], r["at"]): r["before"] for r in found} == {("k", i): (i - 1) % 3 if i else None for i in range(4000)} | {("other", 1): None}
+
+
+def test_only_large_keys_are_split_in_ranges(spark):
+    from riskpulse.operators.sequence import in_ranges
+    # The missing key is as large as "k" and must be split like it.
+    rows = [(k, i, (i * 7) % 50 if i % 3 else None) for k in ("k", None) for i in range(900)] + [(f"small{i % 40}", i, i % 5) for i in range(800)]
+    df = spark.createDataFrame(rows, "k string, at long, v long").repartition(5)
+    ranged = in_ranges(df, ["k"], F.struct("at"))
+    assert {r["k"] for r in ranged.where("_range is not null").select("k").distinct().collect()} == {"k", None}
+    assert ranged.count() == len(rows)
+    expected = {}
+    for k in {r[0] for r in rows}:
+        newest = None
+        for _, at, v in sorted((r for r in rows if r[0] == k), key=lambda r: r[1]):
+            expected[k, at] = newest
+            newest = v if newest is None else max(newest, v or 0)
+    found = max_before(ranged, ["k"], F.struct("at"), F.col("_range"), "v", "before")
+    assert {(r["k"], r["at"]): r["before"] for r in found.where("k is not null").collect()} == {x: v for x, v in expected.items() if x[0]}
+    even = in_ranges(df.where("k like 'small%'"), ["k"], F.struct("at"))
+    assert even.where("_range is not null").count() == 0 and even.count() == 800
