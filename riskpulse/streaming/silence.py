stream_silent_patients: join readings to spells before the shuffle

Symptom: Over 2.4 million readings (48 MB of files) the silence alarms shuffled 228 MB, and a patient with a tenth of the readings sent all of them to one task.
Evidence: The session windows shuffled 2.4 million rows (105 MB), one for each reading. Spark joins readings to sessions only after the shuffle unless a setting asks for it earlier.
Fix: The stream starts with that setting on, and the session has its own value back afterwards. The kept state has the same form.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1053 -> 848 s, shuffle 2.37 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 4557 -> 3214 s, shuffle 15.08 -> 12.10 GB, spill 5.01 -> 4.65 GB, read 4.99 -> 4.99 GB, longest task 282 -> 175 s, peak JVM execution memory of a task 1041 -> 738 MB; with hot keys, at 1 GB of input CPU 1025 -> 924 s, shuffle 2.37 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 46 -> 37 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -25,6 +25,8 @@ from riskpulse.sources.store import append_changes, committed_batches
 from riskpulse.streaming.jobs import _start, read_thresholds_table
 
 SILENT_HOURS = 24
+# Each task joins the readings of a spell before the shuffle, not only after it.
+MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 KEY = ["patient_id", "last_reading"]
 FACTS = ["resumed", "heart_rate", "spo2"]
 LOG_SCHEMA = ("patient_id string, last_reading timestamp, resumed timestamp, heart_rate int, spo2 int, "
@@ -86,7 +88,14 @@ def stream_silence_alarms(vitals_stream: DataFrame, thresholds_table: str, log:
         append_changes(_rated(changed, thresholds_table).select(*KEY, *FACTS, "status", "withdrawn"), log, batch_id)
         found.unpersist()
 
-    return _start(spells(vitals_stream, hours), checkpoint, trigger, sink=sink, output_mode="complete")
+    # A query keeps the settings that its session has when it starts.
+    conf = vitals_stream.sparkSession.conf
+    before = conf.get(MERGE_BEFORE_SHUFFLE)
+    conf.set(MERGE_BEFORE_SHUFFLE, "true")
+    try:
+        return _start(spells(vitals_stream, hours), checkpoint, trigger, sink=sink, output_mode="complete")
+    finally:
+        conf.set(MERGE_BEFORE_SHUFFLE, before)
 
 
 def current_silences(spark: SparkSession, log: str, thresholds_table: str) -> DataFrame:
